@@ -250,3 +250,107 @@ select top_category_by_priciest_item as category, cast(count(*) as bigint) as n,
 from ({FIRST_ORDER_ITEMS_SQL}) i where top_category_by_priciest_item is not null
 group by 1 order by n desc, category limit 15
 """
+
+# -- exploration (the wide join, materialised) ----------------------------------
+
+WIDE_EXTENDED_SQL = """
+select o.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value, o.order_status,
+  o.order_purchase_timestamp, p.payment_sequential, p.payment_type, p.payment_value, r.review_id,
+  r.review_score, c.customer_unique_id, c.customer_state, s.seller_state, d.product_category_name,
+  o.order_delivered_customer_date, r.review_creation_date, r.review_answer_timestamp
+from shop_orders o
+join order_items i on i.order_id = o.order_id
+left join order_payments p on p.order_id = o.order_id
+left join order_reviews r on r.order_id = o.order_id
+left join customers c on c.customer_id = o.customer_id
+left join sellers s on s.seller_id = i.seller_id
+left join products d on d.product_id = i.product_id
+"""
+
+WIDE_ORDERS_SQL = f"""
+select order_id, order_item_id, product_id, seller_id, price, freight_value, order_status,
+  order_purchase_timestamp, payment_sequential, payment_type, payment_value, review_id, review_score,
+  customer_unique_id, customer_state, seller_state, product_category_name
+from ({WIDE_EXTENDED_SQL}) w
+"""
+
+_WIDE_TS = f"""
+select *, {_ts('order_purchase_timestamp')} as ts, {_ts('order_delivered_customer_date')} as delivered,
+  {_ts('review_creation_date')} as created, {_ts('review_answer_timestamp')} as answered
+from ({WIDE_EXTENDED_SQL}) w
+"""
+
+DAILY_ITEM_SALES_SQL = f"""
+select cast(ts as date) as order_date, cast(sum(price) as decimal(20,2)) as daily_sales
+from ({_WIDE_TS}) w where ts is not null group by 1
+"""
+
+IQR_DAILY_SALES_FILTER_SQL = f"""
+with d as ({DAILY_ITEM_SALES_SQL}),
+q as (select quantile_cont(cast(daily_sales as double), 0.25) as q1,
+             quantile_cont(cast(daily_sales as double), 0.75) as q3 from d)
+select d.* from d, q where cast(d.daily_sales as double) <= q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+REVIEWS_BY_SCORE_SQL = f"""
+select review_score, cast(count(*) as bigint) as n from ({WIDE_EXTENDED_SQL}) w
+where review_score is not null group by 1
+"""
+
+ORDERS_BY_WEEKDAY_SQL = f"""
+select dayname(ts) as day_name, cast(isodow(ts) as integer) as weekday, cast(count(*) as bigint) as n
+from ({_WIDE_TS}) w where ts is not null group by 1, 2
+"""
+
+ORDERS_BY_HOUR_SQL = f"""
+select cast(hour(ts) as integer) as hour, cast(count(*) as bigint) as n
+from ({_WIDE_TS}) w where ts is not null group by 1
+"""
+
+ORDERS_BY_MONTH_SQL = f"""
+select strftime(ts, '%Y-%m') as month, cast(count(*) as bigint) as n
+from ({_WIDE_TS}) w where ts is not null group by 1 order by 1
+"""
+
+AVG_PRICE_BY_MONTH_SQL = f"""
+select strftime(ts, '%Y-%m') as month, avg(cast(price as double)) as avg_price
+from ({_WIDE_TS}) w where ts is not null and price is not null group by 1
+"""
+
+AVG_DELIVERY_BY_MONTH_SQL = f"""
+select strftime(ts, '%Y-%m') as month, avg(floor(epoch(delivered - ts) / 86400)) as avg_delivery_days
+from ({_WIDE_TS}) w where ts is not null and delivered is not null group by 1
+"""
+
+AVG_DELIVERY_BY_SCORE_SQL = f"""
+select review_score, avg(floor(epoch(delivered - ts) / 86400)) as avg_delivery_days
+from ({_WIDE_TS}) w where ts is not null and delivered is not null and review_score is not null group by 1
+"""
+
+AVG_ANSWER_TIME_BY_SCORE_SQL = f"""
+select review_score, avg(floor(epoch(answered - created) / 86400)) as avg_answer_days
+from ({_WIDE_TS}) w where created is not null and answered is not null and review_score is not null group by 1
+"""
+
+TOP_CATEGORIES_BY_SALES_SQL = f"""
+select cast(row_number() over (order by sum(price) desc, product_category_name) as integer) as rank,
+  product_category_name, cast(sum(price) as decimal(20,2)) as sales
+from ({WIDE_EXTENDED_SQL}) w where product_category_name is not null
+group by product_category_name order by sum(price) desc, product_category_name limit 10
+"""
+
+LETTER_VALUES_SQL = f"""
+with w as (select review_score, cast(price as double) as p from ({WIDE_EXTENDED_SQL}) x
+           where review_score is not null and price is not null),
+g as (select review_score, count(*) as n, list(p order by p) as l from w group by 1),
+lv as (select review_score, n, l,
+         unnest(generate_series(1, cast(greatest(1, floor(log2(n)) - 3) as bigint))) as level from g),
+x as (select review_score, level, n, l, pow(2, -(level + 1)) * (n - 1) as pl,
+        (1 - pow(2, -(level + 1))) * (n - 1) as pu from lv)
+select review_score, cast(level as integer) as level,
+  l[cast(floor(pl) as bigint) + 1] + (l[cast(least(floor(pl) + 1, n - 1) as bigint) + 1]
+    - l[cast(floor(pl) as bigint) + 1]) * (pl - floor(pl)) as lower,
+  l[cast(floor(pu) as bigint) + 1] + (l[cast(least(floor(pu) + 1, n - 1) as bigint) + 1]
+    - l[cast(floor(pu) as bigint) + 1]) * (pu - floor(pu)) as upper
+from x
+"""

@@ -46,3 +46,29 @@ CASES = [
 def test_matches_reference_sql(spark, request, sample, name, job, sql):
     data_dir = request.getfixturevalue(sample)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+from bazaar.plans import exploration
+
+EXPLORATION_CASES = [
+    ("wide_orders", exploration.wide_orders, q.WIDE_ORDERS_SQL),
+    ("daily_item_sales", exploration.daily_item_sales, q.DAILY_ITEM_SALES_SQL),
+    ("iqr_daily_sales_filter", exploration.iqr_daily_sales_filter, q.IQR_DAILY_SALES_FILTER_SQL),
+    ("reviews_by_score", exploration.reviews_by_score, q.REVIEWS_BY_SCORE_SQL),
+    ("orders_by_weekday", exploration.orders_by_weekday, q.ORDERS_BY_WEEKDAY_SQL),
+    ("orders_by_hour", exploration.orders_by_hour, q.ORDERS_BY_HOUR_SQL),
+    ("orders_by_month", exploration.orders_by_month, q.ORDERS_BY_MONTH_SQL),
+    ("avg_price_by_month", exploration.avg_price_by_month, q.AVG_PRICE_BY_MONTH_SQL),
+    ("avg_delivery_by_month", exploration.avg_delivery_by_month, q.AVG_DELIVERY_BY_MONTH_SQL),
+    ("avg_delivery_by_score", exploration.avg_delivery_by_score, q.AVG_DELIVERY_BY_SCORE_SQL),
+    ("avg_answer_time_by_score", exploration.avg_answer_time_by_score, q.AVG_ANSWER_TIME_BY_SCORE_SQL),
+    ("top_categories_by_sales", exploration.top_categories_by_sales, q.TOP_CATEGORIES_BY_SALES_SQL),
+    ("letter_values", exploration.letter_values, q.LETTER_VALUES_SQL),
+]
+
+
+@pytest.mark.parametrize("sample", ["sf001", "odd"])
+@pytest.mark.parametrize("name,job,sql", EXPLORATION_CASES, ids=[c[0] for c in EXPLORATION_CASES])
+def test_exploration_matches_reference_sql(spark, request, sample, name, job, sql):
+    data_dir = request.getfixturevalue(sample)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
