@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.session import checkpoint_root
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -33,7 +35,7 @@ def exact_quantiles(
     qs,
     by: list[str] | tuple[str, ...] = (),
     weight: str | None = None,
-    buckets: int = 256,
+    buckets: int = 64,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``by`` group, interpolated linearly.
 
@@ -51,7 +53,11 @@ def exact_quantiles(
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     base = df.select(*by, v.alias("_v"), w.alias("_w")).where(F.col("_v").isNotNull() & (F.col("_w") > 0))
 
-    counts = base.groupBy(*by, "_v").agg(F.sum("_w").alias("_c"))
+    # Every later step reads the distinct-value counts, so they are computed
+    # once and checkpointed to the session's checkpoint folder (reliable
+    # storage, lineage cut) instead of re-running the input plan per branch.
+    checkpoint_root(df.sparkSession)
+    counts = base.groupBy(*by, "_v").agg(F.sum("_w").alias("_c")).checkpoint(eager=True)
     cut_points = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*by).agg(
         F.percentile_approx("_v", F.array(*[F.lit(p) for p in cut_points]), 10 * buckets).alias("_bounds"),

@@ -198,22 +198,22 @@ MAX_LETTER_LEVELS = 60
 def letter_values(review_lines: DataFrame) -> DataFrame:
     """Letter-value tail quantiles of price per review score: level i has
     the 2^-(i+1) and 1 - 2^-(i+1) quantiles, for i = 1 .. max(1,
-    floor(log2 n) - 3). All candidate levels are computed in one exact
-    quantile pass and cut to each group's own depth."""
+    floor(log2 n) - 3). All candidate levels come from one exact quantile
+    pass; each quantile row is mapped back to its level and side, then cut
+    to the group's own depth."""
     df = review_lines.where(F.col("review_score").isNotNull() & F.col("price").isNotNull())
     levels = range(1, MAX_LETTER_LEVELS + 1)
     qs = sorted({2.0 ** -(i + 1) for i in levels} | {1 - 2.0 ** -(i + 1) for i in levels})
-    qv = exact_quantiles(df, "price", qs, by=["review_score"], weight="weight")
-    lvl = F.explode(F.sequence(F.lit(1), F.lit(MAX_LETTER_LEVELS))).alias("level")
-    grid = qv.select("review_score", "n").distinct().select("review_score", "n", lvl)
-    depth = F.greatest(F.lit(1), F.floor(F.log2(F.col("n").cast("double"))) - 3)
-    grid = grid.where(F.col("level") <= depth).withColumns(
-        {"_ql": F.pow(F.lit(2.0), -(F.col("level") + 1)), "_qu": 1 - F.pow(F.lit(2.0), -(F.col("level") + 1))}
+    qv = exact_quantiles(df, "price", qs, by=["review_score"], weight="weight", buckets=64)
+    lower = F.col("q") < 0.5
+    tail = F.when(lower, F.col("q")).otherwise(1 - F.col("q"))
+    qv = qv.withColumn("level", (F.round(-F.log2(tail)) - 1).cast("int"))
+    out = qv.groupBy("review_score", "level", "n").agg(
+        F.max(F.when(lower, F.col("quantile"))).alias("lower"),
+        F.max(F.when(~lower, F.col("quantile"))).alias("upper"),
     )
-    lower = qv.select("review_score", F.col("q").alias("_ql"), F.col("quantile").alias("lower"))
-    upper = qv.select("review_score", F.col("q").alias("_qu"), F.col("quantile").alias("upper"))
-    out = grid.join(lower, ["review_score", "_ql"], "left").join(upper, ["review_score", "_qu"], "left")
-    return out.select("review_score", F.col("level").cast("int").alias("level"), "lower", "upper")
+    depth = F.greatest(F.lit(1), F.floor(F.log2(F.col("n").cast("double"))) - 3)
+    return out.where(F.col("level") <= depth).select("review_score", "level", "lower", "upper")
 
 
 def iqr_upper_filter(df: DataFrame, value: str, k: float = 1.5) -> DataFrame:
