@@ -7,6 +7,8 @@ the results with the Spark jobs row for row. They are written the plain way
 match checks the Spark plan's rewrites.
 """
 
+from bazaar.sources.tables import RAW_SCHEMAS as _SCHEMAS
+
 # -- cleaned tables ---------------------------------------------------------
 
 _TS = "try_strptime({c}, '%Y-%m-%d %H:%M:%S')"
@@ -354,3 +356,155 @@ select review_score, cast(level as integer) as level,
     - l[cast(floor(pu) as bigint) + 1]) * (pu - floor(pu)) as upper
 from x
 """
+
+# -- profiles ----------------------------------------------------------------------
+
+
+_NUMERIC_TABLES = ("order_items", "order_payments", "products")
+
+
+def _numeric(table: str) -> list[str]:
+    return [c for c, t in _SCHEMAS[table] if t == "int" or t == "double" or t.startswith("decimal")]
+
+
+TABLE_OVERVIEW_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, '{c}' as column_name, {i + 1} as ordinal, '{ty}' as data_type, "
+    f"cast(count(*) as bigint) as n_rows, cast(count({c}) as bigint) as n_non_null from {t}"
+    for t, cols in _SCHEMAS.items() for i, (c, ty) in enumerate(cols)
+)
+
+NULL_COUNTS_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, '{c}' as column_name, cast(count(*) filter (where {c} is null) as bigint) as n_null, "
+    + (f"cast(count(*) filter (where regexp_full_match({c}, '[\\s\\p{{Z}}]*')) as bigint)" if ty == "string" else "cast(0 as bigint)")
+    + f" as n_blank from {t}"
+    for t, cols in _SCHEMAS.items() for c, ty in cols
+)
+
+DUPLICATE_COUNT_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, cast(count(*) as bigint) as n_rows, "
+    f"cast(count(*) - (select count(*) from (select distinct * from {t})) as bigint) as n_duplicates from {t}"
+    for t in _SCHEMAS
+)
+
+NULL_PATTERNS_SQL = f"""
+select {_missing('order_purchase_timestamp')} as purchase_missing, {_missing('order_approved_at')} as approved_missing,
+  {_missing('order_delivered_carrier_date')} as carrier_missing,
+  {_missing('order_delivered_customer_date')} as delivered_missing,
+  {_missing('order_estimated_delivery_date')} as estimated_missing, cast(count(*) as bigint) as n
+from shop_orders group by all
+"""
+
+NEGATIVE_CHECK_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, '{c}' as column_name, count(*) filter (where {c} < 0) > 0 as has_negative, "
+    f"cast(count(*) filter (where {c} < 0) as bigint) as n_negative from {t}"
+    for t in _NUMERIC_TABLES for c in _numeric(t)
+)
+
+DESCRIBE_NUMERIC_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, '{c}' as column_name, cast(count({c}) as bigint) as n, avg(cast({c} as double)) as mean, "
+    f"case when count({c}) >= 2 then stddev_samp(cast({c} as double)) end as std, min(cast({c} as double)) as min, "
+    f"quantile_cont(cast({c} as double), 0.25) as q25, quantile_cont(cast({c} as double), 0.5) as median, "
+    f"quantile_cont(cast({c} as double), 0.75) as q75, max(cast({c} as double)) as max from {t}"
+    for t in _NUMERIC_TABLES for c in _numeric(t)
+)
+
+DISTINCT_VALUES_SQL = """
+select 'customer_city' as attribute, customer_city as value, cast(count(*) as bigint) as n
+from customers where customer_city is not null group by 2
+union all
+select 'customer_state', customer_state, cast(count(*) as bigint) from customers where customer_state is not null group by 2
+union all
+select 'product_category_name', product_category_name, cast(count(*) as bigint)
+from products where product_category_name is not null group by 2
+"""
+
+PRICE_HISTOGRAM_SQL = """
+with v as (
+  select 'linear' as scale, cast(price as double) as x from order_items where price is not null
+  union all
+  select 'log10', log10(cast(price as double)) from order_items where price > 0
+),
+r0 as (select scale, min(x) as lo0, max(x) as hi0 from v group by scale),
+r as (select scale, case when lo0 = hi0 then lo0 - 0.5 else lo0 end as lo,
+             case when lo0 = hi0 then hi0 + 0.5 else hi0 end as hi from r0),
+w as (select scale, lo, (hi - lo) / 50 as w from r),
+b as (select v.scale, cast(least(floor((v.x - w.lo) / w.w) + 1, 50) as integer) as bin from v join w on v.scale = w.scale),
+c as (select scale, bin, count(*) as n from b group by all),
+g as (select scale, lo, w, cast(unnest(generate_series(1, 50)) as integer) as bin from w)
+select g.scale, g.bin, g.lo + (g.bin - 1) * g.w as bin_low, g.lo + g.bin * g.w as bin_high,
+  cast(coalesce(c.n, 0) as bigint) as n
+from g left join c on g.scale = c.scale and g.bin = c.bin
+"""
+
+REPEAT_PURCHASE_FEATURES_SQL = f"""
+with f as ({FIRST_ORDER_SQL}), i as ({FIRST_ORDER_ITEMS_SQL}), p as ({FIRST_ORDER_PAYMENT_SQL}),
+c as ({FIRST_ORDER_CUSTOMER_SQL}), l as ({REPEAT_PURCHASE_LABEL_SQL}),
+base as (
+  select f.customer_unique_id, f.t0_order_date, i.n_distinct_categories, i.n_sellers, i.n_items,
+    i.total_freight_value, i.top_category_by_priciest_item, c.customer_state, l.y_repeat_90d
+  from f left join i on i.customer_unique_id = f.customer_unique_id
+  left join c on c.customer_unique_id = f.customer_unique_id
+  left join l on l.customer_unique_id = f.customer_unique_id
+),
+top as (
+  select top_category_by_priciest_item as cat from base where top_category_by_priciest_item is not null
+  group by 1 order by count(*) desc, 1 limit 20
+)
+select b.customer_unique_id, b.n_distinct_categories, b.n_sellers, b.n_items, p.payment_value, b.total_freight_value,
+  sin(2 * pi() * isodow(b.t0_order_date) / 7) as dow_sin, cos(2 * pi() * isodow(b.t0_order_date) / 7) as dow_cos,
+  sin(2 * pi() * month(b.t0_order_date) / 12) as month_sin, cos(2 * pi() * month(b.t0_order_date) / 12) as month_cos,
+  p.payment_type, b.customer_state,
+  case when b.top_category_by_priciest_item in (select cat from top) then b.top_category_by_priciest_item
+       else 'others' end as top20_categories_and_others,
+  case when p.payment_installments between 0 and 5 then '0-5' when p.payment_installments between 6 and 11 then '6-11'
+       when p.payment_installments between 12 and 17 then '12-17' when p.payment_installments between 18 and 24 then '18-24'
+       else 'nan' end as installments_bins,
+  b.y_repeat_90d
+from base b join p on p.customer_unique_id = b.customer_unique_id
+"""
+
+DENSITY_CURVE_SQL = f"""
+with d as (
+  select l.y_repeat_90d as k, cast(p.payment_value as double) as x
+  from ({FIRST_ORDER_PAYMENT_SQL}) p join ({REPEAT_PURCHASE_LABEL_SQL}) l on p.customer_unique_id = l.customer_unique_id
+  where p.payment_value is not null
+),
+s as (select k, count(*) as n, stddev_samp(x) as sd, min(x) as mn, max(x) as mx from d group by k
+      having count(*) >= 2 and stddev_samp(x) > 0),
+h as (select *, sd * pow(n, -0.2) as h from s),
+g as (select k, n, h, unnest(generate_series(0, 199)) as point, mn - 3 * h as g0,
+        ((mx + 3 * h) - (mn - 3 * h)) / 199 as step from h)
+select g.k as y_repeat_90d, cast(g.point as integer) as point, g.g0 + g.point * g.step as x,
+  sum(exp(-pow((g.g0 + g.point * g.step - d.x) / g.h, 2) / 2)) / (g.n * g.h * sqrt(2 * pi())) as density
+from g join d on g.k = d.k group by g.k, g.point, g.g0, g.step, g.n, g.h
+"""
+
+BOX_STATS_SQL = f"""
+with v as (select y_repeat_90d as k, cast(payment_value as double) as x from ({REPEAT_PURCHASE_FEATURES_SQL}) f
+           where payment_value is not null),
+q as (select k, count(*) as n, quantile_cont(x, 0.25) as q1, quantile_cont(x, 0.5) as median,
+        quantile_cont(x, 0.75) as q3 from v group by k),
+b as (select *, q1 - 1.5 * (q3 - q1) as lo, q3 + 1.5 * (q3 - q1) as hi from q),
+w as (select b.k, min(v.x) filter (where v.x >= b.lo) as whisker_low, max(v.x) filter (where v.x <= b.hi) as whisker_high
+      from b join v on b.k = v.k group by b.k)
+select b.k as y_repeat_90d, cast(b.n as bigint) as n, b.q1, b.median, b.q3, w.whisker_low, w.whisker_high,
+  cast((select count(*) from v where v.k = b.k and (v.x < w.whisker_low or v.x > w.whisker_high)) as bigint) as n_outliers
+from b join w on b.k = w.k
+"""
+
+_PERSON_NUMERIC = ("n_distinct_categories", "n_sellers", "n_items", "payment_value", "total_freight_value",
+                   "dow_sin", "dow_cos", "month_sin", "month_cos")
+
+
+def _corr(a: str, b: str) -> str:
+    x, y = f"cast({a} as double)", f"cast({b} as double)"
+    r = (f"case when regr_sxx({y}, {x}) * regr_syy({y}, {x}) > 0 "
+         f"then regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) end")
+    if a == b:
+        r = f"case when ({r}) is not null then 1.0 end"
+    return f"select '{a}' as a, '{b}' as b, {r} as r from feats"
+
+
+CORRELATION_MATRIX_SQL = f"with feats as ({REPEAT_PURCHASE_FEATURES_SQL})\n" + "\nunion all\n".join(
+    _corr(a, b) for a in _PERSON_NUMERIC for b in _PERSON_NUMERIC
+)
