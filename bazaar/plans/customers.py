@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import customers
 from bazaar.plans.marketplace import Marketplace
-from bazaar.session import output_path
+from bazaar.session import dataset_path
 from bazaar.sources.store import write_parquet
 
 
@@ -45,7 +45,7 @@ def repeat_purchase_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored feature row per person with a paid first order."""
     df = Marketplace(spark, data_dir).repeat_purchase_features
-    return write_parquet(df, output_path(spark, "features", "repeat_purchase"))
+    return write_parquet(df, dataset_path(spark, data_dir, "features", "repeat_purchase"))
 
 
 def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Cleaning, loading and star-schema jobs over a raw data folder.
 
 Each function takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that
-store tables write them under the session's output root (see
-``bazaar.session.output_root``) and return what was stored.
+store tables write them under the session's output root, in a folder per
+input folder (see ``bazaar.session.dataset_path``), and return what was stored.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from bazaar.functions.columns import decimal_from_text, parse_timestamp
 from bazaar.operators import cleaning, warehouse
 from bazaar.plans.marketplace import Marketplace
-from bazaar.session import output_path
+from bazaar.session import dataset_path
 from bazaar.sources.store import read_csv, write_csv, write_parquet
 from bazaar.sources.tables import RAW_TABLES
 
@@ -23,7 +23,7 @@ REVIEW_TEXT_COLUMNS = ("review_comment_title", "review_comment_message")
 
 def _store_clean(spark: SparkSession, data_dir: str, name: str, folder: str = "cleaned") -> DataFrame:
     df = Marketplace(spark, data_dir).clean(name)
-    return write_parquet(df, output_path(spark, folder, name))
+    return write_parquet(df, dataset_path(spark, data_dir, folder, name))
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +53,17 @@ def clean_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_clean(spark, data_dir, "geolocation")
 
 
-def _write_review_outputs(spark: SparkSession, stored: DataFrame, folder: str) -> None:
+def _write_review_outputs(spark: SparkSession, data_dir: str, stored: DataFrame, folder: str) -> None:
     """Reviews with text as fully quoted CSV, and a text-free table."""
-    write_csv(stored, output_path(spark, folder, "order_reviews_text_csv"), dialect="quoted")
-    write_parquet(stored.drop(*REVIEW_TEXT_COLUMNS), output_path(spark, folder, "order_reviews_no_text"))
+    write_csv(stored, dataset_path(spark, data_dir, folder, "order_reviews_text_csv"), dialect="quoted")
+    write_parquet(stored.drop(*REVIEW_TEXT_COLUMNS), dataset_path(spark, data_dir, folder, "order_reviews_no_text"))
 
 
 def clean_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reviews with id, score, both dates and a message; messages on
     one line. Written twice: with text as quoted CSV, and without text."""
     stored = _store_clean(spark, data_dir, "order_reviews")
-    _write_review_outputs(spark, stored, "cleaned")
+    _write_review_outputs(spark, data_dir, stored, "cleaned")
     return stored
 
 
@@ -82,12 +82,12 @@ def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         df, (obs_in, obs_dedup, obs_out) = cleaning.clean_table_observed(
             mk.raw(name, recipe.needs_position), recipe
         )
-        stored = write_parquet(df, output_path(spark, "cleaned", name))
+        stored = write_parquet(df, dataset_path(spark, data_dir, "cleaned", name))
         n_in, n_dedup, n_out = (o.get["n"] for o in (obs_in, obs_dedup, obs_out))
         text_copy = stored.drop(*REVIEW_TEXT_COLUMNS) if name == "order_reviews" else stored
-        write_csv(cleaning.decimal_comma_text(text_copy), output_path(spark, "cleaned_text", name), "decimal_comma")
+        write_csv(cleaning.decimal_comma_text(text_copy), dataset_path(spark, data_dir, "cleaned_text", name), "decimal_comma")
         if name == "order_reviews":
-            _write_review_outputs(spark, stored, "cleaned")
+            _write_review_outputs(spark, data_dir, stored, "cleaned")
         rows.append((name, n_in, n_in - n_dedup, n_dedup - n_out, n_out))
     schema = "table_name string, rows_in bigint, duplicates_removed bigint, missing_removed bigint, rows_out bigint"
     return spark.createDataFrame(rows, schema)
@@ -166,10 +166,10 @@ def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for name in RAW_TABLES:
         text_schema = None
-        raw = read_csv(spark, output_path(spark, "cleaned_text", name), text_schema, "decimal_comma")
+        raw = read_csv(spark, dataset_path(spark, data_dir, "cleaned_text", name), text_schema, "decimal_comma")
         raw = raw.select(*[F.col(c).cast("string") for c in raw.columns])
         typed = load_typed_text(raw, WAREHOUSE_SCHEMAS[name])
-        stored = write_parquet(typed, output_path(spark, "warehouse", name))
+        stored = write_parquet(typed, dataset_path(spark, data_dir, "warehouse", name))
         rows.append(stored.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("rows_loaded")))
     out = rows[0]
     for r in rows[1:]:
@@ -227,7 +227,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for name in warehouse.STAR_TABLES:
         df = mk.star_table(name)
-        path = output_path(spark, "star", name)
+        path = dataset_path(spark, data_dir, "star", name)
         if name == "fact_sales":
             stored = write_parquet(
                 df.withColumn("purchase_month", F.date_format("date", "yyyy-MM")), path, ["purchase_month"]
@@ -255,8 +255,8 @@ def export_star_schema_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     mk = Marketplace(spark, data_dir)
     parts = []
     for name in warehouse.STAR_TABLES:
-        df = write_parquet(mk.star_table(name), output_path(spark, "star_export_src", name))
-        path = output_path(spark, "star_csv", name)
+        df = write_parquet(mk.star_table(name), dataset_path(spark, data_dir, "star_export_src", name))
+        path = dataset_path(spark, data_dir, "star_csv", name)
         write_csv(df, path, dialect="quoted_semicolon")
         back = read_csv(spark, path, df.schema, dialect="quoted_semicolon")
         parts.append(

@@ -80,3 +80,16 @@ def local_fs_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return os.path.abspath(path)
+
+
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Output folder for results derived from one input folder.
+
+    Results of different inputs never mix: the folder name carries the
+    input folder's last name and a short hash of its full path.
+    """
+    import hashlib
+
+    clean = data_dir.rstrip("/")
+    tag = f"{clean.rsplit('/', 1)[-1]}-{hashlib.sha1(clean.encode()).hexdigest()[:8]}"
+    return output_path(spark, tag, *parts)

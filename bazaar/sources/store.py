@@ -83,3 +83,27 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, dialec
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "true")
     return reader.csv(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def merge_new_keys(spark: SparkSession, path: str, batch: DataFrame, key: str) -> DataFrame:
+    """Insert into the keyed Parquet table at ``path`` the rows of ``batch``
+    whose key is not stored yet, and return the table.
+
+    Stored rows are never replaced. New rows are appended as new files that
+    Spark commits only when the whole write succeeds, so a load that stops
+    half way leaves the table as it was and can simply be rerun; a rerun
+    finds the committed keys and inserts nothing twice.
+    """
+    if path_exists(spark, path):
+        stored_keys = spark.read.parquet(path).select(key)
+        batch = batch.join(stored_keys, key, "left_anti")
+    batch.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
