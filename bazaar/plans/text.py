@@ -96,7 +96,7 @@ def fit_sentiment(spark: SparkSession, data_dir: str):
     weights = text.class_weights(train).select("label", "weight")
     model = models.sentiment_pipeline().fit(train.join(F.broadcast(weights), "label", "inner"))
     models.save_model(model, _model_path(spark, data_dir))
-    history = models.training_loss_rows(spark, SENTIMENT_MODEL, model.stages[-1].summary.objectiveHistory)
+    history = models.training_loss_rows(spark, SENTIMENT_MODEL, models.objective_history(model.stages[-1]))
     val = models.class_probabilities(model.transform(split.where(F.col("split") == "validation")), 3)
     write_parquet(history.unionByName(models.validation_loss(val, SENTIMENT_MODEL)),
                   dataset_path(spark, data_dir, "training_history", SENTIMENT_MODEL))
