@@ -113,11 +113,16 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _saved_model(spark, data_dir):
+def saved_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the saved sentiment model, training it first if needed."""
     path = _model_path(spark, data_dir)
     if not path_exists(spark, path):
         fit_sentiment(spark, data_dir)
-    return models.load_model(path)
+    return path
+
+
+def _saved_model(spark, data_dir):
+    return models.load_model(saved_model_path(spark, data_dir))
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
