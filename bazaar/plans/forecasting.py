@@ -15,7 +15,7 @@ from bazaar.operators import evaluation as ev
 from bazaar.operators import forecast as fc
 from bazaar.plans.marketplace import Marketplace
 from bazaar.plans.text import metrics_path, write_model_report
-from bazaar.session import dataset_path
+from bazaar.session import checkpoint_root, dataset_path
 from bazaar.sources.store import write_parquet
 
 HORIZONS = (30, 60, 90)
@@ -23,14 +23,21 @@ HOLDOUT_ROWS = 30
 FORECAST_MODEL = "forecast"
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = Marketplace(spark, data_dir).daily_revenue
-    return write_parquet(fc.revenue_series(daily), dataset_path(spark, data_dir, "revenue_series"))
+    """The revenue series, computed once and checkpointed for the steps that
+    read it several times."""
+    return _checkpoint(fc.revenue_series(Marketplace(spark, data_dir).daily_revenue))
 
 
 def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue without spike days, cut to the modelling window; stored."""
-    return _series(spark, data_dir)
+    daily = Marketplace(spark, data_dir).daily_revenue
+    return write_parquet(fc.revenue_series(daily), dataset_path(spark, data_dir, "revenue_series"))
 
 
 def revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +64,13 @@ def forecast_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_basis(_series(spark, data_dir))
 
 
-def _fit(spark, data_dir, series: DataFrame, name: str) -> DataFrame:
-    return write_parquet(fc.fit_forecast(series), dataset_path(spark, data_dir, "forecast_coefficients", name))
+def _fit(spark, data_dir, series: DataFrame, name: str | None = None) -> DataFrame:
+    """Coefficients of ``series``; stored under ``name`` when given, else
+    checkpointed."""
+    coefs = fc.fit_forecast(series)
+    if name is None:
+        return _checkpoint(coefs)
+    return write_parquet(coefs, dataset_path(spark, data_dir, "forecast_coefficients", name))
 
 
 def fit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +83,7 @@ def fit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, seasonal parts and forecast for history and the next 30 days."""
     series = _series(spark, data_dir)
-    coefs = _fit(spark, data_dir, series, "final")
+    coefs = _fit(spark, data_dir, series)
     pred = fc.predict(fc.future_dates(series, periods=30), coefs)
     return pred.select("ds", "trend", "yearly", "weekly", "additive_terms", "multiplicative_terms", "yhat")
 
@@ -79,7 +91,7 @@ def predict_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """An 80% band around each forecast that widens into the future."""
     series = _series(spark, data_dir)
-    coefs = _fit(spark, data_dir, series, "final")
+    coefs = _fit(spark, data_dir, series)
     pred = fc.predict(fc.future_dates(series, periods=30), coefs)
     return fc.intervals(pred, series).select("ds", "yhat", "yhat_lower", "yhat_upper")
 
@@ -88,7 +100,7 @@ def _backtest(spark, data_dir, series: DataFrame) -> DataFrame:
     split = fc.holdout_split(series, test_rows=HOLDOUT_ROWS)
     train = split.where(F.col("split") == "train").select("ds", "y")
     test = split.where(F.col("split") == "test").select("ds", "y")
-    coefs = _fit(spark, data_dir, train, "backtest")
+    coefs = _fit(spark, data_dir, train)
     pred = fc.predict(test, coefs)
     return ev.forecast_errors(pred.select("y", "yhat"))
 
@@ -142,10 +154,10 @@ def forecast_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keys = ["customer_state"]
     series = fc.revenue_series(daily, keys=keys)
-    series = write_parquet(series, dataset_path(spark, data_dir, "revenue_series_by_state"))
+    series = _checkpoint(series)
     sizes = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 10).drop("_n")
     series = series.join(sizes, keys, "left_semi")
-    coefs = write_parquet(fc.fit_forecast(series, keys), dataset_path(spark, data_dir, "forecast_coefficients", "by_state"))
+    coefs = _checkpoint(fc.fit_forecast(series, keys))
     fut = fc.future_dates(series, keys, periods=30).where(F.col("is_future"))
     pred = fc.predict(fut, coefs, keys)
     return pred.select("customer_state", "ds", "trend", "yearly", "weekly", "yhat")

@@ -44,9 +44,8 @@ def _features(spark, data_dir) -> DataFrame:
 
 
 def _split(spark, data_dir) -> DataFrame:
-    """Person features with their split, stored (lineage cut)."""
-    df = split_rows(_features(spark, data_dir), fe.LABEL, fe.PERSON, SEED)
-    return write_parquet(df, dataset_path(spark, data_dir, "repeat_split"))
+    """Person features with their split, checkpointed (lineage cut)."""
+    return _checkpoint(split_rows(_features(spark, data_dir), fe.LABEL, fe.PERSON, SEED))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +93,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _balanced(spark, data_dir, split, scaler) -> DataFrame:
     train = fe.standard_scale(split.where(F.col("split") == "train"), scaler).withColumnRenamed(fe.PERSON, "row_id")
-    out = fe.oversample_minority(train, _checkpoint, k=5, seed=SEED)
-    return write_parquet(out, dataset_path(spark, data_dir, "repeat_balanced"))
+    return _checkpoint(fe.oversample_minority(train, _checkpoint, k=5, seed=SEED))
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from bazaar.operators import models, text
 from bazaar.operators.customers import value_shares
 from bazaar.operators.sampling import stratified_split
 from bazaar.plans.marketplace import Marketplace
-from bazaar.session import dataset_path
+from bazaar.session import checkpoint_root, dataset_path
 from bazaar.sources.store import merge_new_keys, path_exists, read_csv, write_csv, write_parquet
 
 SEED = 42
@@ -91,7 +91,8 @@ def _model_path(spark, data_dir) -> str:
 def fit_sentiment(spark: SparkSession, data_dir: str):
     """Fit the weighted classifier on the training split, save it, and store
     its training history. Returns (model, split rows)."""
-    split = write_parquet(_split(spark, data_dir), dataset_path(spark, data_dir, "sentiment_split"))
+    checkpoint_root(spark)
+    split = _split(spark, data_dir).checkpoint(eager=True)
     train = split.where(F.col("split") == "train")
     weights = text.class_weights(train).select("label", "weight")
     model = models.sentiment_pipeline().fit(train.join(F.broadcast(weights), "label", "inner"))
