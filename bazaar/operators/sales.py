@@ -132,3 +132,45 @@ def top_revenue_days(daily: DataFrame, n: int = 5) -> DataFrame:
     top = daily.orderBy(F.desc("daily_revenue"), F.asc("order_date")).limit(n)
     w = Window.orderBy(F.desc("daily_revenue"), F.asc("order_date"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "order_date", "daily_revenue")
+
+
+def delivery_performance(dim_order_df: DataFrame, dim_customer_df: DataFrame) -> DataFrame:
+    """On-time share and mean delivery days per customer state and month.
+
+    Each distinct order-dimension row counts once; states come from a left
+    join, so unknown customers form their own null-state group.
+    """
+    o = dim_order_df.where(
+        F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
+        & F.col("order_purchase_date").isNotNull()
+    )
+    days = F.floor(
+        F.timestamp_diff("SECOND", F.col("order_purchase_date").cast("timestamp_ntz"),
+                         F.col("order_delivered_customer_date")) / F.lit(86400)
+    )
+    o = o.join(dim_customer_df.select("customer_id", "customer_state"), "customer_id", "left").select(
+        "customer_state",
+        month_key("order_purchase_date").alias("month"),
+        F.when(F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date"), 1).otherwise(0).alias("_on_time"),
+        days.cast("double").alias("_days"),
+    )
+    return o.groupBy("customer_state", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_orders"),
+        F.avg("_on_time").cast("double").alias("on_time_share"),
+        F.avg("_days").alias("avg_delivery_days"),
+    )
+
+
+def revenue_by_category_month(fact_sales_df: DataFrame, dim_products_df: DataFrame) -> DataFrame:
+    """Line revenue, line count and distinct orders per category and month."""
+    cats = dim_products_df.select("product_id", "product_category_name")
+    lines = fact_sales_df.select("order_id", "product_id", "date", "price").join(cats, "product_id", "left")
+    lines = lines.withColumns({
+        "category": F.coalesce("product_category_name", F.lit("UNKNOWN")),
+        "month": month_key("date"),
+    }).where(F.col("month").isNotNull())
+    return lines.groupBy("category", "month").agg(
+        F.sum("price").cast(MONEY).alias("revenue"),
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        F.count_distinct("order_id").cast("bigint").alias("n_orders"),
+    )

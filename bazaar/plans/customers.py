@@ -79,3 +79,13 @@ def repeat_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of people per main first-order payment type."""
     return customers.value_shares(Marketplace(spark, data_dir).first_order_payment, "payment_type", keep_null=True)
+
+
+def repeat_rate_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat rate with a 95% interval per main first-order payment type."""
+    mk = Marketplace(spark, data_dir)
+    df = mk.first_order_payment.join(mk.repeat_purchase_label, "customer_unique_id", "inner")
+    df = df.where(F.col("payment_type").isNotNull())
+    return customers.mean_with_interval(df, "payment_type", "y_repeat_90d").select(
+        "payment_type", "n", "repeat_rate", "ci_low", "ci_high"
+    )

@@ -508,3 +508,57 @@ def _corr(a: str, b: str) -> str:
 CORRELATION_MATRIX_SQL = f"with feats as ({REPEAT_PURCHASE_FEATURES_SQL})\n" + "\nunion all\n".join(
     _corr(a, b) for a in _PERSON_NUMERIC for b in _PERSON_NUMERIC
 )
+
+DELIVERY_PERFORMANCE_BY_STATE_SQL = f"""
+with o as (select * from ({DIM_ORDER_SQL}) d
+           where order_delivered_customer_date is not null and order_estimated_delivery_date is not null
+             and order_purchase_date is not null),
+c as (select distinct customer_id, customer_state from customers)
+select c.customer_state, strftime(o.order_purchase_date, '%Y-%m') as month, cast(count(*) as bigint) as n_orders,
+  avg(case when o.order_delivered_customer_date <= o.order_estimated_delivery_date then 1 else 0 end) as on_time_share,
+  avg(floor(epoch(o.order_delivered_customer_date - cast(o.order_purchase_date as timestamp)) / 86400)) as avg_delivery_days
+from o left join c on o.customer_id = c.customer_id group by 1, 2
+"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""
+select coalesce(p.product_category_name, 'UNKNOWN') as category, strftime(s.date, '%Y-%m') as month,
+  cast(sum(s.price) as decimal(20,2)) as revenue, cast(count(*) as bigint) as n_lines,
+  cast(count(distinct s.order_id) as bigint) as n_orders
+from ({FACT_SALES_SQL}) s left join ({DIM_PRODUCTS_SQL}) p on s.product_id = p.product_id
+where s.date is not null group by 1, 2
+"""
+
+REPEAT_RATE_BY_PAYMENT_TYPE_SQL = f"""
+select p.payment_type, cast(count(*) as bigint) as n, avg(l.y_repeat_90d) as repeat_rate,
+  avg(l.y_repeat_90d) - case when count(*) > 1 then 1.96 * stddev_samp(l.y_repeat_90d) / sqrt(count(*)) end as ci_low,
+  avg(l.y_repeat_90d) + case when count(*) > 1 then 1.96 * stddev_samp(l.y_repeat_90d) / sqrt(count(*)) end as ci_high
+from ({FIRST_ORDER_PAYMENT_SQL}) p join ({REPEAT_PURCHASE_LABEL_SQL}) l on p.customer_unique_id = l.customer_unique_id
+where p.payment_type is not null group by 1
+"""
+
+REVENUE_BY_STATE_MONTH_SQL = f"""
+select c.customer_state, strftime(r.order_date, '%Y-%m') as month,
+  cast(sum(r.order_payment_value) as decimal(20,2)) as revenue, cast(count(distinct r.order_id) as bigint) as n_orders,
+  cast(sum(r.order_payment_value) as double) / count(distinct r.order_id) as avg_order_value
+from ({ORDER_REVENUE_SQL}) r left join (select distinct customer_id, customer_state from customers) c
+  on r.customer_id = c.customer_id
+group by 1, 2
+"""
+
+SELLER_SCORECARD_SQL = f"""
+with fs as ({FACT_SALES_SQL}),
+o as (select order_id, min(order_purchase_timestamp) as p from ({CLEAN_ORDERS_SQL}) x group by 1),
+po as (select seller_id, order_id, count(*) as lines, sum(price) as sales, sum(freight_value) as freight,
+         max(order_delivered_customer_date) as delivered, max(order_estimated_delivery_date) as est
+       from fs group by 1, 2),
+pd as (select po.*, floor(epoch(po.delivered - o.p) / 86400) as days,
+         case when po.delivered is not null and po.est is not null then case when po.delivered > po.est then 1 else 0 end end as late
+       from po left join o on po.order_id = o.order_id),
+sc as (select seller_id, avg(review_score) as s from (
+         select distinct po.seller_id, po.order_id, r.review_id, r.review_score
+         from po join ({DIM_REVIEWS_SQL}) r on po.order_id = r.order_id) z group by 1)
+select pd.seller_id, cast(sum(pd.lines) as bigint) as n_lines, cast(count(*) as bigint) as n_orders,
+  cast(sum(pd.sales) as decimal(20,2)) as gross_sales, cast(sum(pd.freight) as decimal(20,2)) as freight,
+  avg(pd.days) as avg_delivery_days, avg(pd.late) as late_share, min(sc.s) as avg_review_score
+from pd left join sc on pd.seller_id = sc.seller_id group by pd.seller_id
+"""

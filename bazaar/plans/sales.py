@@ -88,3 +88,20 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("value").cast("decimal(10,2)").alias("value"),
         "n",
     )
+
+
+def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer state and purchase month: delivered orders, the share
+    delivered by the estimated date, and mean whole delivery days. Orders
+    without both a delivery and an estimated date are left out; orders
+    without a customer record form a null-state group."""
+    mk = Marketplace(spark, data_dir)
+    return sales.delivery_performance(mk.dim_order, mk.dim_customer)
+
+
+def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line revenue, lines and distinct orders per product category
+    ('UNKNOWN' when the product is not in the product dimension) and
+    purchase month, from the sales fact."""
+    mk = Marketplace(spark, data_dir)
+    return sales.revenue_by_category_month(mk.fact_sales, mk.dim_products)

@@ -72,3 +72,19 @@ EXPLORATION_CASES = [
 def test_exploration_matches_reference_sql(spark, request, sample, name, job, sql):
     data_dir = request.getfixturevalue(sample)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+ADDED_CASES = [
+    ("delivery_performance_by_state", sales.delivery_performance_by_state, q.DELIVERY_PERFORMANCE_BY_STATE_SQL),
+    ("monthly_revenue_by_category", sales.monthly_revenue_by_category, q.MONTHLY_REVENUE_BY_CATEGORY_SQL),
+    ("repeat_rate_by_payment_type", customers.repeat_rate_by_payment_type, q.REPEAT_RATE_BY_PAYMENT_TYPE_SQL),
+    ("revenue_by_state_month", sales.revenue_by_state_month, q.REVENUE_BY_STATE_MONTH_SQL),
+    ("seller_scorecard", sales.seller_scorecard, q.SELLER_SCORECARD_SQL),
+]
+
+
+@pytest.mark.parametrize("sample", ["sf001", "odd"])
+@pytest.mark.parametrize("name,job,sql", ADDED_CASES, ids=[c[0] for c in ADDED_CASES])
+def test_added_reports_match_reference_sql(spark, request, sample, name, job, sql):
+    data_dir = request.getfixturevalue(sample)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
