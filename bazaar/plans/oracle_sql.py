@@ -562,3 +562,82 @@ select pd.seller_id, cast(sum(pd.lines) as bigint) as n_lines, cast(count(*) as
   avg(pd.days) as avg_delivery_days, avg(pd.late) as late_share, min(sc.s) as avg_review_score
 from pd left join sc on pd.seller_id = sc.seller_id group by pd.seller_id
 """
+
+# -- revenue series and stand-in evaluation ------------------------------------------
+
+REVENUE_SERIES_SQL = f"""
+with d as (select order_date as ds, cast(daily_revenue as double) as y from ({DAILY_REVENUE_SQL}) x),
+q as (select quantile_cont(y, 0.995) as thr from d)
+select d.ds, d.y from d, q where d.y <= q.thr and d.ds between date '2017-02-01' and date '2018-08-01'
+"""
+
+REVENUE_MOVING_AVERAGE_SQL = f"""
+select ds, y, case when count(y) over w = 7 then avg(y) over w end as ma7
+from ({REVENUE_SERIES_SQL}) s
+window w as (order by ds rows between 6 preceding and current row)
+"""
+
+FORECAST_HOLDOUT_SPLIT_SQL = f"""
+select ds, y, case when row_number() over (order by ds desc) <= 30 then 'test' else 'train' end as split
+from ({REVENUE_SERIES_SQL}) s
+"""
+
+FUTURE_DATES_SQL = f"""
+with s as ({REVENUE_SERIES_SQL})
+select ds, false as is_future, 0 as step from s
+union all
+select cast(m.last + cast(r.i as integer) as date), true, cast(r.i as integer)
+from (select max(ds) as last from s) m, range(1, 31) r(i)
+"""
+
+FORECAST_ERRORS_SQL = f"""
+with s as ({REVENUE_SERIES_SQL}),
+t as (select ds, y from (select ds, y, row_number() over (order by ds desc) as rn from s) x where rn <= 30),
+e as (select t.y, p.y as yhat, t.y - p.y as err from t join s p on p.ds = t.ds - interval 7 day)
+select cast(count(*) as bigint) as n, avg(abs(err)) as mae, avg(err * err) as mse, sqrt(avg(err * err)) as rmse,
+  100 * avg(case when y <> 0 then abs(err / y) end) as mape,
+  cast(count(*) filter (where y = 0) as bigint) as n_zero_actuals
+from e
+"""
+
+_STANDIN_SCORES = f"""
+select customer_unique_id, y_repeat_90d as y,
+  round(cast(payment_value as double) / (cast(payment_value as double) + 100), 4) as score
+from ({REPEAT_PURCHASE_FEATURES_SQL}) f
+"""
+
+PRECISION_RECALL_CURVE_SQL = f"""
+with s as ({_STANDIN_SCORES}),
+c as (select score, count(*) filter (where y = 1) as pos, count(*) filter (where y = 0) as neg
+      from s where score is not null group by score),
+p as (select count(*) filter (where y = 1) as n_pos from s)
+select c.score as threshold, cast(sum(pos) over w as bigint) as tp, cast(sum(neg) over w as bigint) as fp,
+  sum(pos) over w / (sum(pos) over w + sum(neg) over w) as precision,
+  case when p.n_pos > 0 then sum(pos) over w / p.n_pos end as recall
+from c, p
+window w as (order by c.score desc rows between unbounded preceding and current row)
+"""
+
+BEST_F1_THRESHOLD_SQL = f"""
+select threshold, precision, recall, 2 * precision * recall / (precision + recall + 1e-8) as f1
+from ({PRECISION_RECALL_CURVE_SQL}) c where recall is not null
+order by f1 desc, threshold limit 1
+"""
+
+APPLY_THRESHOLD_SQL = f"""
+with s as ({_STANDIN_SCORES}),
+t as (select coalesce((select threshold from ({BEST_F1_THRESHOLD_SQL}) b), 0.5) as t)
+select s.customer_unique_id, s.y, s.score, cast(case when s.score > t.t then 1 else 0 end as integer) as prediction
+from s, t
+"""
+
+ROC_AUC_SQL = f"""
+with s as ({_STANDIN_SCORES}),
+pos as (select score from s where y = 1), neg as (select score from s where y = 0),
+w as (select sum(case when pos.score > neg.score then 1.0 when pos.score = neg.score then 0.5 else 0.0 end) as wins
+      from pos, neg)
+select cast((select count(*) from pos) as bigint) as n_pos, cast((select count(*) from neg) as bigint) as n_neg,
+  case when (select count(*) from pos) > 0 and (select count(*) from neg) > 0
+       then w.wins / ((select count(*) from pos) * (select count(*) from neg)) end as auc
+from w
+"""

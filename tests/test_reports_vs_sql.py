@@ -88,3 +88,25 @@ ADDED_CASES = [
 def test_added_reports_match_reference_sql(spark, request, sample, name, job, sql):
     data_dir = request.getfixturevalue(sample)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+from bazaar.plans import evaluation, forecasting
+
+SERIES_CASES = [
+    ("revenue_series", forecasting.revenue_series, q.REVENUE_SERIES_SQL),
+    ("revenue_moving_average", forecasting.revenue_moving_average, q.REVENUE_MOVING_AVERAGE_SQL),
+    ("forecast_holdout_split", forecasting.forecast_holdout_split, q.FORECAST_HOLDOUT_SPLIT_SQL),
+    ("future_dates", forecasting.future_dates, q.FUTURE_DATES_SQL),
+    ("forecast_errors", forecasting.forecast_errors, q.FORECAST_ERRORS_SQL),
+    ("precision_recall_curve", evaluation.precision_recall_curve, q.PRECISION_RECALL_CURVE_SQL),
+    ("best_f1_threshold", evaluation.best_f1_threshold, q.BEST_F1_THRESHOLD_SQL),
+    ("apply_threshold", evaluation.apply_threshold, q.APPLY_THRESHOLD_SQL),
+    ("roc_auc", evaluation.roc_auc, q.ROC_AUC_SQL),
+]
+
+
+@pytest.mark.parametrize("sample", ["sf001", "odd"])
+@pytest.mark.parametrize("name,job,sql", SERIES_CASES, ids=[c[0] for c in SERIES_CASES])
+def test_series_and_evaluation_match_reference_sql(spark, request, sample, name, job, sql):
+    data_dir = request.getfixturevalue(sample)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
