@@ -34,7 +34,6 @@ CHANGEPOINT_PRIOR = 0.3
 SEASONALITY_PRIOR = 10.0
 TREND_PRIOR = 5.0
 SIGMA_PRIOR = 0.5
-INTERVAL_Z = 1.2815515655446004  # two-sided 80% normal quantile
 
 
 def _keys(keys) -> list[str]:

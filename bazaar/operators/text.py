@@ -15,13 +15,6 @@ from bazaar.functions.columns import collapse_whitespace, parse_timestamp
 from bazaar.functions.stats import exact_quantiles, quantile_columns
 from bazaar.operators.cleaning import first_row_per_key
 from bazaar.operators.sampling import seeded_hash, top_k_per_group
-from bazaar.sources.tables import POSITION
-
-REVIEW_COLUMNS = (
-    "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
-    "review_creation_date", "review_answer_timestamp",
-)
-
 
 def keyed_reviews(reviews_with_position: DataFrame) -> DataFrame:
     """First row per review id in file order, score as int and both text
@@ -35,14 +28,6 @@ def keyed_reviews(reviews_with_position: DataFrame) -> DataFrame:
     )
 
 
-def new_keys_only(batch: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
-    """Rows of ``batch`` whose key is not yet in ``existing`` (left anti
-    join): the insert half of a merge that never replaces a stored row."""
-    if existing is None:
-        return batch
-    return batch.join(existing.select(key), key, "left_anti")
-
-
 def score_label(score) -> "F.Column":
     """Score 1-2 is negative (0), 3 neutral (1), 4-5 positive (2); anything
     else is null."""

@@ -83,13 +83,15 @@ def local_fs_path(path: str) -> str:
 
 
 def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Output folder for results derived from one input folder.
+    """Output folder for results derived from one input folder in this run.
 
     Results of different inputs never mix: the folder name carries the
-    input folder's last name and a short hash of its full path.
+    input folder's last name and a short hash of its full path. Results of
+    different runs never mix either: everything sits under the Spark
+    application id, so a job only ever replaces folders its own run made.
     """
     import hashlib
 
     clean = data_dir.rstrip("/")
     tag = f"{clean.rsplit('/', 1)[-1]}-{hashlib.sha1(clean.encode()).hexdigest()[:8]}"
-    return output_path(spark, tag, *parts)
+    return output_path(spark, spark.sparkContext.applicationId, tag, *parts)
