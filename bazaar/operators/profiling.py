@@ -31,6 +31,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def preview_rows(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a per-task top-n merged once)."""
+    return df.orderBy(*order).limit(n)
+
+
 def table_overview(name: str, df: DataFrame) -> DataFrame:
     """Declared type, row count and non-null count of every column, from one
     aggregation over the table."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import customers
 from bazaar.plans.marketplace import Marketplace
 from bazaar.session import dataset_path
-from bazaar.sources.store import write_parquet
+from bazaar.sources.store import write_csv, write_parquet
 
 
 def orders_with_person(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,12 @@ def repeat_purchase_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One stored feature row per person with a paid first order."""
+    """One stored feature row per person with a paid first order, kept as
+    Parquet and as a plain CSV copy for tools outside Spark."""
     df = Marketplace(spark, data_dir).repeat_purchase_features
-    return write_parquet(df, dataset_path(spark, data_dir, "features", "repeat_purchase"))
+    stored = write_parquet(df, dataset_path(spark, data_dir, "features", "repeat_purchase"))
+    write_csv(stored, dataset_path(spark, data_dir, "features", "repeat_purchase_csv"), dialect="plain")
+    return stored
 
 
 def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

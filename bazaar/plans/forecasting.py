@@ -16,7 +16,7 @@ from bazaar.operators import forecast as fc
 from bazaar.plans.marketplace import Marketplace
 from bazaar.plans.text import metrics_path, write_model_report
 from bazaar.session import checkpoint_root, dataset_path
-from bazaar.sources.store import write_parquet
+from bazaar.sources.store import write_csv, write_parquet
 
 HORIZONS = (30, 60, 90)
 HOLDOUT_ROWS = 30
@@ -136,7 +136,9 @@ def revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("horizon").cast("int"), "ds", "yhat", "yhat_lower", "yhat_upper", "trend", "weekly", "yearly",
         "additive_terms", "multiplicative_terms",
     )
-    return write_parquet(out, dataset_path(spark, data_dir, "forecasts"), partition_by=["horizon"]).select(
+    stored = write_parquet(out, dataset_path(spark, data_dir, "forecasts"), partition_by=["horizon"])
+    write_csv(stored, dataset_path(spark, data_dir, "forecasts_csv"), dialect="plain", partition_by=["horizon"])
+    return stored.select(
         F.col("horizon").cast("int"), "ds", "yhat", "yhat_lower", "yhat_upper", "trend", "weekly", "yearly",
         "additive_terms", "multiplicative_terms",
     )

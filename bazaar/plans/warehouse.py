@@ -219,6 +219,15 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return Marketplace(spark, data_dir).fact_sales
 
 
+def register_star_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the eight star tables as temporary views named after them, so
+    ``spark.sql`` can query the star schema directly."""
+    mk = Marketplace(spark, data_dir)
+    for name in warehouse.STAR_TABLES:
+        mk.star_table(name).createOrReplaceTempView(name)
+    return list(warehouse.STAR_TABLES)
+
+
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the eight star tables (replacing earlier versions) and report
     their row counts. ``fact_sales`` is partitioned by purchase month so

@@ -176,3 +176,17 @@ def test_moving_average_counts_rows(spark):
     w = Window.orderBy("ds").rowsBetween(-6, 0)
     got = [r[0] for r in df.select(F.when(F.count("y").over(w) == 7, F.avg("y").over(w))).orderBy(F.lit(1)).collect()]
     assert got[:6] == [None] * 6 and got[6:] == [4.0, 5.0]
+
+
+def test_star_views_answer_sql(spark, sf001):
+    from bazaar.plans import sales as sales_jobs
+    from bazaar.plans import warehouse as warehouse_jobs
+
+    names = warehouse_jobs.register_star_views(spark, sf001)
+    assert "fact_payments" in names
+    via_sql = spark.sql(
+        "select o.order_purchase_date as order_date, cast(sum(p.v) as decimal(20,2)) as daily_revenue "
+        "from dim_order o join (select order_id, sum(payment_value) v from fact_payments group by order_id) p "
+        "on o.order_id = p.order_id where o.order_purchase_date is not null group by 1"
+    )
+    assert sorted(via_sql.collect()) == sorted(sales_jobs.daily_revenue(spark, sf001).collect())
