@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,33 +177,13 @@ def deduplicate(df: DataFrame, recipe: Recipe) -> DataFrame:
 
 def clean_table(df: DataFrame, recipe: Recipe) -> DataFrame:
     """Apply ``recipe`` to a raw table as one lazy plan."""
-    return clean_table_observed(df, recipe, observe=False)[0]
-
-
-def clean_table_observed(df: DataFrame, recipe: Recipe, observe: bool = True):
-    """Like :func:`clean_table`, and also returns three observations that
-    record the rows entering, the rows left after deduplication and the rows
-    leaving while the plan runs, so a job that writes the result gets its
-    audit counts without a second pass over the data."""
     if recipe.needs_position and POSITION not in df.columns:
         raise ValueError(f"{recipe.table}: keeping the first row per key needs the {POSITION} column")
-    observations = []
-
-    def watch(frame: DataFrame, label: str) -> DataFrame:
-        if not observe:
-            return frame
-        obs = Observation(f"{recipe.table}_{label}")
-        observations.append(obs)
-        return frame.observe(obs, F.count(F.lit(1)).alias("n"))
-
-    out = watch(df, "in")
-    out = watch(deduplicate(out, recipe), "dedup")
+    out = deduplicate(df, recipe)
     out = drop_missing(out, recipe.required)
     out = cast_columns(out, recipe)
     out = rename_columns(out, recipe.renames)
-    out = drop_columns(out, recipe.drops)
-    out = watch(out, "out")
-    return out, observations
+    return drop_columns(out, recipe.drops)
 
 
 def cleaning_audit(df: DataFrame, recipe: Recipe) -> DataFrame:

@@ -641,3 +641,47 @@ select cast((select count(*) from pos) as bigint) as n_pos, cast((select count(*
        then w.wins / ((select count(*) from pos) * (select count(*) from neg)) end as auc
 from w
 """
+
+# -- cleaning audit, loading and star counts -----------------------------------------
+
+_REQUIRED = {
+    "shop_orders": ("order_delivered_carrier_date", "order_delivered_customer_date"),
+    "order_reviews": ("review_id", "review_score", "review_creation_date", "review_answer_timestamp",
+                      "review_comment_message"),
+    "products": ("product_category_name", "product_name_lenght", "product_description_lenght", "product_photos_qty"),
+}
+
+
+def _audit_row(table: str) -> str:
+    types = dict(_SCHEMAS[table])
+    if table == "geolocation":
+        return (f"select 'geolocation' as table_name, cast(count(*) as bigint) as rows_in, "
+                f"cast(count(*) - count(distinct geolocation_zip_code_prefix) as bigint) as duplicates_removed, "
+                f"cast(0 as bigint) as missing_removed, cast(count(distinct geolocation_zip_code_prefix) as bigint) as rows_out "
+                f"from geolocation")
+    req = _REQUIRED.get(table, ())
+    miss = " or ".join(_missing(c) if types[c] == "string" else f"{c} is null" for c in req) or "false"
+    return (f"select '{table}' as table_name, cast((select count(*) from {table}) as bigint) as rows_in, "
+            f"cast((select count(*) from {table}) - count(*) as bigint) as duplicates_removed, "
+            f"cast(count(*) filter (where {miss}) as bigint) as missing_removed, "
+            f"cast(count(*) filter (where not ({miss})) as bigint) as rows_out "
+            f"from (select distinct * from {table}) d")
+
+
+CLEANING_AUDIT_SQL = "\nunion all\n".join(_audit_row(t) for t in _SCHEMAS)
+
+CLEAN_RAW_TABLES_SQL = CLEANING_AUDIT_SQL
+
+LOAD_TYPED_TABLES_SQL = f"select table_name, rows_out as rows_loaded from ({CLEANING_AUDIT_SQL}) a"
+
+BUILD_STAR_SCHEMA_SQL = f"""
+select 'dim_customer' as table_name, cast(count(*) as bigint) as row_count
+from (select distinct customer_id, customer_unique_id, customer_city, customer_state from customers) c
+union all select 'dim_order', cast(count(*) as bigint) from ({DIM_ORDER_SQL}) x
+union all select 'dim_products', cast(count(*) as bigint) from ({DIM_PRODUCTS_SQL}) x
+union all select 'dim_reviews', cast(count(*) as bigint) from ({DIM_REVIEWS_SQL}) x
+union all select 'dim_sellers', cast(count(*) as bigint) from ({DIM_SELLERS_SQL}) x
+union all select 'dim_time', cast(count(*) as bigint) from ({DIM_TIME_SQL}) x
+union all select 'fact_payments', cast(count(*) as bigint) from ({FACT_PAYMENTS_SQL}) x
+union all select 'fact_sales', cast(count(*) as bigint) from ({FACT_SALES_SQL}) x
+"""

@@ -72,25 +72,18 @@ def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each cleaned table is written once as typed Parquet; the
     semicolon/decimal-comma text copy and the review outputs are made from
-    that stored table, so the raw data is read once per table. Row counts
-    come from observations recorded while the Parquet write runs.
+    that stored table. The report comes from one grouping of identical raw
+    rows per table, a plain aggregation whose result does not change when
+    tasks or stages are retried.
     """
     mk = Marketplace(spark, data_dir)
-    rows = []
     for name in RAW_TABLES:
-        recipe = cleaning.RECIPES[name]
-        df, (obs_in, obs_dedup, obs_out) = cleaning.clean_table_observed(
-            mk.raw(name, recipe.needs_position), recipe
-        )
-        stored = write_parquet(df, dataset_path(spark, data_dir, "cleaned", name))
-        n_in, n_dedup, n_out = (o.get["n"] for o in (obs_in, obs_dedup, obs_out))
+        stored = write_parquet(mk.clean(name), dataset_path(spark, data_dir, "cleaned", name))
         text_copy = stored.drop(*REVIEW_TEXT_COLUMNS) if name == "order_reviews" else stored
         write_csv(cleaning.decimal_comma_text(text_copy), dataset_path(spark, data_dir, "cleaned_text", name), "decimal_comma")
         if name == "order_reviews":
             _write_review_outputs(spark, data_dir, stored, "cleaned")
-        rows.append((name, n_in, n_in - n_dedup, n_dedup - n_out, n_out))
-    schema = "table_name string, rows_in bigint, duplicates_removed bigint, missing_removed bigint, rows_out bigint"
-    return spark.createDataFrame(rows, schema)
+    return cleaning_audit(spark, data_dir)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

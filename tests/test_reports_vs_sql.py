@@ -110,3 +110,24 @@ SERIES_CASES = [
 def test_series_and_evaluation_match_reference_sql(spark, request, sample, name, job, sql):
     data_dir = request.getfixturevalue(sample)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+LOAD_CASES = [
+    ("cleaning_audit", warehouse.cleaning_audit, q.CLEANING_AUDIT_SQL),
+    ("clean_raw_tables", warehouse.clean_raw_tables, q.CLEAN_RAW_TABLES_SQL),
+    ("load_typed_tables", warehouse.load_typed_tables, q.LOAD_TYPED_TABLES_SQL),
+    ("build_star_schema", warehouse.build_star_schema, q.BUILD_STAR_SCHEMA_SQL),
+]
+
+
+@pytest.mark.parametrize("sample", ["sf001", "odd"])
+@pytest.mark.parametrize("name,job,sql", LOAD_CASES, ids=[c[0] for c in LOAD_CASES])
+def test_loading_matches_reference_sql(spark, request, sample, name, job, sql):
+    data_dir = request.getfixturevalue(sample)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("sample", ["sf001", "odd"])
+def test_star_export_round_trips(spark, request, sample):
+    rows = warehouse.export_star_schema_csv(spark, request.getfixturevalue(sample)).collect()
+    assert len(rows) == 8 and all(r.mismatched_rows == 0 and r.rows_written > 0 for r in rows)
