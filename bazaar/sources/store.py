@@ -18,13 +18,13 @@ DATE_FORMAT = "yyyy-MM-dd"
 # CSV dialects: separator, quoting, escaping and null marking.
 # "quoted": every field quoted, quotes doubled; null is written \N and empty
 #   text "", so the two stay apart.
-# "escaped": text quoted when needed, with backslash escapes.
+# "escaped": every field quoted, with backslash escapes.
 # "decimal_comma": ';'-separated text whose numbers carry a decimal comma
 #   (numbers are pre-rendered as text, see cleaning.decimal_comma_text).
 DIALECTS = {
     "quoted": {"sep": ",", "quoteAll": "true", "quote": '"', "escape": '"', "nullValue": "\\N"},
     "quoted_semicolon": {"sep": ";", "quoteAll": "true", "quote": '"', "escape": '"', "nullValue": "\\N"},
-    "escaped": {"sep": ",", "quote": '"', "escape": "\\", "nullValue": "\\N"},
+    "escaped": {"sep": ",", "quoteAll": "true", "quote": '"', "escape": "\\", "nullValue": "\\N"},
     "decimal_comma": {"sep": ";", "quote": '"', "escape": '"', "nullValue": "\\N"},
     "plain": {"sep": ",", "quote": '"', "escape": '"'},
 }

@@ -190,3 +190,16 @@ def test_star_views_answer_sql(spark, sf001):
         "on o.order_id = p.order_id where o.order_purchase_date is not null group by 1"
     )
     assert sorted(via_sql.collect()) == sorted(sales_jobs.daily_revenue(spark, sf001).collect())
+
+
+def test_sentiment_export_reads_back_and_keyed_load_is_idempotent(spark, odd):
+    from bazaar.plans import text as text_jobs
+    from bazaar.plans.marketplace import Marketplace
+
+    exported = text_jobs.sentiment_dataset(spark, odd)
+    direct = text.sentiment_dataset(text.keyed_reviews(Marketplace(spark, odd).raw("order_reviews", with_position=True)))
+    assert sorted(map(tuple, exported.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+    first = sorted(map(tuple, text_jobs.load_keyed_reviews(spark, odd).collect()), key=str)
+    again = sorted(map(tuple, text_jobs.load_keyed_reviews(spark, odd).collect()), key=str)
+    assert first == again
+    assert len({r[0] for r in first}) == len(first)
