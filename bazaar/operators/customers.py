@@ -71,7 +71,7 @@ def first_order_items(first: DataFrame, items: DataFrame, products: DataFrame) -
         "order_id",
         "inner",
     )
-    cats = products.select("product_id", "product_category_name").dropDuplicates(["product_id"])
+    cats = products.select("product_id", "product_category_name")
     lines = lines.join(cats, "product_id", "left").withColumn(
         "category", F.coalesce(F.col("product_category_name"), F.lit("UNKNOWN"))
     )
