@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -69,19 +69,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_fs_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few places that use Python file APIs."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.path.abspath(path)
-
-
 def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Output folder for results derived from one input folder in this run.
 
@@ -90,8 +77,6 @@ def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     different runs never mix either: everything sits under the Spark
     application id, so a job only ever replaces folders its own run made.
     """
-    import hashlib
-
     clean = data_dir.rstrip("/")
     tag = f"{clean.rsplit('/', 1)[-1]}-{hashlib.sha1(clean.encode()).hexdigest()[:8]}"
     return output_path(spark, spark.sparkContext.applicationId, tag, *parts)
