@@ -111,9 +111,11 @@ def _raw_space(balanced: DataFrame, scaler) -> DataFrame:
     return balanced.select(*keep, *exprs)
 
 
-def _pipeline(scaler, cats, units_1, units_2, rate, max_iter):
+def _pipeline(scaler, cats, units_1, units_2, rate, max_iter, initial_weights=None):
     n_inputs = len(fe.NUMERIC) + len(fe.indicator_categories(cats))
     inner = models.mlp_pipeline(n_inputs, units_1, units_2, rate, max_iter=max_iter, seed=SEED)
+    if initial_weights is not None:
+        inner.getStages()[-1].setInitialWeights(initial_weights)
     stage = SQLTransformer(statement=fe.features_sql(scaler, cats, unknown_to_others=True))
     inner.setStages([stage, *inner.getStages()])
     return inner
@@ -139,13 +141,14 @@ def _prepare(spark, data_dir):
 
 def _tune(spark, data_dir, split, scaler, cats, balanced):
     val = split.where(F.col("split") == "validation")
-    rows = []
+    rows, fitted = [], {}
     for trial, u1, u2, rate in _trials():
         model = _pipeline(scaler, cats, u1, u2, rate, TRIAL_ITER).fit(balanced)
+        fitted[trial] = model.stages[-1].weights
         rows.append((trial, u1, u2, rate, _auc(model, val)))
     best = min(rows, key=lambda r: (-(r[4] if r[4] == r[4] else -1.0), r[0]))
     table = [(t, u1, u2, lr, auc if auc == auc else None, t == best[0]) for t, u1, u2, lr, auc in rows]
-    return table, best
+    return table, (*best, fitted[best[0]])
 
 
 def _save_threshold(spark, path: str, threshold: float) -> None:
@@ -153,8 +156,10 @@ def _save_threshold(spark, path: str, threshold: float) -> None:
 
 
 def _train_final(spark, data_dir, split, scaler, cats, balanced, best):
-    _, u1, u2, rate, _ = best
-    model = _pipeline(scaler, cats, u1, u2, rate, FINAL_ITER).fit(balanced)
+    """Train the chosen settings further (from the chosen trial's weights
+    when given), save the model with its threshold and history."""
+    _, u1, u2, rate, _, start = best
+    model = _pipeline(scaler, cats, u1, u2, rate, FINAL_ITER, start).fit(balanced)
     path = dataset_path(spark, data_dir, "models", MODEL)
     models.save_model(model, path)
     val = models.repeat_probability(model, split.where(F.col("split") == "validation"))
@@ -174,7 +179,7 @@ def train_repeat_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split repeat probabilities from a network trained on balanced
     training rows; the model and its feature transforms are saved."""
     split, scaler, cats, balanced = _prepare(spark, data_dir)
-    best = (0, 128, 64, 0.01, None)
+    best = (0, 128, 64, 0.01, None, None)
     model, _ = _train_final(spark, data_dir, split, scaler, cats, balanced, best)
     test = split.where(F.col("split") == "test")
     return models.repeat_probability(model, test).select(fe.PERSON, fe.LABEL, "score")
