@@ -67,11 +67,12 @@ PRODUCT_MEASURES = (
 
 def dim_products(products: DataFrame) -> DataFrame:
     """Distinct cleaned products; the two misspelt length headers get their
-    proper names and measures become decimal(8,2)."""
+    proper names and measures become decimal(8,2) (a measure too large for
+    that type becomes null instead of failing the job)."""
     return products.select(
         "product_id",
         "product_category_name",
-        *[F.col(src).cast("decimal(8,2)").alias(dst) for src, dst in PRODUCT_MEASURES],
+        *[F.col(src).try_cast("decimal(8,2)").alias(dst) for src, dst in PRODUCT_MEASURES],
     ).distinct()
 
 
