@@ -105,12 +105,18 @@ def seller_scorecard(fact_sales_df: DataFrame, orders: DataFrame, dim_reviews_df
             ),
         }
     )
+    # Mean over distinct (seller, order, review) rows, without forming the
+    # seller x review pairs of an order: each order contributes the sum and
+    # count of its distinct reviews to every seller it has lines from.
+    per_review = dim_reviews_df.select("order_id", "review_id", "review_score").distinct()
+    review_totals = per_review.where(F.col("review_score").isNotNull()).groupBy("order_id").agg(
+        F.sum("review_score").alias("_rs"), F.count(F.lit(1)).alias("_rc")
+    )
     scores = (
         per_order.select("seller_id", "order_id")
-        .join(dim_reviews_df.select("order_id", "review_id", "review_score"), "order_id")
-        .distinct()
+        .join(review_totals, "order_id", "inner")
         .groupBy("seller_id")
-        .agg(F.avg("review_score").alias("avg_review_score"))
+        .agg((F.sum("_rs").cast("double") / F.sum("_rc")).alias("avg_review_score"))
     )
     card = per_order.groupBy("seller_id").agg(
         F.sum("lines").cast("bigint").alias("n_lines"),
