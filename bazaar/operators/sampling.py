@@ -6,12 +6,12 @@ only on the seed and the ids, never on partitioning or row order.
 
 ``hash_rank`` numbers rows within a group in hash order without a window
 over the whole group: the hash's top bits cut every group into buckets of
-similar size, bucket sizes (a small table) give each bucket's offset, and a
+bounded size, bucket sizes (a small table) give each bucket's offset, and a
 window runs inside each (group, bucket) only.
 
-``top_k_per_group`` keeps the k best rows per group in two rounds: the best
-k inside each (group, hash bucket), then the best k among those candidates,
-so the last round sees at most k * buckets rows per group.
+``top_k_per_group`` keeps the k best rows per group in rounds whose windows
+are each bounded (an input partition, a hash bucket of candidates, then at
+most k * buckets candidates per group).
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HASH_BITS_SHIFT = 54  # 64 - 54 = 10 top bits: 1024 buckets per group
+ROWS_PER_BUCKET = 1 << 20
+MAX_BUCKET_BITS = 40
 
 
 def seeded_hash(seed: int, *cols) -> Column:
@@ -29,16 +30,35 @@ def seeded_hash(seed: int, *cols) -> Column:
 
 def hash_rank(df: DataFrame, by: list[str], id_col: str, seed: int, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` (0-based) numbering rows within ``by`` in the order of
-    ``seeded_hash(seed, id)`` (unsigned), ties by id."""
+    ``seeded_hash(seed, id)`` (unsigned), ties by id.
+
+    Each group is cut by the top bits of the hash into about n / 2^20
+    buckets (the bit count comes from the group's size), so a window never
+    holds more than about a million rows however large a group is; bucket
+    sizes give each bucket's offset.
+    """
     by = list(by)
-    h = seeded_hash(seed, id_col)
-    tagged = df.withColumns({"_h": h}).withColumn("_bk", F.shiftrightunsigned(F.col("_h"), HASH_BITS_SHIFT))
-    sizes = tagged.groupBy(*by, "_bk").agg(F.count(F.lit(1)).alias("_sz"))
-    before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_sz").over(before), F.lit(0))).drop("_sz")
-    inner = Window.partitionBy(*by, "_bk").orderBy("_h", id_col)
-    ranked = tagged.withColumn("_r", F.row_number().over(inner) - 1).join(sizes, [*by, "_bk"], "inner")
-    return ranked.withColumn(rank_col, (F.col("_off") + F.col("_r")).cast("bigint")).drop("_h", "_bk", "_r", "_off")
+    tagged = df.withColumn("_h", seeded_hash(seed, id_col))
+    sizes = tagged.groupBy(*by).agg(F.count(F.lit(1)).alias("_gn"))
+    bits = F.least(F.greatest(F.ceil(F.log2(F.col("_gn") / F.lit(float(ROWS_PER_BUCKET)))), F.lit(0)),
+                   F.lit(MAX_BUCKET_BITS)).cast("int")
+    sizes = sizes.select(*by, bits.alias("_bits")) if by else sizes.select(bits.alias("_bits"), F.lit(0).alias("_g"))
+    if not by:
+        tagged = tagged.withColumn("_g", F.lit(0))
+    keys = by or ["_g"]
+    tagged = tagged.join(F.broadcast(sizes) if not by else sizes, keys, "inner")
+    tagged = tagged.withColumn(
+        "_bk", F.when(F.col("_bits") > 0, F.expr("shiftrightunsigned(_h, 64 - _bits)")).otherwise(F.lit(0))
+    )
+    counts = tagged.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_sz"))
+    before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_off", F.coalesce(F.sum("_sz").over(before), F.lit(0))).drop("_sz")
+    # Flipping the sign bit makes signed order equal unsigned hash order.
+    unsigned = F.col("_h").bitwiseXOR(F.lit(-(1 << 63)).cast("bigint"))
+    inner = Window.partitionBy(*keys, "_bk").orderBy(unsigned, id_col)
+    ranked = tagged.withColumn("_r", F.row_number().over(inner) - 1).join(counts, [*keys, "_bk"], "inner")
+    out = ranked.withColumn(rank_col, (F.col("_off") + F.col("_r")).cast("bigint"))
+    return out.drop("_h", "_bk", "_r", "_off", "_bits", *([] if by else ["_g"]))
 
 
 def stratified_split(
@@ -66,13 +86,23 @@ def stratified_split(
 
 
 def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int, id_col: str | None = None,
-                    buckets: int = 64) -> DataFrame:
+                    buckets: int = 1024) -> DataFrame:
     """The first ``k`` rows of each ``by`` group in ``order`` (which must be
-    a total order for a repeatable result), with ``rank`` 1..k."""
+    a total order for a repeatable result), with ``rank`` 1..k.
+
+    Three rounds keep every window small: the best k of each group within
+    each input partition (bounded by the split size), then within hash
+    buckets of those candidates, then over at most k * ``buckets``
+    candidates per group. The result does not depend on how rows are
+    partitioned, since each round keeps a superset of the final k.
+    """
     by = list(by)
     key = F.col(id_col) if id_col else F.struct(*[F.col(c) for c in df.columns])
-    tagged = df.withColumn("_bk", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    local = tagged.withColumn("_lr", F.row_number().over(Window.partitionBy(*by, "_bk").orderBy(*order)))
-    candidates = local.where(F.col("_lr") <= k).drop("_lr", "_bk")
+    local = df.withColumn("_pid", F.spark_partition_id())
+    local = local.withColumn("_lr", F.row_number().over(Window.partitionBy(*by, "_pid").orderBy(*order)))
+    local = local.where(F.col("_lr") <= k).drop("_lr", "_pid")
+    tagged = local.withColumn("_bk", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    mid = tagged.withColumn("_lr", F.row_number().over(Window.partitionBy(*by, "_bk").orderBy(*order)))
+    candidates = mid.where(F.col("_lr") <= k).drop("_lr", "_bk")
     ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
