@@ -145,6 +145,7 @@ def design(dates: DataFrame, scaling: DataFrame, keys) -> DataFrame:
 
 
 def forecast_basis(series: DataFrame, keys=()) -> DataFrame:
+    """Scaled time, changepoint ramps and Fourier terms of every series row."""
     df, k = _with_key(series, keys)
     scaling = series_scaling(df, k)
     out = design(df, scaling, k)

@@ -84,6 +84,7 @@ def dim_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def dim_sellers(sellers: DataFrame) -> DataFrame:
+    """Distinct seller id, city and state, text kept as written."""
     return sellers.select("seller_id", "seller_city", "seller_state").distinct()
 
 

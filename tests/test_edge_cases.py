@@ -174,7 +174,8 @@ def test_moving_average_counts_rows(spark):
     df = spark.createDataFrame([(dt.date(2017, 1, d), float(v)) for d, v in zip((1, 2, 3, 5, 8, 9, 10, 20), range(1, 9))],
                                "ds date, y double")
     w = Window.orderBy("ds").rowsBetween(-6, 0)
-    got = [r[0] for r in df.select(F.when(F.count("y").over(w) == 7, F.avg("y").over(w))).orderBy(F.lit(1)).collect()]
+    rows = df.select("ds", F.when(F.count("y").over(w) == 7, F.avg("y").over(w)).alias("ma")).collect()
+    got = [r.ma for r in sorted(rows, key=lambda r: r.ds)]
     assert got[:6] == [None] * 6 and got[6:] == [4.0, 5.0]
 
 
