@@ -685,3 +685,11 @@ union all select 'dim_time', cast(count(*) as bigint) from ({DIM_TIME_SQL}) x
 union all select 'fact_payments', cast(count(*) as bigint) from ({FACT_PAYMENTS_SQL}) x
 union all select 'fact_sales', cast(count(*) as bigint) from ({FACT_SALES_SQL}) x
 """
+
+ASSIGN_LABELLED_BINS_SQL = f"""
+select customer_unique_id, payment_installments,
+  case when payment_installments between 0 and 5 then '0-5' when payment_installments between 6 and 11 then '6-11'
+       when payment_installments between 12 and 17 then '12-17' when payment_installments between 18 and 24 then '18-24'
+  end as bin_label
+from ({FIRST_ORDER_PAYMENT_SQL}) p
+"""

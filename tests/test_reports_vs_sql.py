@@ -131,3 +131,34 @@ def test_loading_matches_reference_sql(spark, request, sample, name, job, sql):
 def test_star_export_round_trips(spark, request, sample):
     rows = warehouse.export_star_schema_csv(spark, request.getfixturevalue(sample)).collect()
     assert len(rows) == 8 and all(r.mismatched_rows == 0 and r.rows_written > 0 for r in rows)
+
+
+from bazaar.plans import models as model_jobs
+
+
+@pytest.mark.parametrize("sample", ["sf001", "odd"])
+def test_labelled_bins_match_reference_sql(spark, request, sample):
+    data_dir = request.getfixturevalue(sample)
+    assert_same(model_jobs.assign_labelled_bins(spark, data_dir), duck(data_dir), q.ASSIGN_LABELLED_BINS_SQL)
+
+
+def test_approximate_reports_stay_within_bounds(spark, sf001):
+    con = duck(sf001)
+    exact = dict(con.execute(
+        f"select strftime(order_purchase_timestamp, '%Y-%m'), count(distinct customer_unique_id) "
+        f"from ({q.ORDERS_WITH_PERSON_SQL}) o where order_purchase_timestamp is not null group by 1").fetchall())
+    for r in sales.approx_distinct_buyers_by_month(spark, sf001).collect():
+        assert abs(r.buyers - exact[r.month]) <= 0.05 * exact[r.month]
+    prices = {}
+    for cat, price in con.execute(
+            f"select coalesce(p.product_category_name, 'UNKNOWN'), s.price from ({q.FACT_SALES_SQL}) s "
+            f"left join ({q.DIM_PRODUCTS_SQL}) p on s.product_id = p.product_id").fetchall():
+        prices.setdefault(cat, []).append(price)
+    import math
+    for r in sales.approx_price_quantiles(spark, sf001).collect():
+        values = sorted(prices[r.category])
+        n = len(values)
+        assert r.n == n and r.value in values
+        target = math.ceil(r.q * n)
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
+        assert min(abs(rank - target) for rank in ranks) <= 0.01 * n + 1e-9
