@@ -693,3 +693,26 @@ select customer_unique_id, payment_installments,
   end as bin_label
 from ({FIRST_ORDER_PAYMENT_SQL}) p
 """
+
+
+def _fourier_sql(period: float, order: int) -> str:
+    terms = []
+    for k in range(1, order + 1):
+        terms += [f"sin(2 * pi() * {k} * d / {period})", f"cos(2 * pi() * {k} * d / {period})"]
+    return "[" + ", ".join(terms) + "]"
+
+
+FORECAST_BASIS_SQL = f"""
+with s as ({REVENUE_SERIES_SQL}),
+b as (select min(ds) as t0, max(ds) as t1, count(*) as n, floor(0.8 * count(*)) as h,
+        least(25, floor(0.8 * count(*)) - 1) as c from s),
+r as (select ds, row_number() over (order by ds) - 1 as i from s),
+j as (select unnest(generate_series(1, cast(c as bigint))) as j from b where c > 0),
+cp as (select coalesce(list(cast(r.ds - b.t0 as double) / greatest(b.t1 - b.t0, 1) order by j.j), []) as cps
+       from j, b, r where r.i = round_even(j.j * (b.h - 1) / b.c, 0)),
+x as (select s.ds, cast(s.ds - b.t0 as double) / greatest(b.t1 - b.t0, 1) as t,
+        cast(s.ds - date '1970-01-01' as double) as d, cp.cps from s, b, cp)
+select ds, t, list_transform(cps, lambda v: greatest(t - v, 0)) as ramps,
+  {_fourier_sql(365.25, 10)} as yearly, {_fourier_sql(7.0, 3)} as weekly
+from x
+"""

@@ -12,12 +12,14 @@ import duckdb
 from bazaar.sources.tables import RAW_TABLES
 
 
-def normalize(value, digits: int = 6):
+def normalize(value, digits: int = 6, places: int | None = None):
     if value is None:
         return None
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
+        if places is not None:
+            value = round(value, places)
         if value == 0:
             return 0.0
         return float(f"{value:.{digits}g}")
@@ -28,14 +30,14 @@ def normalize(value, digits: int = 6):
     if isinstance(value, datetime.date):
         return value.isoformat()
     if isinstance(value, (list, tuple)):
-        return tuple(normalize(v, digits) for v in value)
+        return tuple(normalize(v, digits, places) for v in value)
     if isinstance(value, bool):
         return bool(value)
     return value
 
 
-def rows_multiset(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(normalize(v, digits) for v in row) for row in rows)
+def rows_multiset(rows, digits: int = 6, places: int | None = None) -> Counter:
+    return Counter(tuple(normalize(v, digits, places) for v in row) for row in rows)
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -46,9 +48,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def assert_same(spark_df, con, sql: str, digits: int = 6) -> None:
-    got = rows_multiset(spark_df.collect(), digits)
-    expected = rows_multiset(con.execute(sql).fetchall(), digits)
+def assert_same(spark_df, con, sql: str, digits: int = 6, places: int | None = None) -> None:
+    """Equal multisets after rounding floats to ``digits`` significant
+    digits (and first to ``places`` decimals, for values that can be
+    floating-point noise around zero)."""
+    got = rows_multiset(spark_df.collect(), digits, places)
+    expected = rows_multiset(con.execute(sql).fetchall(), digits, places)
     missing = expected - got
     extra = got - expected
     assert not missing and not extra, (

@@ -162,3 +162,9 @@ def test_approximate_reports_stay_within_bounds(spark, sf001):
         target = math.ceil(r.q * n)
         ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
         assert min(abs(rank - target) for rank in ranks) <= 0.01 * n + 1e-9
+
+
+@pytest.mark.parametrize("sample", ["sf001", "odd"])
+def test_forecast_basis_matches_reference_sql(spark, request, sample):
+    data_dir = request.getfixturevalue(sample)
+    assert_same(forecasting.forecast_basis(spark, data_dir), duck(data_dir), q.FORECAST_BASIS_SQL, places=9)
