@@ -15,13 +15,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Up to 40 characters before, on the same line, then a run of 16 or more key characters with a digit among them,
-#: or eight or more of any kind that a telling name is set to.
-BEFORE = r"(?:[^\n]{0,40}?(?<![\w+/\-]))"
+from bazaar.llm.texts import stored
+
 NAMES = r"(?i:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential)s?"
-LONG = r"(?=[A-Za-z_+/\-]{0,200}[0-9])[\w+/\-]{16,}={0,2}"
+#: The word before, if any, with a separate "=" or ":".
+BEFORE = r"(?<!\S)(?:\S{1,40}+\s(?:[=:]\s)?)?[\"'(]?"
+#: A run of 16 or more key characters with a digit among them, also behind a name that it is set to.
+LONG = r"(?:[\w.\-]{1,40}+[=:][\"']?)?(?=[A-Za-z_+/\-]*+[0-9])[\w+/\-]{16,}+={0,2}"
+#: Eight or more characters of any kind that a telling name is set to.
 SET = rf"{NAMES}[\"']?\s?[=:]\s?[\"']?[^\s\"']{{8,}}"
-CANDIDATE = rf"{BEFORE}(?:{SET}|{LONG})"
+CANDIDATE = rf"{BEFORE}(?:{LONG}|{SET})"
+#: What any candidate contains, found much faster: few texts need the whole pattern.
+HINTS = (r"[=:]\s?[\"']?[^\s\"']{8,}", r"(?<![\w+/\-])(?=[A-Za-z_+/\-]*+[0-9])[\w+/\-]{16,}")
 VALUE = r"([^\s\"'=:]+={0,2})$"
 
 #: Pieces of ordinary words and identifiers.
@@ -42,7 +47,8 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     """One row for each candidate: ``key``, its ``number`` in the text from 0, ``finding``, ``before`` and ``path``."""
     found = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(CANDIDATE), F.lit(0))
     where = F.col(f"`{path}`").cast("string") if path else F.lit(None).cast("string")
-    rows = docs.select(F.col(f"`{key}`").alias(key), where.alias("path"), F.posexplode(found).alias("number", "__whole"))
+    hinted = docs.where(F.col(f"`{text}`").rlike(HINTS[0]) | F.col(f"`{text}`").rlike(HINTS[1]))
+    rows = hinted.select(F.col(f"`{key}`").alias(key), where.alias("path"), F.posexplode(found).alias("number", "__whole"))
     finding = F.regexp_extract("__whole", VALUE, 1)
     return (
         rows.withColumn("finding", finding)
@@ -85,7 +91,7 @@ def train(reviewed: DataFrame, label: str = "label", most: int = 20_000, trees:
     """
     rows = reviewed.where(F.col(label).isin(0, 1) & F.col("finding").isNotNull() & (F.length("finding") > 0))
     rows = rows.orderBy(F.xxhash64("finding", "before", "path")).limit(most)
-    rows = with_features(rows).withColumn("__label", F.col(label).cast("double"))
+    rows = stored(with_features(rows).withColumn("__label", F.col(label).cast("double")))
     if rows.select("__label").distinct().count() < 2:
         return None
     inputs = VectorAssembler(inputCols=[f"__{f}" for f in FEATURES], outputCol="__features", handleInvalid="keep")
