@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from bazaar.session import checkpoint_root
 
+#: Batches that pass between Spark and Python hold about this many bytes at most, or one row.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Texts handled together hold about this many bytes, however many rows a batch has.
 SLICE_BYTES = 2_000_000
 
@@ -46,6 +49,16 @@ def lengths(texts: pa.Array) -> np.ndarray:
     return np.asarray(pc.fill_null(pc.binary_length(texts.cast(pa.binary())), 0)).astype(np.int64)
 
 
+def limit_batches(df: DataFrame) -> None:
+    """Lower the session's limit on the bytes of a batch, so that long texts don't add up to large ones.
+
+    Results never depend on it. A lower limit that is already set stays.
+    """
+    conf = df.sparkSession.conf
+    if int(conf.get(BATCH_SETTING).rstrip("b")) > BATCH_BYTES:
+        conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def map_texts(
     df: DataFrame,
     fields: list[T.StructField],
@@ -60,6 +73,7 @@ def map_texts(
     one are replaced, as ``withColumn`` does. Rows never leave their partition,
     and nothing is held longer than a batch.
     """
+    limit_batches(df)
     new = {f.name.lower() for f in fields}
     kept = [c for c in df.columns if c.lower() not in new and (keep_text or c != text)]
     at = kept.index(text) if text in kept else len(kept)
@@ -76,6 +90,7 @@ def map_texts(
                 columns = [part.column(i) for i in range(len(kept))]
                 columns += [pa.array(v, type=k) for v, k in zip(made, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        pa.default_memory_pool().release_unused()
 
     return sent.mapInArrow(over, schema)
 

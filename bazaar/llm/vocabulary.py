@@ -7,13 +7,17 @@ the pieces, which repeat far more than texts do, are encoded once and looked up.
 
 from __future__ import annotations
 
+import json
 import re
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: More pieces than this are forgotten, and found anew if they come again.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: Pieces encoded as one text.
+JOINED = 2_000
 #: Never part of UTF-8, so it can mark the cuts.
 MARK = b"\xff"
 #: White space, of ASCII or not, where a cut would follow.
@@ -48,11 +52,28 @@ def piece_ends_in_space(piece: bytes) -> bool:
     return piece[-4:].decode("utf-8", "ignore")[-1:].isspace()
 
 
+def valid(text: bytes) -> bool:
+    try:
+        return text.decode() is not None
+    except UnicodeDecodeError:
+        return False
+
+
 def rows_of(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Positions ``starts[i]``, ``starts[i]`` + 1, ... for ``counts[i]`` each, one after another."""
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+def byte_widths(definition: dict) -> np.ndarray | None:
+    """For each id, how many bytes of text it stands for; None unless every id spells bytes as they are."""
+    if definition.get("normalizer") or (definition.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        return None
+    tokens = definition["model"]["vocab"] | {t["content"]: t["id"] for t in definition.get("added_tokens", [])}
+    widths = np.zeros(max(tokens.values()) + 1, np.int64)
+    widths[list(tokens.values())] = [len(t) for t in tokens]
+    return widths
+
+
 class Encoder:
     """Token ids of texts, as the tokenizers library gives them without special tokens added."""
 
@@ -60,6 +81,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.widths = byte_widths(json.loads(definition))
         self.forget()
 
     def forget(self) -> None:
@@ -67,12 +89,26 @@ class Encoder:
         self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def learn(self, new: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in new], add_special_tokens=False)
-        rows = [e.ids for e in found]
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.counts = np.append(self.counts, np.fromiter(map(len, rows), np.int64, len(rows)))
-        flat = np.fromiter((i for row in rows for i in row), np.uint32)
-        self.ids = np.append(self.ids, flat)
+        """Encode pieces and remember their ids.
+
+        Where ids stand for known numbers of bytes, many pieces are encoded as one text and
+        its ids dealt out again. Pieces that wouldn't be cut apart in it are encoded alone.
+        """
+        joined = []
+        if self.widths is not None and valid(b"".join(new)):
+            joined = [p for p in new if p[:1] in (b" ", b"\n") and not piece_ends_in_space(p)]
+        alone = list(set(new).difference(joined))
+        texts = [p.decode("utf-8", "replace") for p in alone]
+        texts += [b"".join(joined[i : i + JOINED]).decode("utf-8", "replace") for i in range(0, len(joined), JOINED)]
+        rows = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(rows), np.uint32)
+        counts = np.fromiter(map(len, rows[: len(alone)]), np.int64, len(alone))
+        if joined:
+            ends = np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined)))
+            bytes_so_far = np.cumsum(self.widths[ids[counts.sum() :]])
+            counts = np.append(counts, np.diff(np.searchsorted(bytes_so_far, ends) + 1, prepend=0))
+        self.places.update(zip(alone + joined, range(len(self.places), len(self.places) + len(new))))
+        self.counts, self.ids = np.append(self.counts, counts), np.append(self.ids, ids)
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after another, and the number of each text's ids."""
