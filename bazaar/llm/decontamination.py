@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.llm.texts import map_texts, slices
+from bazaar.llm.texts import limit_batches, map_texts, slices
 
 #: Bytes that separate words, once A-Z is lower case: all of ASCII but digits and letters.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -224,6 +224,7 @@ def find_items(
     but isn't listed. An empty benchmark finds nothing. ``docs`` is read twice for each
     block of the benchmark: to count shingles, and to find windows.
     """
+    limit_batches(docs)
     context, hits, found = docs.sparkSession.sparkContext, [], []
     result = docs
     for number, block in enumerate(blocks_of(benchmark, item, item_text, size)):

@@ -8,6 +8,7 @@ Words without such a pair are done: what is left of their symbols are their toke
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -125,6 +126,12 @@ class Counter:
         return [sum(map(self.known.__getitem__, row)) for row in cut]
 
 
+@lru_cache(maxsize=1)
+def counter_of(definition: str) -> Counter:
+    """One counter for all tasks of a worker process."""
+    return Counter(definition)
+
+
 def count_tokens(docs: DataFrame, definition: str, text: str = "text", keep_text: bool = False) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each text to the rows of ``docs``.
 
@@ -133,12 +140,9 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text", keep_text
     of special tokens inside a text are one token each, as there. Null counts as empty: 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    counter: list[Counter] = []
 
     def count(texts: list[bytes | None]) -> list[list[int]]:
-        if not counter:
-            counter.append(Counter(shared.value))
-        return [[len(t or b"") for t in texts], counter[0].count(texts)]
+        return [[len(t or b"") for t in texts], counter_of(shared.value).count(texts)]
 
     fields = [T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())]
     return map_texts(docs, fields, count, text, keep_text)

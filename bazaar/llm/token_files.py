@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.llm.texts import map_texts
-from bazaar.llm.vocabulary import Encoder, rows_of
+from bazaar.llm.texts import limit_batches, map_texts
+from bazaar.llm.vocabulary import encoder_of, rows_of
 from bazaar.session import checkpoint_root
 
 #: For each control byte, the lengths of its four numbers.
@@ -71,12 +71,9 @@ def unpack(control: list[bytes], data: list[bytes], counts: np.ndarray) -> np.nd
 def _encoded(docs: DataFrame, key: str, text: str, definition: str, end_id: int) -> DataFrame:
     """``__key`` and the document's ``ids``, the end id included, as 32-bit numbers."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    encoder: list[Encoder] = []
 
     def encode(texts: list[bytes | None]) -> list[list[bytes]]:
-        if not encoder:
-            encoder.append(Encoder(shared.value))
-        ids, counts = encoder[0].encode(texts)
+        ids, counts = encoder_of(shared.value).encode(texts)
         closed = np.insert(ids.astype("<u4"), np.cumsum(counts), end_id)
         return [cut(closed.tobytes(), 4 * np.cumsum(counts + 1))]
 
@@ -146,6 +143,7 @@ def read_tokens(spark: SparkSession, files: TokenFiles) -> DataFrame:
     table = spark.read.parquet(files.ranks).toPandas().sort_values("rank")
     shared = spark.sparkContext.broadcast(table["id"].to_numpy(dtype="<u4"))
     rows = spark.read.parquet(files.documents)
+    limit_batches(rows)
     key = rows.columns[0]
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: More pieces than this are forgotten, and found anew if they come again.
-REMEMBERED = 300_000
+#: With more pieces than this, those seen once are forgotten, and found anew if they come again.
+REMEMBERED = 400_000
 #: Pieces encoded as one text.
 JOINED = 2_000
 #: Never part of UTF-8, so it can mark the cuts.
@@ -24,6 +25,11 @@ MARK = b"\xff"
 SPACE_BEFORE_CUT = re.compile(
     rb"(?:[\t-\r\x1c-\x20]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)[ \n]"
 )
+#: Without any of these, no white space comes before a cut.
+SUSPECTS = (
+    b"  ", b" \n", b"\n ", b"\n\n", b"\t", b"\r", b"\x0b", b"\x0c", b"\x1c", b"\x1d", b"\x1e", b"\x1f",
+    b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80",
+)
 
 
 def pieces(text: bytes) -> list[bytes]:
@@ -37,7 +43,7 @@ def pieces(text: bytes) -> list[bytes]:
     cut = text.replace(b" ", MARK + b" ").replace(b"\n", MARK + b"\n").split(MARK)
     if not cut[0]:
         del cut[0]
-    if not SPACE_BEFORE_CUT.search(text):
+    if not any(s in text for s in SUSPECTS) or not SPACE_BEFORE_CUT.search(text):
         return cut
     joined = [cut[0]]
     for piece in cut[1:]:
@@ -82,11 +88,19 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.widths = byte_widths(json.loads(definition))
-        self.forget()
+        self.places: dict[bytes, int] = {}
+        self.counts, self.ids, self.used = np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def forget(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        """Keep the pieces that were used again, unless these are most of them."""
+        kept = np.flatnonzero(self.used > 1)
+        if len(kept) > REMEMBERED // 2:
+            kept = kept[:0]
+        names = list(self.places)
+        starts = np.cumsum(self.counts) - self.counts
+        self.places = {names[i]: place for place, i in enumerate(kept.tolist())}
+        self.counts, self.ids = self.counts[kept], self.ids[rows_of(self.counts[kept], starts[kept])]
+        self.used = np.zeros(len(kept), np.int64)
 
     def learn(self, new: list[bytes]) -> None:
         """Encode pieces and remember their ids.
@@ -119,8 +133,15 @@ class Encoder:
         if new:
             self.learn(list(new))
         many = np.fromiter(map(len, cut), np.int64, len(cut))
-        at = np.fromiter((self.places[p] for row in cut for p in row), np.int64, many.sum())
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(cut)), np.int64, many.sum())
+        self.used = np.bincount(at, minlength=len(self.places)) + np.append(self.used, np.zeros(len(new), np.int64))
         counts = self.counts[at]
         starts = np.cumsum(self.counts) - self.counts
         ends = np.append(0, np.cumsum(counts))[np.cumsum(many)]
         return self.ids[rows_of(counts, starts[at])], np.diff(ends, prepend=0)
+
+
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> Encoder:
+    """One encoder for all tasks of a worker process, so that each starts with the pieces already known."""
+    return Encoder(definition)
