@@ -29,6 +29,21 @@ from pyspark.sql import functions as F
 from bazaar.session import checkpoint_root
 
 
+SPREAD = 64
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, by, salt: Column) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, which has one row per ``by``.
+
+    Every group's one row is laid out ``SPREAD`` times and its ``rows`` are dealt
+    over these by a hash of ``salt``, so a group that holds most of the table is
+    still shared by many tasks.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(SPREAD)).cast("int"))
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return dealt.join(copies, [*by, "_salt"], "inner").drop("_salt")
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -63,7 +78,7 @@ def exact_quantiles(
         F.percentile_approx("_v", F.array(*[F.lit(p) for p in cut_points]), 10 * buckets).alias("_bounds"),
         F.sum("_c").alias("_n"),
     )
-    bucketed = counts.join(bounds, by, "inner")
+    bucketed = join_groups(counts, bounds, by, F.col("_v"))
     bucketed = bucketed.withColumn(
         "_b", F.size(F.filter(F.array_distinct("_bounds"), lambda x: x < F.col("_v")))
     ).drop("_bounds")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions.columns import is_blank
-from bazaar.functions.stats import exact_quantiles, pearson, quantile_columns
+from bazaar.functions.stats import exact_quantiles, join_groups, pearson, quantile_columns
 
 NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType, T.DoubleType, T.FloatType)
 
@@ -181,9 +181,9 @@ def gaussian_kde(df: DataFrame, key: str, value: str, points: int = 200) -> Data
     """Gaussian kernel density of ``value`` per ``key`` on an evenly spaced
     grid from min - 3h to max + 3h, with Scott's bandwidth h = s n^(-1/5).
 
-    Each value adds its kernel to every grid point (a fixed fan-out of
-    ``points`` per row), summed with a partial aggregation, so no group is
-    gathered and no pairs of values are formed. Groups with n < 2 or zero
+    Equal values are counted first. Each distinct value then adds its kernel,
+    times its count, to every grid point (a fixed fan-out of ``points``), summed
+    with a partial aggregation, so no group is gathered. Groups with n < 2 or zero
     deviation are skipped.
     """
     x = F.col(value).cast("double")
@@ -197,11 +197,12 @@ def gaussian_kde(df: DataFrame, key: str, value: str, points: int = 200) -> Data
          "_step": ((F.col("_mx") + 3 * F.col("_h")) - (F.col("_mn") - 3 * F.col("_h"))) / F.lit(points - 1)}
     )
     grid_x = F.col("_g0") + F.col("point") * F.col("_step")
-    fanned = data.join(params, key, "inner").select(
-        key, "_x", "_h", "_n", "_g0", "_step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
+    counts = data.groupBy(key, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    fanned = join_groups(counts, params, [key], F.col("_x")).select(
+        key, "_x", "_c", "_h", "_n", "_g0", "_step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     )
     z = (grid_x - F.col("_x")) / F.col("_h")
-    summed = fanned.groupBy(key, "point").agg(F.sum(F.exp(-z * z / 2)).alias("_k"))
+    summed = fanned.groupBy(key, "point").agg(F.sum(F.col("_c") * F.exp(-z * z / 2)).alias("_k"))
     out = summed.join(params, key, "inner")
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
     return out.select(
@@ -219,12 +220,14 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     fenced = quarts.withColumns(
         {"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))}
     )
-    joined = data.join(fenced.select(key, "_lo", "_hi"), key, "inner")
+    counts = data.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    joined = join_groups(counts, fenced.select(key, "_lo", "_hi"), [key], F.col("_v"))
+    outside = (F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))
     whisk = joined.groupBy(key).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.sum("_c").cast("bigint").alias("n"),
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high"),
-        F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).alias("_out_fence"),
+        F.sum(F.when(outside, F.col("_c")).otherwise(0)).alias("_out_fence"),
     )
     out = whisk.join(quarts, key, "inner")
     # Values outside [whisker_low, whisker_high] are exactly those outside the fences.

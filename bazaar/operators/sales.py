@@ -140,23 +140,19 @@ def top_revenue_days(daily: DataFrame, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "order_date", "daily_revenue")
 
 
-def delivery_performance(dim_order_df: DataFrame, dim_customer_df: DataFrame) -> DataFrame:
+def delivery_performance(orders: DataFrame, dim_customer_df: DataFrame) -> DataFrame:
     """On-time share and mean delivery days per customer state and month.
 
-    Each distinct order-dimension row counts once; states come from a left
-    join, so unknown customers form their own null-state group.
+    ``orders`` are cleaned orders; rows that are equal in customer and dates
+    count once. Days are whole 24-hour spans from the purchase. States come from
+    a left join, so unknown customers form their own null-state group.
     """
-    o = dim_order_df.where(
-        F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
-        & F.col("order_purchase_date").isNotNull()
-    )
-    days = F.floor(
-        F.timestamp_diff("SECOND", F.col("order_purchase_date").cast("timestamp_ntz"),
-                         F.col("order_delivered_customer_date")) / F.lit(86400)
-    )
+    dates = ["order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    o = orders.select("order_id", "customer_id", *dates).dropna(subset=dates).distinct()
+    days = whole_days_between("order_purchase_timestamp", "order_delivered_customer_date")
     o = o.join(dim_customer_df.select("customer_id", "customer_state"), "customer_id", "left").select(
         "customer_state",
-        month_key("order_purchase_date").alias("month"),
+        month_key("order_purchase_timestamp").alias("month"),
         F.when(F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date"), 1).otherwise(0).alias("_on_time"),
         days.cast("double").alias("_days"),
     )

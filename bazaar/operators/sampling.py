@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.functions.stats import join_groups
+
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKET_BITS = 40
 
@@ -46,7 +48,7 @@ def hash_rank(df: DataFrame, by: list[str], id_col: str, seed: int, rank_col: st
     if not by:
         tagged = tagged.withColumn("_g", F.lit(0))
     keys = by or ["_g"]
-    tagged = tagged.join(F.broadcast(sizes) if not by else sizes, keys, "inner")
+    tagged = join_groups(tagged, sizes, keys, F.col("_h"))
     tagged = tagged.withColumn(
         "_bk", F.when(F.col("_bits") > 0, F.expr("shiftrightunsigned(_h, 64 - _bits)")).otherwise(F.lit(0))
     )
@@ -76,7 +78,7 @@ def stratified_split(
             "_nva": F.floor(F.lit(validation) * F.col("_n") + 0.5),
         }
     )
-    joined = ranked.join(sizes, [label], "inner")
+    joined = join_groups(ranked, sizes, [label], F.col("_rank"))
     split = (
         F.when(F.col("_rank") < F.col("_ntr"), "train")
         .when(F.col("_rank") < F.col("_ntr") + F.col("_nva"), "validation")

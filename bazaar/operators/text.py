@@ -51,7 +51,7 @@ def normalize_text(dataset: DataFrame) -> DataFrame:
     return out.where((F.col("text") != "") & F.col("label").isNotNull())
 
 
-WORD = r"(?U)\w+"
+WORD = r"[\p{L}\p{Nd}_]+"
 
 
 def words(text) -> "F.Column":

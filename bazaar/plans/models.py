@@ -10,6 +10,7 @@ the training transforms.
 from __future__ import annotations
 
 import random
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -29,7 +30,9 @@ SEED = 42
 MODEL = "repeat_purchase"
 UNITS = (64, 128, 192, 256)
 RATES = (0.01, 0.001, 0.0001)
-TRIALS = 6
+TRIALS = 15
+#: Trials that train at the same time: one alone leaves most of a cluster idle.
+AT_ONCE = 4
 TRIAL_ITER = 20
 FINAL_ITER = 60
 
@@ -141,11 +144,15 @@ def _prepare(spark, data_dir):
 
 def _tune(spark, data_dir, split, scaler, cats, balanced):
     val = split.where(F.col("split") == "validation")
-    rows, fitted = [], {}
-    for trial, u1, u2, rate in _trials():
+
+    def run(settings):
+        trial, u1, u2, rate = settings
         model = _pipeline(scaler, cats, u1, u2, rate, TRIAL_ITER).fit(balanced)
-        fitted[trial] = model.stages[-1].weights
-        rows.append((trial, u1, u2, rate, _auc(model, val)))
+        return (trial, u1, u2, rate, _auc(model, val)), model.stages[-1].weights
+
+    with ThreadPool(AT_ONCE) as pool:
+        results = pool.map(run, _trials())
+    rows, fitted = [row for row, _ in results], {row[0]: weights for row, weights in results}
     best = min(rows, key=lambda r: (-(r[4] if r[4] == r[4] else -1.0), r[0]))
     table = [(t, u1, u2, lr, auc if auc == auc else None, t == best[0]) for t, u1, u2, lr, auc in rows]
     return table, (*best, fitted[best[0]])

@@ -510,13 +510,14 @@ CORRELATION_MATRIX_SQL = f"with feats as ({REPEAT_PURCHASE_FEATURES_SQL})\n" + "
 )
 
 DELIVERY_PERFORMANCE_BY_STATE_SQL = f"""
-with o as (select * from ({DIM_ORDER_SQL}) d
+with o as (select distinct order_id, customer_id, order_purchase_timestamp, order_delivered_customer_date,
+             order_estimated_delivery_date from ({CLEAN_ORDERS_SQL}) d
            where order_delivered_customer_date is not null and order_estimated_delivery_date is not null
-             and order_purchase_date is not null),
+             and order_purchase_timestamp is not null),
 c as (select distinct customer_id, customer_state from customers)
-select c.customer_state, strftime(o.order_purchase_date, '%Y-%m') as month, cast(count(*) as bigint) as n_orders,
+select c.customer_state, strftime(o.order_purchase_timestamp, '%Y-%m') as month, cast(count(*) as bigint) as n_orders,
   avg(case when o.order_delivered_customer_date <= o.order_estimated_delivery_date then 1 else 0 end) as on_time_share,
-  avg(floor(epoch(o.order_delivered_customer_date - cast(o.order_purchase_date as timestamp)) / 86400)) as avg_delivery_days
+  avg(floor(epoch(o.order_delivered_customer_date - o.order_purchase_timestamp) / 86400)) as avg_delivery_days
 from o left join c on o.customer_id = c.customer_id group by 1, 2
 """
 

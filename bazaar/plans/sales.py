@@ -49,14 +49,14 @@ def top_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct people buying per purchase month (HyperLogLog++,
-    2% relative error), with the exact number of orders. The sketch is a
+    0.5% standard error, so a month strays by 5% practically never), with the exact number of orders. The sketch is a
     fixed-size aggregate buffer, so it scales to any number of buyers."""
     owp = Marketplace(spark, data_dir).orders_with_person
     return (
         owp.where(F.col("order_purchase_timestamp").isNotNull())
         .groupBy(month_key("order_purchase_timestamp").alias("month"))
         .agg(
-            F.approx_count_distinct("customer_unique_id", 0.02).cast("bigint").alias("buyers"),
+            F.approx_count_distinct("customer_unique_id", 0.005).cast("bigint").alias("buyers"),
             F.count(F.lit(1)).cast("bigint").alias("n_orders"),
         )
     )
@@ -96,7 +96,7 @@ def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFra
     without both a delivery and an estimated date are left out; orders
     without a customer record form a null-state group."""
     mk = Marketplace(spark, data_dir)
-    return sales.delivery_performance(mk.dim_order, mk.dim_customer)
+    return sales.delivery_performance(mk.clean("shop_orders"), mk.dim_customer)
 
 
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,13 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def insert_new_rows(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+def insert_new_rows(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Append to the table at ``path`` the distinct rows of ``batch`` it does
-    not hold yet (rows compared on every column, nulls equal). Returns the
-    rows that were new."""
+    not hold yet (rows compared on every column, nulls equal).
+
+    A batch that is replayed after a stop may find all its rows stored while the
+    results were never brought up to date. So results are always recomputed for
+    every key of a batch, new or not."""
     distinct = batch.dropDuplicates()
     if path_exists(spark, path):
         stored = spark.read.parquet(path)
@@ -55,9 +58,7 @@ def insert_new_rows(spark: SparkSession, path: str, batch: DataFrame) -> DataFra
             e = distinct[c].eqNullSafe(stored[c])
             cond = e if cond is None else cond & e
         distinct = distinct.join(stored, cond, "left_anti")
-    distinct = distinct.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else distinct.cache()
     distinct.write.mode("append").parquet(path)
-    return distinct
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
@@ -148,12 +149,13 @@ def stream_daily_revenue(spark: SparkSession, orders_source: str, payments_sourc
         overwrite_partitions(daily.withColumn("day", F.col("order_date").cast("string")), result, "day")
 
     def order_batch(batch: DataFrame, _batch_id: int) -> None:
-        new = insert_new_rows(spark, orders_state, _clean_orders_batch(batch))
-        recompute(new.select("order_id").distinct())
+        cleaned = _clean_orders_batch(batch)
+        insert_new_rows(spark, orders_state, cleaned)
+        recompute(cleaned.select("order_id").distinct())
 
     def payment_batch(batch: DataFrame, _batch_id: int) -> None:
-        new = insert_new_rows(spark, pays_state, batch.drop(ROW))
-        recompute(new.select("order_id").distinct())
+        insert_new_rows(spark, pays_state, batch.drop(ROW))
+        recompute(batch.select("order_id").distinct())
 
     _run(read_stream(spark, orders_source, order_schema).writeStream.foreachBatch(order_batch), f"{checkpoint}/orders")
     _run(read_stream(spark, payments_source, payment_schema).writeStream.foreachBatch(payment_batch),
@@ -173,8 +175,8 @@ def stream_hourly_orders(spark: SparkSession, source: str, work: str, checkpoint
         pairs = batch.drop(ROW).dropDuplicates().select(
             F.date_trunc("hour", ts).cast("timestamp_ntz").alias("window_start"), "order_id"
         ).where(F.col("window_start").isNotNull())
-        new = insert_new_rows(spark, pairs_state, pairs)
-        days = new.select(F.to_date("window_start").alias("day")).distinct()
+        insert_new_rows(spark, pairs_state, pairs)
+        days = pairs.select(F.to_date("window_start").alias("day")).distinct()
         if days.isEmpty():
             return
         stored = spark.read.parquet(pairs_state).withColumn("day", F.to_date("window_start"))
@@ -199,8 +201,8 @@ def stream_repeat_label(spark: SparkSession, source: str, customers_df: DataFram
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         cleaned = _clean_orders_batch(batch)
         with_person = customers.orders_with_person(cleaned, customers_df)
-        new = insert_new_rows(spark, orders_state, with_person)
-        people = new.select(customers.PERSON).distinct()
+        insert_new_rows(spark, orders_state, with_person)
+        people = with_person.select(customers.PERSON).distinct()
         if people.isEmpty():
             return
         stored = spark.read.parquet(orders_state).join(people, customers.PERSON, "left_semi")

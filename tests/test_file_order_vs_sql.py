@@ -67,7 +67,7 @@ from b group by label
 
 def _top_words(d):
     return f"""
-with w as (select label, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{M}}\\p{{Nd}}\\p{{Pc}}]+')) as word
+with w as (select label, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{Nd}}_]+')) as word
            from ({_normalized(d)}) n),
 c as (select label, word, count(*) as n from w group by 1, 2),
 r as (select label, word, n, row_number() over (partition by label order by n desc, word) as rank from c)
