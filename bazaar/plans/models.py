@@ -23,8 +23,8 @@ from bazaar.operators import models
 from bazaar.operators.sampling import stratified_split as split_rows
 from bazaar.plans import text as text_jobs
 from bazaar.plans.marketplace import Marketplace
-from bazaar.session import checkpoint_root, dataset_path
-from bazaar.sources.store import path_exists, write_parquet
+from bazaar.session import checkpoint_root
+from bazaar.sources.store import complete_version, new_version, write_parquet
 
 SEED = 42
 MODEL = "repeat_purchase"
@@ -167,18 +167,19 @@ def _train_final(spark, data_dir, split, scaler, cats, balanced, best):
     when given), save the model with its threshold and history."""
     _, u1, u2, rate, _, start = best
     model = _pipeline(scaler, cats, u1, u2, rate, FINAL_ITER, start).fit(balanced)
-    path = dataset_path(spark, data_dir, "models", MODEL)
-    models.save_model(model, path)
+    version = new_version(text_jobs.model_folder(spark, data_dir, MODEL))
+    models.save_model(model, f"{version}/model")
     val = models.repeat_probability(model, split.where(F.col("split") == "validation"))
     best_t = ev.best_f1_threshold(ev.precision_recall_curve(val.select(F.col(fe.LABEL).alias("y"), "score")))
     row = best_t.first()
     threshold = 0.5 if row is None else float(row["threshold"])
-    _save_threshold(spark, path + "_threshold", threshold)
+    _save_threshold(spark, f"{version}/threshold", threshold)
     history = models.training_loss_rows(spark, MODEL, models.objective_history(model.stages[-1]))
     val_loss = models.validation_loss(
         val.withColumn("_p", F.array(1 - F.col("score"), F.col("score"))), MODEL, label=fe.LABEL
     )
-    write_parquet(history.unionByName(val_loss), dataset_path(spark, data_dir, "training_history", MODEL))
+    write_parquet(history.unionByName(val_loss), f"{version}/history")
+    complete_version(spark, version)
     return model, threshold
 
 
@@ -204,11 +205,9 @@ def tune_repeat_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved(spark, data_dir):
-    path = dataset_path(spark, data_dir, "models", MODEL)
-    if not path_exists(spark, path):
-        train_repeat_classifier(spark, data_dir)
-    threshold = spark.read.parquet(path + "_threshold").first()["threshold"]
-    return models.load_model(path), float(threshold)
+    version = text_jobs.latest_or_train(spark, data_dir, MODEL, train_repeat_classifier)
+    threshold = spark.read.parquet(f"{version}/threshold").first()["threshold"]
+    return models.load_model(f"{version}/model"), float(threshold)
 
 
 def score_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,10 +226,8 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     and sentiment models (fitting them if they have not been trained)."""
     parts = []
     for name, fit in ((MODEL, train_repeat_classifier), (text_jobs.SENTIMENT_MODEL, text_jobs.fit_sentiment)):
-        path = dataset_path(spark, data_dir, "training_history", name)
-        if not path_exists(spark, path):
-            fit(spark, data_dir)
-        parts.append(spark.read.parquet(path))
+        version = text_jobs.latest_or_train(spark, data_dir, name, fit)
+        parts.append(spark.read.parquet(f"{version}/history"))
     return parts[0].unionByName(parts[1]).select("model", "kind", F.col("iteration").cast("int"), "loss")
 
 

@@ -3,6 +3,8 @@ encoding and the sentiment classifier. Each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,19 @@ from bazaar.operators import models, text
 from bazaar.operators.customers import value_shares
 from bazaar.operators.sampling import stratified_split
 from bazaar.plans.marketplace import Marketplace
-from bazaar.session import checkpoint_root, dataset_path
-from bazaar.sources.store import merge_new_keys, path_exists, read_csv, write_csv, write_parquet
+from bazaar.session import checkpoint_root, dataset_path, durable_path
+from bazaar.sources.store import (
+    append_report,
+    complete_version,
+    latest_version,
+    merge_new_keys,
+    new_version,
+    read_csv,
+    write_csv,
+    write_parquet,
+)
+
+log = logging.getLogger(__name__)
 
 SEED = 42
 SENTIMENT_MODEL = "sentiment"
@@ -26,7 +39,7 @@ def load_keyed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge reviews into a table keyed by review id: the first row per id in
     file order wins, stored rows are never replaced, and loading again
     inserts nothing twice."""
-    return merge_new_keys(spark, dataset_path(spark, data_dir, "reviews_keyed"), _keyed(spark, data_dir), "review_id")
+    return merge_new_keys(spark, durable_path(spark, data_dir, "reviews_keyed"), _keyed(spark, data_dir), "review_id")
 
 
 def _dataset(spark, data_dir) -> DataFrame:
@@ -84,8 +97,19 @@ def sentiment_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.class_weights(_split(spark, data_dir).where(F.col("split") == "train"))
 
 
-def _model_path(spark, data_dir) -> str:
-    return dataset_path(spark, data_dir, "models", SENTIMENT_MODEL)
+def model_folder(spark, data_dir, name: str) -> str:
+    """Folder of a model's versions, each with the model, its history and, where it has one, its threshold."""
+    return durable_path(spark, data_dir, "models", name)
+
+
+def latest_or_train(spark, data_dir, name: str, train) -> str:
+    """The newest saved version of a model. Without one it is trained first, which is logged."""
+    try:
+        return latest_version(spark, model_folder(spark, data_dir, name))
+    except FileNotFoundError as missing:
+        log.warning("%s; training %s now", missing, name)
+        train(spark, data_dir)
+        return latest_version(spark, model_folder(spark, data_dir, name))
 
 
 def fit_sentiment(spark: SparkSession, data_dir: str):
@@ -96,11 +120,12 @@ def fit_sentiment(spark: SparkSession, data_dir: str):
     train = split.where(F.col("split") == "train")
     weights = text.class_weights(train).select("label", "weight")
     model = models.sentiment_pipeline().fit(train.join(F.broadcast(weights), "label", "inner"))
-    models.save_model(model, _model_path(spark, data_dir))
+    version = new_version(model_folder(spark, data_dir, SENTIMENT_MODEL))
+    models.save_model(model, f"{version}/model")
     history = models.training_loss_rows(spark, SENTIMENT_MODEL, models.objective_history(model.stages[-1]))
     val = models.class_probabilities(model.transform(split.where(F.col("split") == "validation")), 3)
-    write_parquet(history.unionByName(models.validation_loss(val, SENTIMENT_MODEL)),
-                  dataset_path(spark, data_dir, "training_history", SENTIMENT_MODEL))
+    write_parquet(history.unionByName(models.validation_loss(val, SENTIMENT_MODEL)), f"{version}/history")
+    complete_version(spark, version)
     return model, split
 
 
@@ -116,10 +141,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the saved sentiment model, training it first if needed."""
-    path = _model_path(spark, data_dir)
-    if not path_exists(spark, path):
-        fit_sentiment(spark, data_dir)
-    return path
+    return latest_or_train(spark, data_dir, SENTIMENT_MODEL, fit_sentiment) + "/model"
 
 
 def _saved_model(spark, data_dir):
@@ -135,14 +157,13 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_model_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
     """Store a (model, label, metric, value) report in a table partitioned by
-    model, replacing only the partitions of the models in ``report``."""
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model").parquet(path))
-    return spark.read.parquet(path).select("model", "label", "metric", "value")
+    model. It takes the place of the earlier reports of its models, which stay
+    on disk but are no longer returned."""
+    return append_report(spark, path, report.select("model", "label", "metric", "value"), "model")
 
 
 def metrics_path(spark, data_dir) -> str:
-    return dataset_path(spark, data_dir, "model_metrics")
+    return durable_path(spark, data_dir, "model_metrics")
 
 
 def sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

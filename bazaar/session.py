@@ -69,6 +69,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def _input_tag(data_dir: str) -> str:
+    clean = data_dir.rstrip("/")
+    return f"{clean.rsplit('/', 1)[-1]}-{hashlib.sha1(clean.encode()).hexdigest()[:8]}"
+
+
+def durable_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Folder of tables and models that later applications find again.
+
+    It depends only on the output root and the input folder. What is stored there
+    is added to, never replaced: see the keyed tables and versions in
+    :mod:`bazaar.sources.store`.
+    """
+    return output_path(spark, "durable", _input_tag(data_dir), *parts)
+
+
 def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Output folder for results derived from one input folder in this run.
 
@@ -77,6 +92,4 @@ def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     different runs never mix either: everything sits under the Spark
     application id, so a job only ever replaces folders its own run made.
     """
-    clean = data_dir.rstrip("/")
-    tag = f"{clean.rsplit('/', 1)[-1]}-{hashlib.sha1(clean.encode()).hexdigest()[:8]}"
-    return output_path(spark, spark.sparkContext.applicationId, tag, *parts)
+    return output_path(spark, spark.sparkContext.applicationId, _input_tag(data_dir), *parts)

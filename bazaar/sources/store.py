@@ -8,7 +8,10 @@ task has finished.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The one timestamp and date layout of every text file the jobs write.
@@ -107,3 +110,37 @@ def merge_new_keys(spark: SparkSession, path: str, batch: DataFrame, key: str) -
         batch = batch.join(stored_keys, key, "left_anti")
     batch.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+COMPLETE = "_COMPLETE"
+
+
+def new_version(path: str) -> str:
+    """A new folder below ``path``, later in name order than all earlier ones."""
+    return f"{path}/v{time.time_ns():020d}"
+
+
+def complete_version(spark: SparkSession, version: str) -> None:
+    """Mark a version as whole; until then nobody reads it."""
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(version, COMPLETE)
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The newest whole version below ``path``; FileNotFoundError if there is none."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/v*/{COMPLETE}")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    if not found:
+        raise FileNotFoundError(f"nothing has been saved below {path}")
+    return max(f.getPath().getParent().toString() for f in found)
+
+
+def append_report(spark: SparkSession, path: str, report: DataFrame, by: str) -> DataFrame:
+    """Add ``report`` to the table at ``path``, partitioned by ``by``, and return each ``by``'s latest report."""
+    columns = report.columns
+    report.withColumn("_reported", F.lit(time.time_ns())).write.mode("append").partitionBy(by).parquet(path)
+    stored = spark.read.parquet(path)
+    latest = stored.groupBy(by).agg(F.max("_reported").alias("_reported"))
+    return stored.join(latest, [by, "_reported"]).select(columns)
