@@ -92,3 +92,28 @@ def repeat_rate_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame
     return customers.mean_with_interval(df, "payment_type", "y_repeat_90d").select(
         "payment_type", "n", "repeat_rate", "ci_low", "ci_high"
     )
+
+
+def repeat_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat rate with a 95% interval per calendar month of the first order, all years together."""
+    mk = Marketplace(spark, data_dir)
+    df = mk.first_order.where(F.col("t0_order_date").isNotNull()).join(mk.repeat_purchase_label, "customer_unique_id")
+    df = df.withColumn("month", F.month("t0_order_date"))
+    return customers.mean_with_interval(df, "month", "y_repeat_90d").select("month", "n", "repeat_rate", "ci_low", "ci_high")
+
+
+def repeat_rate_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat rate of the 15 most frequent categories of people's dearest first-order line."""
+    mk = Marketplace(spark, data_dir)
+    df = mk.first_order_items.join(mk.repeat_purchase_label, "customer_unique_id")
+    top = customers.repeat_rate_top(df, "top_category_by_priciest_item", 15)
+    return top.withColumnRenamed("top_category_by_priciest_item", "category")
+
+
+def first_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price plus freight of all lines of each person's first order; null if it has none."""
+    mk = Marketplace(spark, data_dir)
+    value = F.col("price").cast("decimal(10,2)") + F.col("freight_cost").cast("decimal(10,2)")
+    lines = mk.clean("order_items").groupBy(F.col("order_id").alias("t0_order_id")).agg(F.sum(value).alias("v"))
+    people = mk.first_order.select("customer_unique_id", "t0_order_id")
+    return people.join(lines, "t0_order_id", "left").select("customer_unique_id", F.col("v").cast("decimal(20,2)").alias("first_gmv"))

@@ -717,3 +717,41 @@ select ds, t, list_transform(cps, lambda v: greatest(t - v, 0)) as ramps,
   {_fourier_sql(365.25, 10)} as yearly, {_fourier_sql(7.0, 3)} as weekly
 from x
 """
+
+REPEAT_RATE_BY_MONTH_SQL = f"""
+select cast(month(f.t0_order_date) as integer) as month, cast(count(*) as bigint) as n, avg(l.y_repeat_90d) as repeat_rate,
+  avg(l.y_repeat_90d) - case when count(*) > 1 then 1.96 * stddev_samp(l.y_repeat_90d) / sqrt(count(*)) end as ci_low,
+  avg(l.y_repeat_90d) + case when count(*) > 1 then 1.96 * stddev_samp(l.y_repeat_90d) / sqrt(count(*)) end as ci_high
+from ({FIRST_ORDER_SQL}) f join ({REPEAT_PURCHASE_LABEL_SQL}) l on f.customer_unique_id = l.customer_unique_id
+where f.t0_order_date is not null group by 1
+"""
+
+REPEAT_RATE_TOP_CATEGORIES_SQL = f"""
+select i.top_category_by_priciest_item as category, cast(count(*) as bigint) as n, avg(l.y_repeat_90d) as repeat_rate
+from ({FIRST_ORDER_ITEMS_SQL}) i join ({REPEAT_PURCHASE_LABEL_SQL}) l on i.customer_unique_id = l.customer_unique_id
+group by 1 order by n desc, category limit 15
+"""
+
+FIRST_GMV_SQL = f"""
+select f.customer_unique_id, cast((select sum(cast(i.price as decimal(10,2)) + cast(i.freight_cost as decimal(10,2)))
+  from ({CLEAN_ORDER_ITEMS_SQL}) i where i.order_id = f.t0_order_id) as decimal(20,2)) as first_gmv
+from ({FIRST_ORDER_SQL}) f
+"""
+
+SELLER_MONTHLY_TREND_SQL = f"""
+with s as (select *, strftime(date, '%Y-%m') as month from ({FACT_SALES_SQL}) x where date is not null),
+o as (select distinct seller_id, month, order_id, order_delivered_customer_date as d, order_estimated_delivery_date as e
+      from s where order_delivered_customer_date is not null and order_estimated_delivery_date is not null)
+select s.seller_id, s.month, cast(count(*) as bigint) as n_lines, cast(sum(s.price) as decimal(20,2)) as revenue,
+  (select avg(case when d > e then 1.0 else 0.0 end) from o
+   where o.seller_id is not distinct from s.seller_id and o.month = s.month) as late_share
+from s group by s.seller_id, s.month
+"""
+
+REVIEW_RESPONSE_BY_SELLER_SQL = f"""
+with r as (select distinct review_id, order_id, {_ts('review_creation_date')} as a, {_ts('review_answer_timestamp')} as b
+           from order_reviews),
+i as (select distinct order_id, seller_id from order_items)
+select i.seller_id, cast(count(*) as bigint) as n_reviews, avg(floor(epoch(r.b - r.a) / 86400)) as avg_answer_days
+from r join i on r.order_id = i.order_id where r.a is not null and r.b is not null group by i.seller_id
+"""

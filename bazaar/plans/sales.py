@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.functions.columns import month_key
+from bazaar.functions.columns import month_key, parse_timestamp, whole_days_between
 from bazaar.operators import sales
 from bazaar.plans.marketplace import Marketplace
 
@@ -105,3 +105,33 @@ def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     purchase month, from the sales fact."""
     mk = Marketplace(spark, data_dir)
     return sales.revenue_by_category_month(mk.fact_sales, mk.dim_products)
+
+
+def seller_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and purchase month: lines, revenue without freight, and the share
+    of its delivered orders that came later than estimated."""
+    mk = Marketplace(spark, data_dir)
+    keys = ["seller_id", "month"]
+    lines = mk.fact_sales.where(F.col("date").isNotNull()).withColumn("month", month_key("date"))
+    totals = lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"), F.sum("price").cast("decimal(20,2)").alias("revenue")
+    )
+    times = ["order_delivered_customer_date", "order_estimated_delivery_date"]
+    orders = lines.select(*keys, "order_id", *times).dropna(subset=times).distinct()
+    late = orders.groupBy(*keys).agg(F.avg((F.col(times[0]) > F.col(times[1])).cast("double")).alias("late_share"))
+    same = F.col("t.seller_id").eqNullSafe(F.col("l.seller_id")) & (F.col("t.month") == F.col("l.month"))
+    return totals.alias("t").join(late.alias("l"), same, "left").select("t.seller_id", "t.month", "n_lines", "revenue", "late_share")
+
+
+def review_response_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean whole days from review to answer, for every seller of the reviewed order."""
+    mk = Marketplace(spark, data_dir)
+    reviews = mk.raw("order_reviews").select(
+        "review_id", "order_id", parse_timestamp("review_creation_date").alias("asked"),
+        parse_timestamp("review_answer_timestamp").alias("answered"),
+    ).dropna(subset=["asked", "answered"]).distinct()
+    sellers = mk.raw("order_items").select("order_id", "seller_id").distinct()
+    days = whole_days_between("asked", "answered").cast("double")
+    return reviews.join(sellers, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_reviews"), F.avg(days).alias("avg_answer_days")
+    )

@@ -38,6 +38,11 @@ CASES = [
     ("repeat_rate_by_weekday", customers.repeat_rate_by_weekday, q.REPEAT_RATE_BY_WEEKDAY_SQL),
     ("repeat_rate_top_states", customers.repeat_rate_top_states, q.REPEAT_RATE_TOP_STATES_SQL),
     ("top_first_order_categories", customers.top_first_order_categories, q.TOP_FIRST_ORDER_CATEGORIES_SQL),
+    ("repeat_rate_by_month", customers.repeat_rate_by_month, q.REPEAT_RATE_BY_MONTH_SQL),
+    ("repeat_rate_top_categories", customers.repeat_rate_top_categories, q.REPEAT_RATE_TOP_CATEGORIES_SQL),
+    ("first_gmv", customers.first_gmv, q.FIRST_GMV_SQL),
+    ("seller_monthly_trend", sales.seller_monthly_trend, q.SELLER_MONTHLY_TREND_SQL),
+    ("review_response_by_seller", sales.review_response_by_seller, q.REVIEW_RESPONSE_BY_SELLER_SQL),
 ]
 
 
