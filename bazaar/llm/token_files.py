@@ -11,6 +11,7 @@ beside it has the token id of each number. Spark commits the files whole, on any
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -68,27 +69,34 @@ def unpack(control: list[bytes], data: list[bytes], counts: np.ndarray) -> np.nd
     return numbers
 
 
-def _encoded(docs: DataFrame, key: str, text: str, definition: str, end_id: int) -> DataFrame:
-    """``__key`` and the document's ``ids``, the end id included, as 32-bit numbers."""
+def _number_type(definition: str, end_id: int) -> str:
+    """Two bytes for each id on the way to the files where that is enough, else four."""
+    rules = json.loads(definition)
+    ids = [end_id, *rules["model"]["vocab"].values(), *(t["id"] for t in rules.get("added_tokens", []))]
+    return "<u2" if max(ids) < 1 << 16 else "<u4"
+
+
+def _encoded(docs: DataFrame, key: str, text: str, definition: str, end_id: int, kind: str) -> DataFrame:
+    """``__key`` and the document's ``ids``, the end id included, as numbers of type ``kind``."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(texts: list[bytes | None]) -> list[list[bytes]]:
         ids, counts = encoder_of(shared.value).encode(texts)
-        closed = np.insert(ids.astype("<u4"), np.cumsum(counts), end_id)
-        return [cut(closed.tobytes(), 4 * np.cumsum(counts + 1))]
+        closed = np.insert(ids.astype(kind), np.cumsum(counts), end_id)
+        return [cut(closed.tobytes(), closed.itemsize * np.cumsum(counts + 1))]
 
     rows = docs.select(F.col(f"`{key}`").alias("__key"), F.col(f"`{text}`").alias("__text"))
     return map_texts(rows, [T.StructField("ids", T.BinaryType())], encode, "__text")
 
 
-def _ranks(encoded: DataFrame) -> DataFrame:
+def _ranks(encoded: DataFrame, kind: str) -> DataFrame:
     """``id`` and ``rank`` for every id that occurs: 0 for the most frequent. Never longer than the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         at = np.flatnonzero(total)
@@ -110,18 +118,19 @@ def write_tokens(
     """
     spark = docs.sparkSession
     files = TokenFiles(f"{folder}/documents", f"{folder}/ranks")
-    encoded = _encoded(docs, key, text, definition, end_id)
+    kind = _number_type(definition, end_id)
+    encoded = _encoded(docs, key, text, definition, end_id, kind)
     encoded.write.option("compression", "zstd").parquet(f"{folder}/encoded")
     encoded = spark.read.schema(encoded.schema).parquet(f"{folder}/encoded")
-    _ranks(encoded).write.parquet(files.ranks)
+    _ranks(encoded, kind).write.parquet(files.ranks)
     table = spark.read.parquet(files.ranks).toPandas()
     ranks = np.zeros(int(table["id"].max()) + 1 if len(table) else 1, dtype=np.uint32)
     ranks[table["id"].to_numpy(dtype=np.int64)] = table["rank"].to_numpy()
     shared = spark.sparkContext.broadcast(ranks)
 
     def shorten(rows: list[bytes | None]) -> list:
-        counts = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
-        return [counts, *pack(shared.value[np.frombuffer(b"".join(rows), "<u4")], counts)]
+        counts = np.fromiter(map(len, rows), np.int64, len(rows)) // np.dtype(kind).itemsize
+        return [counts, *pack(shared.value[np.frombuffer(b"".join(rows), kind)], counts)]
 
     fields = [
         T.StructField("n_tokens", T.LongType()),
