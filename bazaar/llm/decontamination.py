@@ -13,7 +13,6 @@ documents stay where they are.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
