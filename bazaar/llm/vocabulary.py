@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,13 +18,15 @@ from tokenizers import Tokenizer
 #: With more pieces than this, those seen once are forgotten, and found anew if they come again.
 REMEMBERED = 400_000
 #: Pieces encoded as one text.
-JOINED = 2_000
+JOINED = 100
 #: Never part of UTF-8, so it can mark the cuts.
 MARK = b"\xff"
 #: White space, of ASCII or not, where a cut would follow.
 SPACE_BEFORE_CUT = re.compile(
     rb"(?:[\t-\r\x1c-\x20]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)[ \n]"
 )
+#: Punctuation after an ASCII letter or digit: byte-level pre-tokenizers always cut there.
+PUNCTUATION = re.compile(rb"[!),.:;?](?<=[0-9A-Za-z].)")
 #: Without any of these, no white space comes before a cut.
 SUSPECTS = (
     b"  ", b" \n", b"\n ", b"\n\n", b"\t", b"\r", b"\x0b", b"\x0c", b"\x1c", b"\x1d", b"\x1e", b"\x1f",
@@ -32,15 +34,17 @@ SUSPECTS = (
 )
 
 
-def pieces(text: bytes) -> list[bytes]:
+def pieces(text: bytes, punctuation: bool = False) -> list[bytes]:
     """Cut ``text`` before each space or line feed that follows a printed character.
 
     Where white space follows white space, or a character outside ASCII that could be
-    white space, there is no cut: a longer piece is always right.
+    white space, there is no cut: a longer piece is always right. With ``punctuation``,
+    marks that follow a word begin a piece too, which makes for fewer distinct ones.
     """
     if not text:
         return []
-    cut = text.replace(b" ", MARK + b" ").replace(b"\n", MARK + b"\n").split(MARK)
+    marked = PUNCTUATION.sub(MARK + rb"\g<0>", text) if punctuation else text
+    cut = marked.replace(b" ", MARK + b" ").replace(b"\n", MARK + b"\n").split(MARK)
     if not cut[0]:
         del cut[0]
     if not any(s in text for s in SUSPECTS) or not SPACE_BEFORE_CUT.search(text):
@@ -87,7 +91,11 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.widths = byte_widths(json.loads(definition))
+        rules = json.loads(definition)
+        self.widths = byte_widths(rules)
+        splits = self.widths is not None and rules["pre_tokenizer"].get("use_regex", True)
+        special = "".join(t["content"] for t in rules.get("added_tokens", []))
+        self.punctuation = splits and not set("!),.:;?").intersection(special)
         self.places: dict[bytes, int] = {}
         self.counts, self.ids, self.used = np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
@@ -126,15 +134,18 @@ class Encoder:
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after another, and the number of each text's ids."""
-        cut = [pieces(text or b"") for text in texts]
+        cut = [pieces(text or b"", self.punctuation) for text in texts]
         if len(self.places) > REMEMBERED:
             self.forget()
-        new = set().union(*cut).difference(self.places)
-        if new:
-            self.learn(list(new))
         many = np.fromiter(map(len, cut), np.int64, len(cut))
-        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(cut)), np.int64, many.sum())
-        self.used = np.bincount(at, minlength=len(self.places)) + np.append(self.used, np.zeros(len(new), np.int64))
+        row = list(chain.from_iterable(cut))
+        at = np.fromiter(map(self.places.get, row, repeat(-1)), np.int64, len(row))
+        unknown = np.flatnonzero(at < 0)
+        if len(unknown):
+            names = [row[i] for i in unknown.tolist()]
+            self.learn(list(set(names)))
+            at[unknown] = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))
+        self.used = np.bincount(at, minlength=len(self.places)) + np.append(self.used, np.zeros(len(self.places) - len(self.used), np.int64))
         counts = self.counts[at]
         starts = np.cumsum(self.counts) - self.counts
         ends = np.append(0, np.cumsum(counts))[np.cumsum(many)]
