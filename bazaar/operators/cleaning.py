@@ -16,9 +16,10 @@ lands whole on one task.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +44,7 @@ class Recipe:
     decimal_text: dict[str, tuple[int, int]] = field(default_factory=dict)
     ints: tuple[str, ...] = ()
     flatten: tuple[str, ...] = ()
+    casts: dict[str, str] = field(default_factory=dict)  # column -> int, float, str, bool or datetime
     renames: dict[str, str] = field(default_factory=dict)
     drops: tuple[str, ...] = ()
 
@@ -138,8 +140,31 @@ def drop_missing(df: DataFrame, columns) -> DataFrame:
     return df.filter(~missing_condition(df, columns))
 
 
+def cast_by_name(df: DataFrame, column: str, kind: str) -> Column:
+    """``column`` as int, float, str, bool or datetime; null stays null.
+
+    A value that is no number stops an int or float cast with an error. Numbers are
+    true unless 0, texts unless empty. Text that is no timestamp becomes null. With an
+    unknown ``kind`` the column stays as it is, with a warning.
+    """
+    c, text = F.col(column), isinstance(df.schema[column].dataType, T.StringType)
+    if kind in ("int", "float"):
+        target = {"int": "bigint", "float": "double"}[kind]
+        number = c.try_cast(target)
+        failed = F.raise_error(F.concat(F.lit(f"{column} is not {kind}: "), c.cast("string"))).cast(target)
+        return F.when(c.isNull() | number.isNotNull(), number).otherwise(failed)
+    if kind == "str":
+        return c.cast("string")
+    if kind == "bool":
+        return c != "" if text else c.cast("boolean")
+    if kind == "datetime":
+        return parse_timestamp(column) if text else c.cast("timestamp_ntz")
+    warnings.warn(f"{column}: unknown type {kind!r}, column left as it is", stacklevel=2)
+    return c
+
+
 def cast_columns(df: DataFrame, recipe: Recipe) -> DataFrame:
-    exprs = {}
+    exprs = {c: cast_by_name(df, c, kind) for c, kind in recipe.casts.items()}
     for c in recipe.timestamps:
         exprs[c] = parse_timestamp(c)
     for c in recipe.doubles:

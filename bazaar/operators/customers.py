@@ -281,3 +281,23 @@ def top_first_order_categories(items_agg: DataFrame, n: int = 15) -> DataFrame:
 def rank_rows(df: DataFrame, *order) -> DataFrame:
     """Number an already-limited result 1..k in ``order`` (small inputs only)."""
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def cohort_retention(orders_person: DataFrame) -> DataFrame:
+    """Of the people whose first order fell in a month, how many ordered again in each later month.
+
+    A person is reduced to the months they ordered in, at most one entry per
+    calendar month, so one shuffle by person is all the work that grows with the orders.
+    """
+    month = F.year("t") * 12 + F.month("t") - 1
+    timed = orders_person.select(PERSON, order_time().alias("t")).where(F.col("t").isNotNull())
+    people = timed.groupBy(PERSON).agg(F.collect_set(month).alias("months"))
+    counts = people.select(F.array_min("months").alias("first"), F.explode("months").alias("m")).groupBy("first", "m").agg(
+        F.count(F.lit(1)).alias("n_people")
+    )
+    size = F.max(F.when(F.col("m") == F.col("first"), F.col("n_people"))).over(Window.partitionBy("first"))
+    start = F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1))
+    return counts.withColumn("cohort_size", size).select(
+        month_key(start).alias("cohort"), (F.col("m") - F.col("first")).cast("int").alias("month_offset"), "n_people", "cohort_size",
+        (F.col("n_people") / F.col("cohort_size")).alias("retention"),
+    )

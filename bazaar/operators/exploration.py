@@ -77,7 +77,7 @@ class WideLines:
         o = orders.select(
             "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date"
         )
-        i = items.select("order_id", "product_id", "seller_id", "price")
+        i = items.select("order_id", "product_id", "seller_id", "price", "freight_value")
         base = o.join(i, "order_id", "inner")
         base = (
             base.join(_multiplicity(payments, "order_id", "_np"), "order_id", "left")
@@ -88,7 +88,7 @@ class WideLines:
         )
         m = {k: F.coalesce(F.col(k), F.lit(1)).cast("bigint") for k in ("_np", "_nr", "_nc", "_ns", "_nd")}
         self._base = base.select(
-            "order_id", "product_id", "price", "order_purchase_timestamp", "order_delivered_customer_date",
+            "order_id", "product_id", "price", "freight_value", "order_purchase_timestamp", "order_delivered_customer_date",
             (m["_np"] * m["_nc"] * m["_ns"]).alias("_w_common"), m["_nr"].alias("_wr"), m["_nd"].alias("_wd"),
         )
 
@@ -102,7 +102,7 @@ class WideLines:
     def review_lines(self) -> DataFrame:
         r = self.reviews.select("order_id", "review_score", "review_creation_date", "review_answer_timestamp")
         return self._base.join(r, "order_id", "left").select(
-            "price", "order_purchase_timestamp", "order_delivered_customer_date", "review_score",
+            "price", "freight_value", "order_purchase_timestamp", "order_delivered_customer_date", "review_score",
             "review_creation_date", "review_answer_timestamp",
             (F.col("_w_common") * F.col("_wd")).alias("weight"),
         )
@@ -195,25 +195,37 @@ def top_categories_by_sales(product_lines: DataFrame, n: int = 10) -> DataFrame:
 MAX_LETTER_LEVELS = 60
 
 
-def letter_values(review_lines: DataFrame) -> DataFrame:
-    """Letter-value tail quantiles of price per review score: level i has
-    the 2^-(i+1) and 1 - 2^-(i+1) quantiles, for i = 1 .. max(1,
-    floor(log2 n) - 3). All candidate levels come from one exact quantile
-    pass; each quantile row is mapped back to its level and side, then cut
-    to the group's own depth."""
-    df = review_lines.where(F.col("review_score").isNotNull() & F.col("price").isNotNull())
+def letter_values(lines: DataFrame, value: str = "price", by: tuple[str, ...] = ("review_score",)) -> DataFrame:
+    """Letter-value tail quantiles of ``value`` per group: level i has the
+    2^-(i+1) and 1 - 2^-(i+1) quantiles, for i = 1 .. max(1, floor(log2 n) - 3).
+    Rows with a null group are left out. All candidate levels come from one
+    exact quantile pass; each quantile row is mapped back to its level and
+    side, then cut to the group's own depth."""
+    df = lines.where(F.col(value).isNotNull()).dropna(subset=list(by))
     levels = range(1, MAX_LETTER_LEVELS + 1)
     qs = sorted({2.0 ** -(i + 1) for i in levels} | {1 - 2.0 ** -(i + 1) for i in levels})
-    qv = exact_quantiles(df, "price", qs, by=["review_score"], weight="weight", buckets=64)
+    qv = exact_quantiles(df, value, qs, by=by, weight="weight", buckets=64)
     lower = F.col("q") < 0.5
     tail = F.when(lower, F.col("q")).otherwise(1 - F.col("q"))
     qv = qv.withColumn("level", (F.round(-F.log2(tail)) - 1).cast("int"))
-    out = qv.groupBy("review_score", "level", "n").agg(
+    out = qv.groupBy(*by, "level", "n").agg(
         F.max(F.when(lower, F.col("quantile"))).alias("lower"),
         F.max(F.when(~lower, F.col("quantile"))).alias("upper"),
     )
-    depth = F.greatest(F.lit(1), F.floor(F.log2(F.col("n").cast("double"))) - 3)
-    return out.where(F.col("level") <= depth).select("review_score", "level", "lower", "upper")
+    depth = F.greatest(F.lit(1), F.length(F.bin("n")) - 4)  # binary digits less one are floor(log2 n)
+    return out.where(F.col("level") <= depth).select(*by, "level", "lower", "upper")
+
+
+def item_cost_letter_values(wide: WideLines) -> DataFrame:
+    """Letter values of line price per product category and of freight per review score."""
+    price = wide.product_lines().select(
+        F.lit("price").alias("measure"), F.col("product_category_name").alias("group_value"), F.col("price").alias("cost"), "weight"
+    )
+    freight = wide.review_lines().select(
+        F.lit("freight_value").alias("measure"), F.col("review_score").cast("string").alias("group_value"),
+        F.col("freight_value").alias("cost"), "weight",
+    )
+    return letter_values(price.unionByName(freight), "cost", ("measure", "group_value"))
 
 
 def iqr_upper_filter(df: DataFrame, value: str, k: float = 1.5) -> DataFrame:

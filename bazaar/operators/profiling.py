@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from bazaar.functions.columns import is_blank
 from bazaar.functions.stats import exact_quantiles, join_groups, pearson, quantile_columns
+from bazaar.sources.tables import POSITION
 
 NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType, T.DoubleType, T.FloatType)
 
@@ -31,9 +32,28 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def preview_rows(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a per-task top-n merged once)."""
-    return df.orderBy(*order).limit(n)
+def preview_rows(name: str, df: DataFrame) -> DataFrame:
+    """The first row of a table read with its position: one row per column, the value as text.
+
+    The least file name with rows comes from a scan without columns; only that file is read.
+    """
+    cols = [c for c in df.columns if c != POSITION]
+    first = df.agg(F.min(f"{POSITION}.file")).first()[0]
+    row = df.where(F.col(f"{POSITION}.file") == first).groupBy().agg(
+        F.min_by(F.struct(*[F.col(c).cast("string").alias(c) for c in cols]), F.col(f"{POSITION}.row")).alias("_r")
+    )
+    return row.where(F.col("_r").isNotNull()).select(
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("ordinal"), F.col(f"_r.{c}").alias("value"))
+            for i, c in enumerate(cols)
+        ])).alias("_s")
+    ).select(F.lit(name).alias("table_name"), "_s.*")
+
+
+def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Rows of ``child`` whose non-null ``column`` occurs in no row of ``parent``."""
+    keys = parent.select(F.col(parent_column).alias("_key")).distinct()
+    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_key"), "left_anti")
 
 
 def table_overview(name: str, df: DataFrame) -> DataFrame:

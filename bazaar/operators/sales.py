@@ -176,3 +176,50 @@ def revenue_by_category_month(fact_sales_df: DataFrame, dim_products_df: DataFra
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count_distinct("order_id").cast("bigint").alias("n_orders"),
     )
+
+
+def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose lines cost something else than was paid for them.
+
+    Both sides are summed in one grouping, so there is no join. An order known
+    to one side only is listed with null on the other.
+    """
+    nothing = F.lit(None).cast("decimal(12,2)")
+    cost = F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))
+    lines = items.distinct().select("order_id", cost.cast("decimal(12,2)").alias("cost"), nothing.alias("paid"))
+    paid = F.coalesce("payment_value", F.lit(0)).cast("decimal(12,2)")
+    sums = lines.unionByName(payments.distinct().select("order_id", nothing.alias("cost"), paid.alias("paid"))).groupBy("order_id").agg(
+        F.sum("cost").cast(MONEY).alias("items_value"), F.sum("paid").cast(MONEY).alias("paid_value")
+    )
+    difference = F.coalesce("paid_value", F.lit(0)) - F.coalesce("items_value", F.lit(0))
+    return sums.where(~F.col("items_value").eqNullSafe(F.col("paid_value"))).withColumn("difference", difference.cast(MONEY))
+
+
+def categories_bought_together(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of categories in the same order, with confidence both ways and lift.
+
+    Orders with the same set of categories are counted together before any pair
+    is made, so the pairs grow with the variety of baskets, not with the orders.
+    """
+    category = F.col("product_category_name")
+    kinds = products.where(category.isNotNull()).select("product_id", "product_category_name").distinct()
+    baskets = (
+        sold.select("order_id", "product_id").join(kinds, "product_id")
+        .groupBy("order_id").agg(F.array_sort(F.collect_set(category)).alias("basket"))
+        .groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
+    )
+    single = baskets.select(F.explode("basket").alias("c"), "n").groupBy("c").agg(F.sum("n").alias("n"))
+    pairs = (
+        baskets.where(F.size("basket") > 1)
+        .select("basket", "n", F.posexplode("basket").alias("at", "category_a"))
+        .select("category_a", "n", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("category_b"))
+        .groupBy("category_a", "category_b").agg(F.sum("n").alias("n_orders"))
+    )
+    with_a = pairs.join(single.select(F.col("c").alias("category_a"), F.col("n").alias("n_a")), "category_a")
+    with_both = with_a.join(single.select(F.col("c").alias("category_b"), F.col("n").alias("n_b")), "category_b")
+    total = baskets.agg(F.sum("n").cast("double")).scalar()
+    return with_both.select(
+        "category_a", "category_b", "n_orders", (F.col("n_orders") / F.col("n_a")).alias("confidence_ab"),
+        (F.col("n_orders") / F.col("n_b")).alias("confidence_ba"),
+        (F.col("n_orders") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+    )

@@ -117,3 +117,8 @@ def first_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = mk.clean("order_items").groupBy(F.col("order_id").alias("t0_order_id")).agg(F.sum(value).alias("v"))
     people = mk.first_order.select("customer_unique_id", "t0_order_id")
     return people.join(lines, "t0_order_id", "left").select("customer_unique_id", F.col("v").cast("decimal(20,2)").alias("first_gmv"))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who order again in each later month."""
+    return customers.cohort_retention(Marketplace(spark, data_dir).orders_with_person)

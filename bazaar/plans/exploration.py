@@ -87,3 +87,8 @@ def top_categories_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter-value price quantiles per review score."""
     return ex.letter_values(_lines(spark, data_dir).review_lines())
+
+
+def item_cost_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letter-value quantiles of price per product category and of freight per review score."""
+    return ex.item_cost_letter_values(_lines(spark, data_dir))

@@ -755,3 +755,88 @@ i as (select distinct order_id, seller_id from order_items)
 select i.seller_id, cast(count(*) as bigint) as n_reviews, avg(floor(epoch(r.b - r.a) / 86400)) as avg_answer_days
 from r join i on r.order_id = i.order_id where r.a is not null and r.b is not null group by i.seller_id
 """
+
+# -- previews, links and cross-table checks --------------------------------------
+
+PREVIEW_ROWS_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, '{c}' as column_name, {i + 1} as ordinal, (select cast({c} as varchar) from {t} limit 1) as value"
+    for t, cols in _SCHEMAS.items() for i, (c, _) in enumerate(cols)
+)
+
+
+def _link(table: str, column: str, parent: str, parent_column: str) -> str:
+    orphan = f"{column} is not null and not exists (select 1 from {parent} p where p.{parent_column} = t.{column})"
+    return f"""
+select '{table}' as table_name, '{column}' as column_name, '{parent}' as parent_table, count(*) as n_rows,
+  count(*) - count({column}) as n_null,
+  (select count(*) from {table} t where {orphan}) as n_orphans,
+  (select count(distinct {column}) from {table} t where {orphan}) as n_missing_keys
+from {table}
+"""
+
+
+CHECK_TABLE_LINKS_SQL = "union all".join((
+    _link("shop_orders", "customer_id", "customers", "customer_id"),
+    _link("order_items", "order_id", "shop_orders", "order_id"),
+    _link("order_payments", "order_id", "shop_orders", "order_id"),
+    _link("order_reviews", "order_id", "shop_orders", "order_id"),
+    _link("order_items", "product_id", "products", "product_id"),
+    _link("order_items", "seller_id", "sellers", "seller_id"),
+    _link("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+    _link("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+))
+
+CLEAN_BY_CUSTOM_RECIPE_SQL = f"""
+select order_id, cast(order_item_id as varchar) as order_item_id, seller_id,
+  {_ts('shipping_limit_date')} as shipping_limit_date, cast(price as double) as price, freight_value <> 0 as has_freight
+from (select distinct * from order_items) i
+where not {_missing('shipping_limit_date')}
+"""
+
+ITEM_COST_LETTER_VALUES_SQL = f"""
+with w as materialized (select * from ({WIDE_EXTENDED_SQL}) x),
+v as (
+  select 'price' as measure, product_category_name as group_value, cast(price as double) as cost from w
+  union all select 'freight_value', cast(review_score as varchar), cast(freight_value as double) from w),
+g as (select measure, group_value, count(*) as n, list(cost order by cost) as costs from v
+      where group_value is not null and cost is not null group by all),
+lv as (select *, unnest(generate_series(1, cast(greatest(1, length(bin(n)) - 4) as bigint))) as level from g),
+x as (select *, pow(2, -(level + 1)) * (n - 1) as low, (1 - pow(2, -(level + 1))) * (n - 1) as high from lv)
+select measure, group_value, cast(level as integer) as level,
+  costs[cast(floor(low) as bigint) + 1]
+    + (costs[cast(ceil(low) as bigint) + 1] - costs[cast(floor(low) as bigint) + 1]) * (low - floor(low)) as lower,
+  costs[cast(floor(high) as bigint) + 1]
+    + (costs[cast(ceil(high) as bigint) + 1] - costs[cast(floor(high) as bigint) + 1]) * (high - floor(high)) as upper
+from x
+"""
+
+COHORT_RETENTION_SQL = f"""
+with o as (select customer_unique_id as person, coalesce(order_approved_at, order_purchase_timestamp) as t
+           from ({ORDERS_WITH_PERSON_SQL}) x where coalesce(order_approved_at, order_purchase_timestamp) is not null),
+f as (select person, min(t) as t0 from o group by 1),
+s as (select strftime(t0, '%Y-%m') as cohort, count(*) as cohort_size from f group by 1),
+r as (select strftime(t0, '%Y-%m') as cohort, datediff('month', t0, t) as month_offset, count(distinct coalesce(o.person, '')) as n_people
+      from o join f on o.person is not distinct from f.person group by 1, 2)
+select r.cohort, cast(month_offset as integer) as month_offset, n_people, cohort_size, n_people / cohort_size as retention
+from r join s on r.cohort = s.cohort
+"""
+
+RECONCILE_PAYMENTS_SQL = """
+with i as (select order_id, sum(price + freight_value) as v from (select distinct * from order_items) x group by 1),
+p as (select order_id, sum(payment_value) as v from (select distinct * from order_payments) x group by 1)
+select coalesce(i.order_id, p.order_id) as order_id, i.v as items_value, p.v as paid_value,
+  coalesce(p.v, 0) - coalesce(i.v, 0) as difference
+from i full join p on i.order_id = p.order_id
+where i.v is distinct from p.v
+"""
+
+CATEGORIES_BOUGHT_TOGETHER_SQL = f"""
+with oc as materialized (
+  select distinct s.order_id, p.product_category_name as c from ({FACT_SALES_SQL}) s
+  join ({CLEAN_PRODUCTS_SQL}) p on p.product_id = s.product_id where p.product_category_name is not null),
+one as (select c, count(*) as n from oc group by 1),
+two as (select a.c as a, b.c as b, count(*) as n from oc a join oc b on a.order_id = b.order_id and a.c < b.c group by 1, 2)
+select two.a as category_a, two.b as category_b, two.n as n_orders, two.n / x.n as confidence_ab, two.n / y.n as confidence_ba,
+  two.n * (select count(distinct order_id) from oc) / (x.n * y.n) as lift
+from two join one x on x.c = two.a join one y on y.c = two.b
+"""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import profiling as pr
 from bazaar.plans.marketplace import Marketplace
+from bazaar.session import dataset_path
+from bazaar.sources.store import write_parquet
 from bazaar.sources.tables import RAW_TABLES
 
 NUMERIC_PROFILE_TABLES = ("order_items", "order_payments", "products")
@@ -17,11 +19,51 @@ PERSON_NUMERIC_FEATURES = (
 )
 
 
+# Columns of the raw tables that point at a record of another: (table, column, parent table, its column).
+TABLE_LINKS = (
+    ("shop_orders", "customer_id", "customers", "customer_id"),
+    ("order_items", "order_id", "shop_orders", "order_id"),
+    ("order_payments", "order_id", "shop_orders", "order_id"),
+    ("order_reviews", "order_id", "shop_orders", "order_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("order_items", "seller_id", "sellers", "seller_id"),
+    ("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+    ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+)
+
+
 def _each_raw(spark, data_dir, fn, tables=RAW_TABLES) -> DataFrame:
     mk = Marketplace(spark, data_dir)
     return pr._union([fn(name, mk.raw(name)) for name in tables])
 
 
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first row of each raw table, one output row per column."""
+    mk = Marketplace(spark, data_dir)
+    return pr._union([pr.preview_rows(name, mk.raw(name, with_position=True)) for name in RAW_TABLES])
+
+
+def check_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link between raw tables: rows, nulls, and rows and keys without a parent.
+
+    The rows without a parent are stored in a quarantine table for each link.
+    """
+    mk = Marketplace(spark, data_dir)
+    reports = []
+    for table, column, parent, parent_column in TABLE_LINKS:
+        child = mk.raw(table)
+        orphans = pr.orphan_rows(child, column, mk.raw(parent), parent_column)
+        orphans = write_parquet(orphans, dataset_path(spark, data_dir, "quarantine", f"{table}-{column}"))
+        keys = orphans.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        found = keys.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_orphans"), F.count(F.lit(1)).alias("n_missing_keys"))
+        rows = child.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(column).isNull()).alias("n_null"))
+        reports.append(rows.join(found).select(  # one row each
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(parent).alias("parent_table"),
+            "n_rows", "n_null", "n_orphans", "n_missing_keys",
+        ))
+    return pr._union(reports)
+
+
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table and column: declared type, rows and non-null values."""
     return _each_raw(spark, data_dir, pr.table_overview)

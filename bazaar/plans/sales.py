@@ -135,3 +135,15 @@ def review_response_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.join(sellers, "order_id").groupBy("seller_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_reviews"), F.avg(days).alias("avg_answer_days")
     )
+
+
+def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders for which more or less was paid than their lines cost."""
+    mk = Marketplace(spark, data_dir)
+    return sales.reconcile_payments(mk.raw("order_items"), mk.raw("order_payments"))
+
+
+def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories found in the same order, and how much oftener than by chance."""
+    mk = Marketplace(spark, data_dir)
+    return sales.categories_bought_together(mk.fact_sales, mk.clean("products"))

@@ -67,6 +67,22 @@ def clean_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+# The line items as a reader of freight charges wants them.
+FREIGHT_RECIPE = cleaning.Recipe(
+    "order_items",
+    required=("shipping_limit_date",),
+    casts={"order_item_id": "str", "price": "float", "freight_value": "bool", "shipping_limit_date": "datetime"},
+    renames={"freight_value": "has_freight"},
+    drops=("product_id",),
+)
+
+
+def clean_by_custom_recipe(spark: SparkSession, data_dir: str, recipe: cleaning.Recipe = FREIGHT_RECIPE) -> DataFrame:
+    """A raw table cleaned by a recipe of the user's own."""
+    df = Marketplace(spark, data_dir).raw(recipe.table, recipe.needs_position)
+    return cleaning.clean_table(df, recipe)
+
+
 def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all eight raw tables, store them, and report rows removed per step.
 

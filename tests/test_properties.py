@@ -199,3 +199,26 @@ def test_keyed_merge_never_replaces(spark, scratch):
     merge_new_keys(spark, path, later, "k")
     out = merge_new_keys(spark, path, later, "k")
     assert sorted(map(tuple, out.collect())) == [("k1", "old"), ("k2", "old"), ("k3", "new")]
+
+
+def test_recipe_casts_by_name(spark):
+    from bazaar.operators.cleaning import Recipe, clean_table
+
+    df = spark.createDataFrame([("1", 0.0, "x"), ("2", 2.5, ""), (None, None, None)], "a string, b double, c string")
+    cleaned = clean_table(df, Recipe("t", casts={"a": "int", "b": "bool", "c": "bool"}))
+    assert set(map(tuple, cleaned.collect())) == {(1, False, True), (2, True, False), (None, None, None)}
+    with pytest.warns(UserWarning, match="unknown type"):
+        assert clean_table(df, Recipe("t", casts={"b": "complex"})).schema["b"].dataType.simpleString() == "double"
+    with pytest.raises(Exception, match="c is not float: x"):
+        clean_table(df, Recipe("t", casts={"c": "float"})).collect()
+    with pytest.raises(ValueError, match="absent"):
+        clean_table(df, Recipe("t", drops=("d",)))
+
+
+def test_orphans_are_set_aside(spark, odd):
+    from bazaar.plans import profiling
+    from bazaar.session import dataset_path
+
+    for row in profiling.check_table_links(spark, odd).collect():
+        stored = spark.read.parquet(dataset_path(spark, odd, "quarantine", f"{row.table_name}-{row.column_name}"))
+        assert stored.count() == row.n_orphans

@@ -147,6 +147,26 @@ def test_labelled_bins_match_reference_sql(spark, request, sample):
     assert_same(model_jobs.assign_labelled_bins(spark, data_dir), duck(data_dir), q.ASSIGN_LABELLED_BINS_SQL)
 
 
+from bazaar.plans import profiling
+
+CHECK_CASES = [
+    ("preview_rows", profiling.preview_rows, q.PREVIEW_ROWS_SQL),
+    ("check_table_links", profiling.check_table_links, q.CHECK_TABLE_LINKS_SQL),
+    ("clean_by_custom_recipe", warehouse.clean_by_custom_recipe, q.CLEAN_BY_CUSTOM_RECIPE_SQL),
+    ("item_cost_letter_values", exploration.item_cost_letter_values, q.ITEM_COST_LETTER_VALUES_SQL),
+    ("cohort_retention", customers.cohort_retention, q.COHORT_RETENTION_SQL),
+    ("reconcile_payments", sales.reconcile_payments, q.RECONCILE_PAYMENTS_SQL),
+    ("categories_bought_together", sales.categories_bought_together, q.CATEGORIES_BOUGHT_TOGETHER_SQL),
+]
+
+
+@pytest.mark.parametrize("sample", ["sf001", "odd"])
+@pytest.mark.parametrize("name,job,sql", CHECK_CASES, ids=[c[0] for c in CHECK_CASES])
+def test_checks_match_reference_sql(spark, request, sample, name, job, sql):
+    data_dir = request.getfixturevalue(sample)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
 def test_approximate_reports_stay_within_bounds(spark, sf001):
     con = duck(sf001)
     exact = dict(con.execute(
