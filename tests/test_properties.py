@@ -100,6 +100,20 @@ def test_exact_knn_matches_brute_force(spark):
         assert np.allclose(mine, [x[0] for x in d[:5]])
 
 
+def test_neighbours_in_many_cells_match_brute_force(spark, monkeypatch):
+    from bazaar.operators import neighbours
+
+    monkeypatch.setattr(neighbours, "TOGETHER", 500)
+    rng = np.random.default_rng(5)
+    pts = np.round(rng.normal(size=(4000, 4)) * [1, 5, 1, 0.1], 1)
+    df = spark.createDataFrame([(f"p{i}", v.tolist()) for i, v in enumerate(pts)], "id string, vec array<double>")
+    rows = neighbours.exact_knn(df, 5, _checkpoint).toPandas().sort_values(["id", "rank"])
+    assert len(rows) == 5 * len(pts)
+    for i, mine in rows.groupby("id")["dist"]:
+        expected = np.sort(np.linalg.norm(pts - pts[int(i[1:])], axis=1))[1:6]
+        assert np.allclose(mine, expected)
+
+
 def test_oversampling_balances_and_interpolates(spark):
     rnd = random.Random(5)
     rows = []
