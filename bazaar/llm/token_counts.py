@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from bazaar.llm.texts import map_texts
-from bazaar.llm.vocabulary import REMEMBERED, pieces
+from bazaar.llm.vocabulary import REMEMBERED, cuts_at_punctuation, pieces
 
 NEVER = np.iinfo(np.int64).max
 #: Words merged together.
@@ -87,6 +87,7 @@ class Counter:
     def __init__(self, definition: str):
         self.tokenizer, rules = Tokenizer.from_str(definition), json.loads(definition)
         self.merges, self.known = Merges(rules), {}
+        self.punctuation = cuts_at_punctuation(self.tokenizer, rules)
         self.special = [t["content"] for t in rules.get("added_tokens", [])]
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in rules.get("added_tokens", [])):
             raise ValueError("added tokens must match literally")
@@ -117,7 +118,7 @@ class Counter:
         self.known.update(zip(new, counts.tolist()))
 
     def count(self, texts: list[bytes | None]) -> list[int]:
-        cut = [pieces(text or b"") for text in texts]
+        cut = [pieces(text or b"", self.punctuation) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = set().union(*cut).difference(self.known)

@@ -25,7 +25,8 @@ MARK = b"\xff"
 SPACE_BEFORE_CUT = re.compile(
     rb"(?:[\t-\r\x1c-\x20]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)[ \n]"
 )
-#: Punctuation after an ASCII letter or digit: byte-level pre-tokenizers always cut there.
+MARKS = "!),.:;?"
+#: Punctuation after an ASCII letter or digit.
 PUNCTUATION = re.compile(rb"[!),.:;?](?<=[0-9A-Za-z].)")
 #: Without any of these, no white space comes before a cut.
 SUSPECTS = (
@@ -84,6 +85,13 @@ def byte_widths(definition: dict) -> np.ndarray | None:
     return widths
 
 
+def cuts_at_punctuation(tokenizer: Tokenizer, definition: dict) -> bool:
+    """Whether marks that follow a word are words of their own, and no special token holds one."""
+    if not tokenizer.pre_tokenizer or any(set(MARKS) & set(t["content"]) for t in definition.get("added_tokens", [])):
+        return False
+    return all(len(tokenizer.pre_tokenizer.pre_tokenize_str(w + mark + w)) == 3 for w in "aZ9" for mark in MARKS)
+
+
 class Encoder:
     """Token ids of texts, as the tokenizers library gives them without special tokens added."""
 
@@ -93,9 +101,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         rules = json.loads(definition)
         self.widths = byte_widths(rules)
-        splits = self.widths is not None and rules["pre_tokenizer"].get("use_regex", True)
-        special = "".join(t["content"] for t in rules.get("added_tokens", []))
-        self.punctuation = splits and not set("!),.:;?").intersection(special)
+        self.punctuation = cuts_at_punctuation(self.tokenizer, rules)
         self.places: dict[bytes, int] = {}
         self.counts, self.ids, self.used = np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
