@@ -70,9 +70,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def compression_limits(spark: SparkSession, folder: str, docs: DataFrame) -> quality.Limits:
+    """How well good documents pack, learned from four fifths of those labelled good."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return quality.learn_limits(docs, labels.where((F.col("quality") == 1) & (language.remainder("doc_id", 5) != 0)))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts of words, symbols and repetition, and whether its compression passes."""
-    rows = quality.judge_quality(documents(spark, folder).select("doc_id", "text"))
+    docs = documents(spark, folder).select("doc_id", "text")
+    rows = quality.judge_quality(docs, limits=compression_limits(spark, folder, docs))
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio", "bad_chunk_share"
     )
