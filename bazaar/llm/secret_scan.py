@@ -18,16 +18,21 @@ from pyspark.sql import functions as F
 from bazaar.llm.texts import stored
 
 NAMES = r"(?i:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential)s?"
-#: The word before, if any, with a separate "=" or ":".
-BEFORE = r"(?<!\S)(?:\S{1,40}+\s(?:[=:]\s)?)?[\"'(]?"
-#: A run of 16 or more key characters with a digit among them, also behind a name that it is set to.
-LONG = r"(?:[\w.\-]{1,40}+[=:][\"']?)?(?=[A-Za-z_+/\-]*+[0-9])[\w+/\-]{16,}+={0,2}"
-#: Eight or more characters of any kind that a telling name is set to.
-SET = rf"{NAMES}[\"']?\s?[=:]\s?[\"']?[^\s\"']{{8,}}"
-CANDIDATE = rf"{BEFORE}(?:{LONG}|{SET})"
+#: A run of 16 or more key characters with a digit among them, from its first character on.
+RUN = r"(?<![\w+/\-])(?=[A-Za-z_+/\-]*+[0-9])[\w+/\-]{16,}+(?:={1,2}(?![\w+/\-]))?"
+#: What follows a run that is a whole value: its text's end, or a mark or space that closes it.
+CLOSED = r"(?![^\s\"'`,;&|()<>{}\[\]\\.]|\.\w)"
+#: Eight or more characters of any kind that a telling name is set to, up to a space, a quote, or the next name or run of a list.
+SET = (
+    rf"(?<=[=:\s\"'])(?<={NAMES}[\"']?\s?[=:]\s?[\"']?)"
+    rf"[^\s\"']{{8,}}?(?=[\s\"']|\z|[,;&|](?:[\w.\-]{{1,40}}+[=:]|{RUN}))"
+)
+#: Matches the value alone, so that what is before one candidate can be a candidate too.
+CANDIDATE = rf"{RUN}{CLOSED}|{SET}|{RUN}"
 #: What any candidate contains, found much faster: few texts need the whole pattern.
-HINTS = (r"[=:]\s?[\"']?[^\s\"']{8,}", r"(?<![\w+/\-])(?=[A-Za-z_+/\-]*+[0-9])[\w+/\-]{16,}")
-VALUE = r"([^\s\"'=:]+={0,2})$"
+HINTS = (r"[=:]\s?[\"']?[^\s\"']{8,}", RUN)
+#: So many characters in front of a candidate, on its line, are kept as ``before``.
+BEFORE = 40
 
 #: Pieces of ordinary words and identifiers.
 WORDS = (
@@ -45,17 +50,18 @@ FEATURES = ["length", "changes", "words", "digits", "capitals", "hex", "named",
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = "source") -> DataFrame:
     """One row for each candidate: ``key``, its ``number`` in the text from 0, ``finding``, ``before`` and ``path``."""
-    found = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(CANDIDATE), F.lit(0))
-    where = F.col(f"`{path}`").cast("string") if path else F.lit(None).cast("string")
-    hinted = docs.where(F.col(f"`{text}`").rlike(HINTS[0]) | F.col(f"`{text}`").rlike(HINTS[1]))
-    rows = hinted.select(F.col(f"`{key}`").alias(key), where.alias("path"), F.posexplode(found).alias("number", "__whole"))
-    finding = F.regexp_extract("__whole", VALUE, 1)
-    return (
-        rows.withColumn("finding", finding)
-        .withColumn("before", F.expr("left(__whole, length(__whole) - length(finding))"))
-        .where("length(finding) >= 8")
-        .select(key, "number", "finding", "before", "path")
+    whole = F.col(f"`{text}`")
+    found = F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0))
+    # The text between candidates, each piece in front of one; the last piece has none behind it.
+    between = F.transform(F.split(whole, CANDIDATE, -1), lambda piece: F.right(piece, F.lit(BEFORE)))
+    rows = docs.where(whole.rlike(HINTS[0]) | whole.rlike(HINTS[1])).select(
+        F.col(f"`{key}`").alias(key),
+        (F.col(f"`{path}`").cast("string") if path else F.lit(None).cast("string")).alias("path"),
+        F.posexplode(F.arrays_zip(found, between, F.concat(F.array(F.lit("")), found))).alias("number", "__at"),
     )
+    finding, piece, previous = (F.col("__at").getField(str(i)) for i in range(3))
+    before = F.substring_index(F.right(F.concat(previous, piece), F.lit(BEFORE)), "\n", -1)
+    return rows.where(finding.isNotNull()).select(key, "number", finding.alias("finding"), before.alias("before"), "path")
 
 
 def _share(kind: str) -> Column:

@@ -205,3 +205,27 @@ def test_secret_scan(spark, no_docs):
     assert all(r.is_secret == bool(r.doc_id % 2) for r in result if r.doc_id < 200)
     assert secret_scan.train(reviewed.where("label = 1")) is None
     assert secret_scan.scan(no_docs, None).count() == 0
+
+
+def test_secrets_inside_tokens_and_in_a_row(spark):
+    """Keys and passwords made up for this test."""
+    keys = [f"{i}aB3dE5gH7jK9mN1pQ{i}" for i in range(6)]
+    texts = {
+        f'{{"api_key":"{keys[0]}","n":1,"token":"{keys[1]}"}}': keys[:2],
+        f"see https://host.example/x?token={keys[0]}&key={keys[1]}#top": keys[:2],
+        f"['{keys[0]}', '{keys[1]}'], `{keys[2]}` ({keys[3]}).": keys[:4],
+        " ".join(keys): keys,
+        "\n".join(f"NAME_{i}={k}" for i, k in enumerate(keys)): keys,
+        f"password=ho,rse!staple&token={keys[0]}": ["ho,rse!staple", keys[0]],
+        f"v1_database_password=horse!staple {keys[0]}==": ["v1_database_password", "horse!staple", f"{keys[0]}=="],
+        f"token: {keys[0]}.{keys[1]}.x-y": [f"{keys[0]}.{keys[1]}.x-y"],
+        "password: " + "ab!" * 100_000: ["ab!" * 100_000],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = secret_scan.candidates(docs, path=None).orderBy("doc_id", "number").collect()
+    for i, (text, expected) in enumerate(texts.items()):
+        found = [r for r in rows if r.doc_id == i]
+        assert [r.finding for r in found] == expected
+        assert [r.number for r in found] == list(range(len(expected)))
+        assert all(r.before + r.finding in text for r in found)
+    assert [r.before for r in rows if r.doc_id == 0] == ['{"api_key":"', f'{keys[0]}","n":1,"token":"'[-40:]]
