@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import product
+from zlib import compress, decompress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -84,12 +85,11 @@ class Model:
         return loss.argmin(axis=1), shares / shares.sum(axis=1, keepdims=True)
 
 
-def fit(texts: list[bytes], labels: list[str], steps: int = 80) -> Model:
-    """Logistic regression for each bit, all at once, by gradient descent with momentum."""
+def fit(x: np.ndarray, labels: list[str], steps: int = 80) -> Model:
+    """Logistic regression of each bit on the features ``x``, all at once, by gradient descent with momentum."""
     languages = sorted(set(labels))
     codes = codewords(len(languages))
     target = codes[np.searchsorted(languages, labels)]
-    x = features(texts)
     weights, bias = np.zeros((BUCKETS, codes.shape[1]), np.float32), np.zeros(codes.shape[1], np.float32)
     speed, speed_bias = np.zeros_like(weights), np.zeros_like(bias)
     for _ in range(steps):
@@ -111,13 +111,22 @@ def sample(rows: DataFrame, label: str, identity: list[str], total: int) -> Data
     return rows.where(drawn < F.element_at(chance, F.col(label)))
 
 
+def _packed(texts: list[bytes | None]) -> list[list[bytes]]:
+    """Features of whole texts; most are 0, so they pack well."""
+    return [[compress(features([t or b""]).tobytes(), 1) for t in texts]]
+
+
 def train(docs: DataFrame, text: str = "text", label: str = "lang", total: int = SAMPLE) -> Model | None:
     """A model from about ``total`` of the rows that have a text and a label; None if there are none."""
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").alias("label")).dropna()
-    # Long texts say no more than their beginning here; predictions read them whole.
-    cut = sample(rows, "label", ["text"], total).select("label", F.substring("text", 1, 4000).alias("text"))
-    found = sorted((r.label, r.text) for r in cut.toLocalIterator())
-    return fit([t.encode() for _, t in found], [label for label, _ in found]) if found else None
+    counted = map_texts(sample(rows, "label", ["text"], total), [T.StructField("grams", T.BinaryType())], _packed)
+    found = sorted((r.label, bytes(r.grams)) for r in counted.toLocalIterator())
+    if not found:
+        return None
+    x = np.empty((len(found), BUCKETS), np.float32)
+    for i, (_, grams) in enumerate(found):
+        x[i] = np.frombuffer(decompress(grams), np.float32)
+    return fit(x, [label for label, _ in found])
 
 
 def identify(docs: DataFrame, model: Model | None, text: str = "text", keep_text: bool = False) -> DataFrame:

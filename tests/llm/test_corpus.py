@@ -162,6 +162,21 @@ def test_language(spark, no_docs):
     assert language.identify(no_docs, model).count() == 0
 
 
+def test_language_is_learned_from_whole_texts(spark):
+    """Made-up pages that all open with the same long notice; only what follows is in their language."""
+    notice = prose(1, 1500)
+    letters = {"xa": "abcdefg", "xb": "tuvwxyz"}
+
+    def page(i, name):
+        rng = random.Random(i)
+        return " ".join("".join(rng.choice(letters[name]) for _ in range(5)) for _ in range(1500))
+
+    rows = [(i, notice + " " + page(i, name), name) for i in range(40) for name in letters]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    best, _ = model.predict([page(100 + i, name).encode() for i in range(10) for name in letters])
+    assert [model.languages[b] for b in best] == ["xa", "xb"] * 10
+
+
 def test_codewords_differ():
     for n in (2, 3, 5, 12):
         codes = language.codewords(n)
