@@ -101,8 +101,13 @@ def fit(x: np.ndarray, labels: list[str], steps: int = 80) -> Model:
 
 
 def sample(rows: DataFrame, label: str, identity: list[str], total: int) -> DataFrame:
-    """About ``total`` rows, as many for each value of ``label`` as there are, up to an even share."""
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    """Rows of about ``total`` different texts, as many for each value of ``label`` as there are, up to an even share.
+
+    ``identity`` names the columns that copies have in common. Copies are drawn together
+    and all returned, so the caller must keep one of each.
+    """
+    different = rows.select(label, F.xxhash64(*identity).alias("__copy")).distinct()
+    counts = {r[0]: r[1] for r in different.groupBy(label).count().collect()}
     if not counts:
         return rows
     share = total / len(counts)
@@ -117,10 +122,10 @@ def _packed(texts: list[bytes | None]) -> list[list[bytes]]:
 
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang", total: int = SAMPLE) -> Model | None:
-    """A model from about ``total`` of the rows that have a text and a label; None if there are none."""
+    """A model from about ``total`` different texts among the rows with a text and a label; None if there are none."""
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").alias("label")).dropna()
     counted = map_texts(sample(rows, "label", ["text"], total), [T.StructField("grams", T.BinaryType())], _packed)
-    found = sorted((r.label, bytes(r.grams)) for r in counted.toLocalIterator())
+    found = sorted((r.label, bytes(r.grams)) for r in counted.distinct().toLocalIterator())
     if not found:
         return None
     x = np.empty((len(found), BUCKETS), np.float32)

@@ -110,14 +110,15 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, steps: int = 100, decay: floa
 
 
 def _hashed(texts: list[bytes | None]) -> list[list[bytes]]:
-    return [[np.fromiter(terms(t), "<u4").tobytes() for t in texts]]
+    return [[np.array(sorted(terms(t)), "<u4").tobytes() for t in texts]]
 
 
 def train(docs: DataFrame, label: str, text: str = "text", total: int = SAMPLE) -> Model | None:
-    """A model from about ``total`` rows with a label of 0 or 1; None unless there are both."""
+    """A model from about ``total`` different texts with a label of 0 or 1; None unless there are both."""
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").cast("int").alias("toxic"))
     rows = sample(rows.where("toxic in (0, 1)"), "toxic", ["text"], total)
-    found = sorted(map(tuple, map_texts(rows, [T.StructField("terms", T.BinaryType())], _hashed).toLocalIterator()))
+    hashed = map_texts(rows, [T.StructField("terms", T.BinaryType())], _hashed).distinct()
+    found = sorted(map(tuple, hashed.toLocalIterator()))
     toxic = np.array([r[0] == 1 for r in found], dtype=bool)
     if not toxic.any() or toxic.all():
         return None

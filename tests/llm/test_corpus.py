@@ -177,6 +177,15 @@ def test_language_is_learned_from_whole_texts(spark):
     assert [model.languages[b] for b in best] == ["xa", "xb"] * 10
 
 
+@pytest.mark.parametrize("module, label", [(language, "lang"), (toxicity, "toxic")])
+def test_copies_count_once_in_training(spark, monkeypatch, module, label):
+    seen = []
+    monkeypatch.setattr(module, "fit", lambda rows, labels: seen.append(len(labels)))
+    rows = [(prose(i, 20), i % 2) for i in range(40)] + [(prose(0, 20), 0)] * 1000
+    module.train(spark.createDataFrame(rows, f"text string, {label} int"), text="text", label=label, total=100)
+    assert seen == [40]
+
+
 def test_codewords_differ():
     for n in (2, 3, 5, 12):
         codes = language.codewords(n)
