@@ -8,11 +8,14 @@ folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm import (
+    byte_pairs,
+    collocations,
     decontamination,
     language,
     mixing,
@@ -28,6 +31,7 @@ from bazaar.llm.texts import stored
 SHARDS = 16
 FILE_TOKENIZER = "byte_bpe_50k.json"
 COUNT_TOKENIZER = "word_bpe_49k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_TOKENS = 2048
 
 
@@ -37,8 +41,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenizer(name: str) -> str:
     """The content of a tokenizer file; tasks get it from here and need no file of their own."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
-        return file.read()
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,3 +134,16 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
     rows = token_counts.count_tokens(documents(spark, folder).select("doc_id", "text"), tokenizer(COUNT_TOKENIZER))
     return rows.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token ids by a rank file, and the text decoded from them, as checksums."""
+    ranks = tokenizer(RANKS).encode()
+    encoded = byte_pairs.encode(documents(spark, folder).select("doc_id", "text"), ranks)
+    rows = byte_pairs.decode(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), ranks)
+    return rows.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.mine_phrases(documents(spark, folder).select("text", "lang"))

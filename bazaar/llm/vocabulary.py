@@ -92,19 +92,26 @@ def cuts_at_punctuation(tokenizer: Tokenizer, definition: dict) -> bool:
     return all(len(tokenizer.pre_tokenizer.pre_tokenize_str(w + mark + w)) == 3 for w in "aZ9" for mark in MARKS)
 
 
-class Encoder:
-    """Token ids of texts, as the tokenizers library gives them without special tokens added."""
+class PieceMemory:
+    """Ids of the pieces seen so far, and of texts made up of them.
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        rules = json.loads(definition)
-        self.widths = byte_widths(rules)
-        self.punctuation = cuts_at_punctuation(self.tokenizer, rules)
+    ``learn`` finds the ids of new pieces and hands them to ``remember``.
+    """
+
+    punctuation = False
+
+    def __init__(self):
         self.places: dict[bytes, int] = {}
         self.counts, self.ids, self.used = np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
+    def learn(self, new: list[bytes]) -> None:
+        raise NotImplementedError
+
+    def remember(self, names: list[bytes], counts: np.ndarray, ids: np.ndarray) -> None:
+        """Keep the ``ids`` of new pieces, one piece after another, ``counts`` of them for each."""
+        self.places.update(zip(names, range(len(self.places), len(self.places) + len(names))))
+        self.counts, self.ids = np.append(self.counts, counts), np.append(self.ids, ids)
+
     def forget(self) -> None:
         """Keep the pieces that were used again, unless these are most of them."""
         kept = np.flatnonzero(self.used > 1)
@@ -116,6 +123,38 @@ class Encoder:
         self.counts, self.ids = self.counts[kept], self.ids[rows_of(self.counts[kept], starts[kept])]
         self.used = np.zeros(len(kept), np.int64)
 
+    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, one text after another, and the number of each text's ids."""
+        cut = [pieces(text or b"", self.punctuation) for text in texts]
+        if len(self.places) > REMEMBERED:
+            self.forget()
+        many = np.fromiter(map(len, cut), np.int64, len(cut))
+        row = list(chain.from_iterable(cut))
+        at = np.fromiter(map(self.places.get, row, repeat(-1)), np.int64, len(row))
+        unknown = np.flatnonzero(at < 0)
+        if len(unknown):
+            names = [row[i] for i in unknown.tolist()]
+            self.learn(list(set(names)))
+            at[unknown] = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))
+        self.used = np.bincount(at, minlength=len(self.places)) + np.append(self.used, np.zeros(len(self.places) - len(self.used), np.int64))
+        counts = self.counts[at]
+        starts = np.cumsum(self.counts) - self.counts
+        ends = np.append(0, np.cumsum(counts))[np.cumsum(many)]
+        return self.ids[rows_of(counts, starts[at])], np.diff(ends, prepend=0)
+
+
+class Encoder(PieceMemory):
+    """Token ids of texts, as the tokenizers library gives them without special tokens added."""
+
+    def __init__(self, definition: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        rules = json.loads(definition)
+        self.widths = byte_widths(rules)
+        self.punctuation = cuts_at_punctuation(self.tokenizer, rules)
+
     def learn(self, new: list[bytes]) -> None:
         """Encode pieces and remember their ids.
 
@@ -135,27 +174,7 @@ class Encoder:
             ends = np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined)))
             bytes_so_far = np.cumsum(self.widths[ids[counts.sum() :]])
             counts = np.append(counts, np.diff(np.searchsorted(bytes_so_far, ends) + 1, prepend=0))
-        self.places.update(zip(alone + joined, range(len(self.places), len(self.places) + len(new))))
-        self.counts, self.ids = np.append(self.counts, counts), np.append(self.ids, ids)
-
-    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, one text after another, and the number of each text's ids."""
-        cut = [pieces(text or b"", self.punctuation) for text in texts]
-        if len(self.places) > REMEMBERED:
-            self.forget()
-        many = np.fromiter(map(len, cut), np.int64, len(cut))
-        row = list(chain.from_iterable(cut))
-        at = np.fromiter(map(self.places.get, row, repeat(-1)), np.int64, len(row))
-        unknown = np.flatnonzero(at < 0)
-        if len(unknown):
-            names = [row[i] for i in unknown.tolist()]
-            self.learn(list(set(names)))
-            at[unknown] = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))
-        self.used = np.bincount(at, minlength=len(self.places)) + np.append(self.used, np.zeros(len(self.places) - len(self.used), np.int64))
-        counts = self.counts[at]
-        starts = np.cumsum(self.counts) - self.counts
-        ends = np.append(0, np.cumsum(counts))[np.cumsum(many)]
-        return self.ids[rows_of(counts, starts[at])], np.diff(ends, prepend=0)
+        self.remember(alone + joined, counts, ids)
 
 
 @lru_cache(maxsize=1)
