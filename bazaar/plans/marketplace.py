@@ -16,14 +16,18 @@ from bazaar.sources.tables import read_table
 
 
 class Marketplace:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, given: dict[str, DataFrame] | None = None):
+        """``given`` raw tables, such as a delivery of new orders, stand in for those of the folder."""
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self.given = given or {}
         self._raw: dict = {}
         self._clean: dict = {}
 
     # -- raw and cleaned tables -------------------------------------------
     def raw(self, name: str, with_position: bool = False) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         key = (name, with_position)
         if key not in self._raw:
             self._raw[key] = read_table(self.spark, self.data_dir, name, with_position=with_position)

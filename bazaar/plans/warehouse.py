@@ -237,31 +237,6 @@ def register_star_views(spark: SparkSession, data_dir: str) -> list[str]:
     return list(warehouse.STAR_TABLES)
 
 
-def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the eight star tables (replacing earlier versions) and report
-    their row counts. ``fact_sales`` is partitioned by purchase month so
-    month filters prune files. Dimension keys are checked for uniqueness."""
-    mk = Marketplace(spark, data_dir)
-    counts = []
-    for name in warehouse.STAR_TABLES:
-        df = mk.star_table(name)
-        path = dataset_path(spark, data_dir, "star", name)
-        if name == "fact_sales":
-            stored = write_parquet(
-                df.withColumn("purchase_month", F.date_format("date", "yyyy-MM")), path, ["purchase_month"]
-            ).drop("purchase_month")
-        else:
-            stored = write_parquet(df, path)
-        keys = warehouse.DIMENSION_KEYS.get(name)
-        if keys and not warehouse.duplicate_keys(stored, keys).isEmpty():
-            raise ValueError(f"{name}: key {keys} is not unique")
-        counts.append(stored.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
 def export_star_schema_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each star table as a header plus fully quoted ``;``-separated
     rows, read it back with the table's schema and count rows that differ.

@@ -127,14 +127,20 @@ def complete_version(spark: SparkSession, version: str) -> None:
     mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
 
 
-def latest_version(spark: SparkSession, path: str) -> str:
-    """The newest whole version below ``path``; FileNotFoundError if there is none."""
+def whole_versions(spark: SparkSession, path: str) -> list[str]:
+    """All whole versions below ``path``."""
     jvm = spark.sparkContext._jvm
     marks = jvm.org.apache.hadoop.fs.Path(f"{path}/v*/{COMPLETE}")
     found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return [f.getPath().getParent().toString() for f in found or ()]
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The newest whole version below ``path``; FileNotFoundError if there is none."""
+    found = whole_versions(spark, path)
     if not found:
         raise FileNotFoundError(f"nothing has been saved below {path}")
-    return max(f.getPath().getParent().toString() for f in found)
+    return max(found)
 
 
 def append_report(spark: SparkSession, path: str, report: DataFrame, by: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from bazaar.plans import customers, oracle_sql as q, sales, warehouse
+from bazaar.plans import customers, oracle_sql as q, sales, star, warehouse
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -121,7 +121,7 @@ LOAD_CASES = [
     ("cleaning_audit", warehouse.cleaning_audit, q.CLEANING_AUDIT_SQL),
     ("clean_raw_tables", warehouse.clean_raw_tables, q.CLEAN_RAW_TABLES_SQL),
     ("load_typed_tables", warehouse.load_typed_tables, q.LOAD_TYPED_TABLES_SQL),
-    ("build_star_schema", warehouse.build_star_schema, q.BUILD_STAR_SCHEMA_SQL),
+    ("build_star_schema", star.build_star_schema, q.BUILD_STAR_SCHEMA_SQL),
 ]
 
 
