@@ -16,7 +16,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.columns import month_key, weekday_monday1
+from bazaar.functions.columns import month_key, weekday_monday1, whole_days_between
+from bazaar.functions.stats import join_groups
+from bazaar.session import checkpoint_root
 
 MONEY = "decimal(20,2)"
 PERSON = "customer_unique_id"
@@ -301,3 +303,43 @@ def cohort_retention(orders_person: DataFrame) -> DataFrame:
         month_key(start).alias("cohort"), (F.col("m") - F.col("first")).cast("int").alias("month_offset"), "n_people", "cohort_size",
         (F.col("n_people") / F.col("cohort_size")).alias("retention"),
     )
+
+
+def count_below(people: DataFrame, value: str, width: int) -> DataFrame:
+    """Each distinct ``value`` with the number of people below it as ``below``.
+
+    Distinct values are counted within ranges of ``width``, whose totals are summed up apart, so no task orders all values.
+    """
+    counts = people.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", F.floor(F.col(value) / width))
+    ranges = counts.groupBy("_range").agg(F.sum("_n").alias("_before"))
+    upto = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_before").over(upto), F.lit(0)))
+    inside = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("_n").over(inside), F.lit(0)) + F.col("_before")
+    return counts.join(ranges, "_range").select(value, below.alias("below"))
+
+
+def rfm_scores(orders_person: DataFrame, payment_totals: DataFrame) -> DataFrame:
+    """Each person's recency, number of orders and total paid, and a score from 1 to 5 for each.
+
+    The score tells in which fifth of all people a person lies, counting those who do
+    strictly worse, so equal values share a score and the worst always get 1. Orders
+    without a time are left out.
+    """
+    timed = orders_person.withColumn("t", order_time()).where("t is not null")
+    # An order id may come with several times, but is paid for once.
+    ids = timed.groupBy(PERSON, "order_id").agg(F.max("t").alias("t"))
+    totals = payment_totals.select("order_id", F.col("order_payment_value").alias("paid"))
+    people = ids.join(totals, "order_id", "left").groupBy(PERSON).agg(
+        F.max("t").alias("latest"), F.count(F.lit(1)).alias("n_orders"), F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY).alias("total_paid")
+    )
+    last = timed.agg(F.max("t").alias("last"))
+    people = people.crossJoin(F.broadcast(last)).withColumn("recency_days", whole_days_between("latest", "last")).withColumn("fresh", -F.col("recency_days"))
+    # Every count and score reads these rows, which are made once.
+    checkpoint_root(people.sparkSession)
+    people = people.select(PERSON, "recency_days", "n_orders", "total_paid", "fresh").checkpoint()
+    everyone = people.count()
+    for value, score, width in (("fresh", "recency_score", 1000), ("n_orders", "frequency_score", 1000), ("total_paid", "value_score", 100)):
+        people = join_groups(people, count_below(people, value, width), [value], F.col(PERSON))
+        people = people.withColumn(score, (1 + F.floor(5 * F.col("below") / F.lit(everyone))).cast("int")).drop("below")
+    return people.select(PERSON, "recency_days", "n_orders", "total_paid", "recency_score", "frequency_score", "value_score")

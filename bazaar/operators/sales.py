@@ -8,7 +8,7 @@ order on each side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import month_key, whole_days_between
@@ -223,3 +223,45 @@ def categories_bought_together(sold: DataFrame, products: DataFrame) -> DataFram
         (F.col("n_orders") / F.col("n_b")).alias("confidence_ba"),
         (F.col("n_orders") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
     )
+
+
+EARTH_RADIUS_KM = 6371
+KM_STEP = 100
+
+
+def positions(places: DataFrame, key: str, zip_prefix: str, geolocation: DataFrame) -> DataFrame:
+    """``key`` of each place with ``lat`` and ``lng`` in radians, null unless both are known and on the globe."""
+    lat, lng = (F.col(f"geolocation_{c}").cast("double") for c in ("lat", "lng"))
+    valid = lat.between(-90, 90) & lng.between(-180, 180)
+    points = geolocation.select(
+        F.col("geolocation_zip_code_prefix").alias("zip"),
+        F.when(valid, F.radians(lat)).alias("lat"), F.when(valid, F.radians(lng)).alias("lng"),
+    )
+    return places.join(points, F.col(zip_prefix) == F.col("zip"), "left").select(key, "lat", "lng")
+
+
+def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
+    """Distance on the globe between two points in radians (haversine formula)."""
+    half = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lng_b - lng_a) / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
+
+
+def delivery_by_distance(items: DataFrame, orders: DataFrame, buyers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Freight, delivery days and lateness of order lines by the distance from seller to buyer, in steps of 100 km.
+
+    ``buyers`` and ``sellers`` have one row per id with its position (see :func:`positions`).
+    Lines where either position is unknown form a row without a distance.
+    """
+    lines = items.select("order_id", "seller_id", F.col("freight_cost").alias("freight")).join(
+        orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"),
+        "order_id",
+    )
+    lines = lines.join(buyers.withColumnsRenamed({"lat": "to_lat", "lng": "to_lng"}), "customer_id", "left").join(sellers, "seller_id", "left")
+    km = great_circle_km(*map(F.col, ("lat", "lng", "to_lat", "to_lng")))
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    return lines.groupBy((F.floor(km / KM_STEP) * KM_STEP).cast("int").alias("distance_km")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.avg("freight").alias("avg_freight"),
+        F.avg(whole_days_between("order_purchase_timestamp", "order_delivered_customer_date")).alias("avg_delivery_days"),
+        F.avg(late.cast("int")).alias("late_share"),
+    )

@@ -122,3 +122,10 @@ def first_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each month's new customers who order again in each later month."""
     return customers.cohort_retention(Marketplace(spark, data_dir).orders_with_person)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on how recently, how often and for how
+    much they bought, to choose whom to write to."""
+    mk = Marketplace(spark, data_dir)
+    return customers.rfm_scores(mk.orders_with_person, mk.order_payment_totals)

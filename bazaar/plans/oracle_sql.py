@@ -840,3 +840,16 @@ select two.a as category_a, two.b as category_b, two.n as n_orders, two.n / x.n
   two.n * (select count(distinct order_id) from oc) / (x.n * y.n) as lift
 from two join one x on x.c = two.a join one y on y.c = two.b
 """
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+with o as (select customer_unique_id, order_id, max(coalesce(order_approved_at, order_purchase_timestamp)) as t
+           from ({ORDERS_WITH_PERSON_SQL}) w where coalesce(order_approved_at, order_purchase_timestamp) is not null group by 1, 2),
+p as (select o.customer_unique_id, max(o.t) as latest, count(*) as n_orders, coalesce(sum(t.order_payment_value), 0) as total_paid
+      from o left join ({ORDER_PAYMENT_TOTALS_SQL}) t on o.order_id = t.order_id group by 1),
+r as (select *, cast(floor(epoch((select max(t) from o) - latest) / 86400) as bigint) as recency_days from p)
+select customer_unique_id, recency_days, cast(n_orders as bigint) as n_orders, cast(total_paid as decimal(20,2)) as total_paid,
+  cast(1 + (5 * (rank() over (order by recency_days desc) - 1)) // count(*) over () as integer) as recency_score,
+  cast(1 + (5 * (rank() over (order by n_orders) - 1)) // count(*) over () as integer) as frequency_score,
+  cast(1 + (5 * (rank() over (order by total_paid) - 1)) // count(*) over () as integer) as value_score
+from r
+"""

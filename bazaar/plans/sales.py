@@ -147,3 +147,13 @@ def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories found in the same order, and how much oftener than by chance."""
     mk = Marketplace(spark, data_dir)
     return sales.categories_bought_together(mk.fact_sales, mk.clean("products"))
+
+
+def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight, delivery days and share of late lines for each 100 km between
+    seller and customer, to see where shipping costs most and takes longest."""
+    mk = Marketplace(spark, data_dir)
+    geolocation = mk.clean("geolocation")
+    buyers = sales.positions(mk.clean("customers"), "customer_id", "customer_zip_code_prefix", geolocation)
+    sellers = sales.positions(mk.clean("sellers"), "seller_id", "seller_zip_code_prefix", geolocation)
+    return sales.delivery_by_distance(mk.clean("order_items"), mk.clean("shop_orders"), buyers, sellers)

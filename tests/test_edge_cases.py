@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import (
@@ -204,3 +206,15 @@ def test_sentiment_export_reads_back_and_keyed_load_is_idempotent(spark, odd):
     again = sorted(map(tuple, text_jobs.load_keyed_reviews(spark, odd).collect()), key=str)
     assert first == again
     assert len({r[0] for r in first}) == len(first)
+
+
+def test_distances_of_unknown_and_invalid_positions(spark):
+    points = [(1, 0.0, 0.0), (2, 0.0, 90.0), (3, 91.0, 0.0), (4, 0.0, -180.5), (5, None, 10.0), (6, -90.0, 0.0)]
+    geolocation = spark.createDataFrame(points, "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double")
+    places = spark.createDataFrame([(f"p{z}", z) for z in (1, 2, 3, 4, 5, 6, 7, None)], "id string, zip_code int")
+    found = {r.id: (r.lat, r.lng) for r in sales.positions(places, "id", "zip_code", geolocation).collect()}
+    assert found == {"p1": (0, 0), "p2": (0, math.pi / 2), "p6": (-math.pi / 2, 0)} | {p: (None, None) for p in ("p3", "p4", "p5", "p7", "pNone")}
+    quarter = sales.great_circle_km(*(F.lit(v) for v in (0.0, 0.0, 0.0, math.pi / 2)))
+    opposite = sales.great_circle_km(*(F.lit(v) for v in (0.3, 1.0, -0.3, 1.0 - math.pi)))
+    row = spark.range(1).select(quarter, opposite).first()
+    assert row[0] == pytest.approx(math.pi / 2 * 6371) and row[1] == pytest.approx(math.pi * 6371)

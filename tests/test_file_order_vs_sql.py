@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from bazaar.plans import sales
 from bazaar.plans import text as text_jobs
 from bazaar.plans import warehouse
+from bazaar.plans.oracle_sql import CLEAN_ORDER_ITEMS_SQL, CLEAN_ORDERS_SQL
 from tests.compare import assert_same, duck
 
 TS = "try_strptime({c}, '%Y-%m-%d %H:%M:%S')"
@@ -82,7 +84,26 @@ from customers c left join ({_geo(d)}) g on c.customer_zip_code_prefix = g.geolo
 """
 
 
+def _delivery_by_distance(d):
+    lines = f"""
+with g as (select geolocation_zip_code_prefix as zip, radians(cast(geolocation_lat as double)) as lat, radians(cast(geolocation_lng as double)) as lng
+           from ({_geo(d)}) g where geolocation_lat between -90 and 90 and geolocation_lng between -180 and 180),
+c as (select distinct * from customers), s as (select distinct * from sellers),
+l as (select i.freight_cost, o.*, 12742 * asin(least(1, sqrt(pow(sin((b.lat - a.lat) / 2), 2)
+        + cos(a.lat) * cos(b.lat) * pow(sin((b.lng - a.lng) / 2), 2)))) as km
+      from ({CLEAN_ORDER_ITEMS_SQL}) i join ({CLEAN_ORDERS_SQL}) o on i.order_id = o.order_id
+      left join c on o.customer_id = c.customer_id left join s on i.seller_id = s.seller_id
+      left join g b on c.customer_zip_code_prefix = b.zip left join g a on s.seller_zip_code_prefix = a.zip)"""
+    return f"""{lines}
+select cast(floor(km / 100) * 100 as integer) as distance_km, count(*) as n_lines, avg(freight_cost) as avg_freight,
+  avg(floor(epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400)) as avg_delivery_days,
+  avg(cast(order_delivered_customer_date > order_estimated_delivery_date as integer)) as late_share
+from l group by 1
+"""
+
+
 CASES = [
+    ("delivery_by_distance", sales.delivery_by_distance, _delivery_by_distance),
     ("clean_geolocation", warehouse.clean_geolocation, _geo),
     ("dim_customer", warehouse.dim_customer, _dim_customer),
     ("load_keyed_reviews", text_jobs.load_keyed_reviews, _keyed),

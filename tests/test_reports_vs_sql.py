@@ -81,6 +81,7 @@ def test_exploration_matches_reference_sql(spark, request, sample, name, job, sq
 
 ADDED_CASES = [
     ("delivery_performance_by_state", sales.delivery_performance_by_state, q.DELIVERY_PERFORMANCE_BY_STATE_SQL),
+    ("customer_rfm_scores", customers.customer_rfm_scores, q.CUSTOMER_RFM_SCORES_SQL),
     ("monthly_revenue_by_category", sales.monthly_revenue_by_category, q.MONTHLY_REVENUE_BY_CATEGORY_SQL),
     ("repeat_rate_by_payment_type", customers.repeat_rate_by_payment_type, q.REPEAT_RATE_BY_PAYMENT_TYPE_SQL),
     ("revenue_by_state_month", sales.revenue_by_state_month, q.REVENUE_BY_STATE_MONTH_SQL),
