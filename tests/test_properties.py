@@ -104,6 +104,8 @@ def test_neighbours_in_many_cells_match_brute_force(spark, monkeypatch):
     from bazaar.operators import neighbours
 
     monkeypatch.setattr(neighbours, "TOGETHER", 500)
+    monkeypatch.setattr(neighbours, "CELL", 100)
+    monkeypatch.setattr(neighbours, "STRIDE", 2)
     rng = np.random.default_rng(5)
     pts = np.round(rng.normal(size=(4000, 4)) * [1, 5, 1, 0.1], 1)
     df = spark.createDataFrame([(f"p{i}", v.tolist()) for i, v in enumerate(pts)], "id string, vec array<double>")
@@ -114,6 +116,22 @@ def test_neighbours_in_many_cells_match_brute_force(spark, monkeypatch):
         assert np.allclose(mine, expected)
 
 
+def test_cells_stay_small_however_many_points(spark, monkeypatch):
+    from bazaar.operators import neighbours
+
+    monkeypatch.setattr(neighbours, "CELL", 50)
+    rng = np.random.default_rng(6)
+    for size in (40, 500, 5000):
+        pts = np.unique(np.round(rng.exponential(size=(size, 3)) * [1, 0, 30], 2), axis=0)
+        pts[: len(pts) // 3, 2] = 0  # many points on one line
+        pts = np.unique(pts, axis=0)
+        df = spark.createDataFrame([(v.tolist(),) for v in pts], "vec array<double>")
+        placed, cells = neighbours.cut_space(df, 3, _checkpoint)
+        counts = [r[1] for r in placed.groupBy("cell").count().collect()]
+        assert sum(counts) == len(pts) and max(counts) <= 50
+        assert len(counts) == cells.where("leaf").count() <= 1 + len(pts) / 10
+
+
 def test_oversampling_balances_and_interpolates(spark):
     rnd = random.Random(5)
     rows = []
