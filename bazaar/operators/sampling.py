@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.stats import join_groups
+from bazaar.session import checkpoint_root
 
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKET_BITS = 40
@@ -63,6 +64,22 @@ def hash_rank(df: DataFrame, by: list[str], id_col: str, seed: int, rank_col: st
     return out.drop("_h", "_bk", "_r", "_off", "_bits", *([] if by else ["_g"]))
 
 
+def order_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col`` (0-based), each row's place in ``order``, which must be a total order.
+
+    Rows are sorted in ranges, one for each task, and only the ranges' sizes are summed up in one place.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    # The id of a row is its task's number, shifted by 33 bits, plus its place there.
+    placed = placed.withColumn("_task", F.shiftright("_at", 33))
+    sizes = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select("_task", F.coalesce(before, F.lit(0)).alias("_before"))
+    place = F.col("_at") - F.shiftleft("_task", 33) + F.col("_before")
+    return placed.join(F.broadcast(sizes), "_task").withColumn(rank_col, place).drop("_at", "_task", "_before")
+
+
 def stratified_split(
     df: DataFrame, label: str, id_col: str, seed: int = 42, train: float = 0.8, validation: float = 0.1
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import evaluation as ev
-from bazaar.operators import models, text
+from bazaar.operators import models, text, vocabulary
 from bazaar.operators.customers import value_shares
 from bazaar.operators.sampling import stratified_split
 from bazaar.plans.marketplace import Marketplace
@@ -88,6 +88,29 @@ def encode_review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.encode_tokens(_normalized(spark, data_dir), 128)
 
 
+def vocabulary_folder(spark: SparkSession, data_dir: str) -> str:
+    return durable_path(spark, data_dir, "review_vocabulary")
+
+
+def learn_review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words and marks that occur twice or more in the reviews, each with an
+    id of its own. Stored together with all reviews encoded in full, so that a
+    text model can be trained on ids and its output turned back into text."""
+    reviews = _normalized(spark, data_dir)
+    version = new_version(vocabulary_folder(spark, data_dir))
+    learned = write_parquet(vocabulary.learn_vocabulary(reviews), f"{version}/vocabulary")
+    write_parquet(vocabulary.encode(reviews, learned, "review_id"), f"{version}/reviews")
+    complete_version(spark, version)
+    return learned
+
+
+def decode_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts of the encoded reviews that were stored last."""
+    version = latest_version(spark, vocabulary_folder(spark, data_dir))
+    encoded, learned = (spark.read.parquet(f"{version}/{name}") for name in ("reviews", "vocabulary"))
+    return vocabulary.decode(encoded, learned, "review_id")
+
+
 def _split(spark, data_dir) -> DataFrame:
     return stratified_split(_normalized(spark, data_dir), "label", "review_id", SEED)
 

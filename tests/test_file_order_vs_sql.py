@@ -77,6 +77,15 @@ select label, cast(rank as integer) as rank, word, cast(n as bigint) as n from r
 """
 
 
+def _vocabulary(d):
+    return f"""
+with m as (select regexp_extract_all(text, ' ?(?:[\\p{{L}}\\p{{Nd}}_]+|[^ ])') as ms from ({_normalized(d)}) n),
+t as (select unnest(list_transform(ms, lambda m, i: case when m[1] = ' ' then m[2:] when i > 1 then '##' || m else m end)) as token from m),
+c as (select token, count(*) as n from t group by token having count(*) >= 2)
+select cast(3 + row_number() over (order by n desc, token) as integer) as token_id, token, n from c
+"""
+
+
 def _dim_customer(d):
     return f"""
 select distinct c.customer_id, c.customer_unique_id, c.customer_city, c.customer_state, g.geolocation_lat, g.geolocation_lng
@@ -110,6 +119,7 @@ CASES = [
     ("sentiment_dataset", text_jobs.sentiment_dataset, _dataset),
     ("normalize_review_text", text_jobs.normalize_review_text, _normalized),
     ("text_length_stats", text_jobs.text_length_stats, _length_stats),
+    ("learn_review_vocabulary", text_jobs.learn_review_vocabulary, _vocabulary),
     ("top_words_by_label", text_jobs.top_words_by_label, _top_words),
 ]
 
