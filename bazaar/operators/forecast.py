@@ -1,7 +1,7 @@
 """Keyed daily revenue forecasting: a piecewise-linear trend with automatic
-changepoints plus yearly and weekly Fourier seasonality, fitted by penalised
-maximum posterior (the additive model of Taylor and Letham, "Forecasting at
-Scale", 2018).
+changepoints and yearly and weekly Fourier seasonality, fitted by penalised
+maximum posterior (the model of Taylor and Letham, "Forecasting at Scale",
+2018). Seasons are added to the trend, or multiply it where they grow with it.
 
 Every step takes ``keys`` (columns naming a series; empty means one series)
 so any number of series are built, fitted and predicted at once:
@@ -18,6 +18,7 @@ so any number of series are built, fitted and predicted at once:
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,7 @@ CHANGEPOINT_PRIOR = 0.3
 SEASONALITY_PRIOR = 10.0
 TREND_PRIOR = 5.0
 SIGMA_PRIOR = 0.5
+MAX_SWEEPS = 20_000
 
 
 def _keys(keys) -> list[str]:
@@ -171,7 +173,7 @@ def log_posterior(theta: np.ndarray, sigma: float, G, b, yy, n, n_cp, tau=CHANGE
 
 
 def fit_penalised(X: np.ndarray, y: np.ndarray, n_cp: int, tau: float = CHANGEPOINT_PRIOR,
-                  max_sweeps: int = 20000, tol: float = 1e-13):
+                  max_sweeps: int = MAX_SWEEPS, tol: float = 1e-13):
     """Maximise the log posterior by block coordinate ascent: an exact ridge
     solve for trend level, slope and seasonal terms, coordinate-wise soft
     thresholding for the Laplace-penalised slope changes, and the closed-form
@@ -215,7 +217,31 @@ def fit_penalised(X: np.ndarray, y: np.ndarray, n_cp: int, tau: float = CHANGEPO
     return theta, sigma
 
 
-def _fit_group(pdf: pd.DataFrame, key_names: list[str]) -> pd.DataFrame:
+def fit_multiplicative(trend: np.ndarray, seasons: np.ndarray, y: np.ndarray, n_cp: int, tau: float = CHANGEPOINT_PRIOR,
+                       rounds: int = 200, tol: float = 1e-10):
+    """The coefficients of y = (trend @ a) * (1 + seasons @ b), with the same priors: a and b are solved in turn,
+    each a linear fit while the other stands, until they stop moving."""
+    beta, theta, sigma = np.zeros(seasons.shape[1]), np.zeros(trend.shape[1]), 1.0
+    for _ in range(rounds):
+        last = np.r_[theta, beta]
+        theta, sigma = fit_penalised(trend * (1 + seasons @ beta)[:, None], y, n_cp, tau, max_sweeps=200)
+        level = trend @ theta
+        scaled = seasons * level[:, None]
+        ridge = np.eye(seasons.shape[1]) * sigma ** 2 / SEASONALITY_PRIOR ** 2
+        beta = np.linalg.solve(scaled.T @ scaled + ridge, scaled.T @ (y - level))
+        if np.abs(np.r_[theta, beta] - last).max() <= tol:
+            break
+    return np.r_[theta, beta], sigma
+
+
+def coefficient_spread(X: np.ndarray, sigma: float, n_cp: int, tau: float) -> np.ndarray:
+    """Covariance of the coefficients, given the noise and each one's prior variance (2 tau^2 for a Laplace prior)."""
+    prior = np.full(X.shape[1], SEASONALITY_PRIOR ** 2)
+    prior[:2], prior[2:2 + n_cp] = TREND_PRIOR ** 2, 2 * tau ** 2
+    return np.linalg.inv(X.T @ X / sigma ** 2 + np.diag(1 / prior))
+
+
+def _fit_group(pdf: pd.DataFrame, key_names: list[str], max_sweeps: int) -> pd.DataFrame:
     pdf = pdf.sort_values("ds")
     y = pdf["y"].to_numpy(dtype=float)
     scale = float(np.max(np.abs(y))) if len(y) else 1.0
@@ -229,29 +255,45 @@ def _fit_group(pdf: pd.DataFrame, key_names: list[str]) -> pd.DataFrame:
         np.vstack(pdf["yearly"].to_numpy()),
         np.vstack(pdf["weekly"].to_numpy()),
     ])
-    theta, sigma = fit_penalised(X, y / scale, n_cp)
+    multiplicative, tau = bool(pdf["multiplicative"].iloc[0]), float(pdf["changepoint_prior"].iloc[0])
+    if multiplicative:
+        trend, seasons = X[:, :2 + n_cp], X[:, 2 + n_cp:]
+        theta, sigma = fit_multiplicative(trend, seasons, y / scale, n_cp, tau)
+        # How the forecast changes with each coefficient.
+        X = np.hstack([trend * (1 + seasons @ theta[2 + n_cp:])[:, None], seasons * (trend @ theta[:2 + n_cp])[:, None]])
+    else:
+        theta, sigma = fit_penalised(X, y / scale, n_cp, tau, max_sweeps)
     row = {c: pdf[c].iloc[0] for c in key_names}
     row.update({
         "scale": scale, "k": float(theta[0]), "m": float(theta[1]),
         "delta": [float(v) for v in theta[2:2 + n_cp]], "beta": [float(v) for v in theta[2 + n_cp:]],
         "sigma": float(sigma), "changepoints": [float(v) for v in pdf["_cps"].iloc[0]],
-        "t0": pdf["_t0"].iloc[0], "span": float(pdf["_span"].iloc[0]), "n": int(len(pdf)),
+        "t0": pdf["_t0"].iloc[0], "span": float(pdf["_span"].iloc[0]), "n": int(len(pdf)), "multiplicative": multiplicative,
+        "spread": coefficient_spread(X, sigma, n_cp, tau).tolist(), "bend_rate": n_cp * 2 * tau ** 2,
     })
     return pd.DataFrame([row])
 
 
-def fit_forecast(series: DataFrame, keys=()) -> DataFrame:
+def fit_forecast(series: DataFrame, keys=(), max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """One coefficient row per series: scale S, k, m, delta, beta (yearly
     then weekly), sigma, plus the changepoints and time scaling needed to
     predict. Each series is solved on an executor by ``applyInPandas``; a
-    series has at most one row per day."""
+    series has at most one row per day.
+
+    Columns ``multiplicative`` and ``changepoint_prior`` of ``series``, if there
+    are any, choose the model of each series: whether seasons multiply the
+    trend, and how freely it may bend."""
     df, k = _with_key(series, keys)
+    for name, usual in (("multiplicative", False), ("changepoint_prior", CHANGEPOINT_PRIOR)):
+        df = df if name in df.columns else df.withColumn(name, F.lit(usual))
     scaling = series_scaling(df, k)
-    basis = design(df, scaling, k).select(*k, "ds", "y", "t", "ramps", "yearly", "weekly", "_cps", "_t0", "_span")
+    chosen = [c for c in ("multiplicative", "changepoint_prior") if c not in k]
+    basis = design(df, scaling, k).select(*k, *chosen, "ds", "y", "t", "ramps", "yearly", "weekly", "_cps", "_t0", "_span")
     key_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in basis.schema.fields if f.name in k)
     schema = (f"{key_fields}, scale double, k double, m double, delta array<double>, beta array<double>, "
-              "sigma double, changepoints array<double>, t0 date, span double, n bigint")
-    out = basis.groupBy(*k).applyInPandas(lambda pdf: _fit_group(pdf, k), schema=schema)
+              "sigma double, changepoints array<double>, t0 date, span double, n bigint, spread array<array<double>>, bend_rate double")
+    schema += "" if "multiplicative" in k else ", multiplicative boolean"
+    out = basis.groupBy(*k).applyInPandas(lambda pdf: _fit_group(pdf, k, max_sweeps), schema=schema)
     return out if _keys(keys) else out.drop("_series")
 
 
@@ -262,7 +304,12 @@ def _dot(a, b):
 def predict(dates: DataFrame, coefs: DataFrame, keys=()) -> DataFrame:
     """trend, yearly, weekly, additive_terms, multiplicative_terms and yhat
     for every (series, ds) of ``dates``; ``t`` may run past 1 into the
-    future."""
+    future. Seasons that multiply the trend are given as shares of it.
+
+    ``yhat_sd`` tells how far off the forecast may be besides the noise: the
+    coefficients are known only so well, and the trend goes on bending, as
+    often as it had changepoints and with the same prior on each step. Steps of
+    variance v at a rate r add up to a variance of r * v * h^3 / 3 after a time h."""
     d, k = _with_key(dates, keys)
     c, _ = _with_key(coefs, keys)
     df = d.join(c, k, "inner")
@@ -271,29 +318,45 @@ def predict(dates: DataFrame, coefs: DataFrame, keys=()) -> DataFrame:
     ramps = F.transform("changepoints", lambda s: F.greatest(t - s, F.lit(0.0)))
     ny = 2 * YEARLY_ORDER
     trend = F.col("scale") * (F.col("k") * t + F.col("m") + _dot(F.col("delta"), ramps))
-    yearly = F.col("scale") * _dot(F.slice("beta", 1, ny), _fourier(dd, YEARLY_PERIOD, YEARLY_ORDER))
-    weekly = F.col("scale") * _dot(F.slice("beta", ny + 1, 2 * WEEKLY_ORDER), _fourier(dd, WEEKLY_PERIOD, WEEKLY_ORDER))
+    unit = F.when(F.col("multiplicative"), F.lit(1.0)).otherwise(F.col("scale"))
+    yearly = unit * _dot(F.slice("beta", 1, ny), _fourier(dd, YEARLY_PERIOD, YEARLY_ORDER))
+    weekly = unit * _dot(F.slice("beta", ny + 1, 2 * WEEKLY_ORDER), _fourier(dd, WEEKLY_PERIOD, WEEKLY_ORDER))
     out = df.withColumns({"trend": trend, "yearly": yearly, "weekly": weekly})
+    seasons = F.col("yearly") + F.col("weekly")
+    # What the forecast changes by with each coefficient: the terms themselves, or these times the other factor.
+    by_trend = F.when(F.col("multiplicative"), 1 + seasons).otherwise(1.0)
+    by_season = F.when(F.col("multiplicative"), F.col("trend") / F.col("scale")).otherwise(1.0)
+    terms = F.concat(_fourier(dd, YEARLY_PERIOD, YEARLY_ORDER), _fourier(dd, WEEKLY_PERIOD, WEEKLY_ORDER))
+    slopes = F.concat(
+        F.transform(F.concat(F.array(t, F.lit(1.0)), ramps), lambda v: v * by_trend), F.transform(terms, lambda v: v * by_season)
+    )
+    out = out.withColumn("_slopes", slopes)
+    known = _dot(F.transform("spread", lambda row: _dot(row, F.col("_slopes"))), F.col("_slopes"))
+    bends = F.col("bend_rate") * F.pow(by_trend, 2) * F.pow(F.greatest(t - 1, F.lit(0.0)), 3) / 3
+    out = out.withColumn("yhat_sd", F.col("scale") * F.sqrt(F.greatest(known, F.lit(0.0)) + bends))
     out = out.withColumns({
-        "additive_terms": F.col("yearly") + F.col("weekly"),
-        "multiplicative_terms": F.lit(0.0),
-    }).withColumn("yhat", F.col("trend") + F.col("additive_terms"))
+        "additive_terms": F.when(F.col("multiplicative"), 0.0).otherwise(seasons),
+        "multiplicative_terms": F.when(F.col("multiplicative"), seasons).otherwise(0.0),
+    }).withColumn("yhat", F.col("trend") * (1 + F.col("multiplicative_terms")) + F.col("additive_terms"))
     extra = [c for c in dates.columns if c not in (*_keys(keys), "ds")]
     return out.select(*_keys(keys), "ds", *extra, "trend", "yearly", "weekly", "additive_terms",
-                      "multiplicative_terms", "yhat")
+                      "multiplicative_terms", "yhat", "yhat_sd")
 
 
 def intervals(pred: DataFrame, history: DataFrame, keys=(), coverage: float = 0.8) -> DataFrame:
     """A symmetric band around ``yhat``: on history dates its half-width is
     the ``coverage`` quantile of absolute history residuals of the series
     (so it holds about that share of the actual values), and on future dates
-    it widens as sqrt(1 + step / n_history). Repeatable, no random draws.
-    ``pred`` needs ``step`` (0 for history)."""
+    the forecast's own variance is added (see :func:`predict`), and the band
+    never gets narrower again. Repeatable, no random draws. ``pred`` needs
+    ``step`` (0 for history)."""
     p, k = _with_key(pred, keys)
     h, _ = _with_key(history, keys)
     res = p.join(h.select(*k, "ds", "y"), [*k, "ds"], "inner").withColumn("_ae", F.abs(F.col("y") - F.col("yhat")))
-    width = exact_quantiles(res, "_ae", [coverage], by=k).select(*k, F.col("quantile").alias("_hw"), F.col("n").alias("_nh"))
+    width = exact_quantiles(res, "_ae", [coverage], by=k).select(*k, F.col("quantile").alias("_hw"))
     out = p.join(width, k, "left")
-    half = F.coalesce(F.col("_hw"), F.lit(0.0)) * F.sqrt(1 + F.col("step") / F.greatest(F.col("_nh"), F.lit(1)))
+    z = NormalDist().inv_cdf((1 + coverage) / 2)
+    widest = F.max(F.when(F.col("step") > 0, F.col("yhat_sd")).otherwise(0.0)).over(Window.partitionBy(*k).orderBy("step"))
+    half = F.sqrt(F.pow(F.coalesce(F.col("_hw"), F.lit(0.0)), 2) + F.pow(z * widest, 2))
     out = out.withColumns({"yhat_lower": F.col("yhat") - half, "yhat_upper": F.col("yhat") + half})
-    return out.drop("_hw", "_nh", *([] if _keys(keys) else ["_series"]))
+    return out.drop("_hw", *([] if _keys(keys) else ["_series"]))

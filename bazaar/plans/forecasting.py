@@ -15,11 +15,16 @@ from bazaar.operators import evaluation as ev
 from bazaar.operators import forecast as fc
 from bazaar.plans.marketplace import Marketplace
 from bazaar.plans.text import metrics_path, write_model_report
-from bazaar.session import checkpoint_root, dataset_path
-from bazaar.sources.store import write_csv, write_parquet
+from bazaar.session import checkpoint_root, dataset_path, durable_path
+from bazaar.sources.store import complete_version, new_version, write_csv, write_parquet
 
 HORIZONS = (30, 60, 90)
 HOLDOUT_ROWS = 30
+#: Settings are judged by forecasts that begin before the last so many rows.
+CUTOFFS = (90, 60, 30)
+CHANGEPOINT_PRIORS = (0.05, 0.3)
+#: Sweeps of a fit that is only compared with others.
+TRIAL_SWEEPS = 2_000
 FORECAST_MODEL = "forecast"
 
 
@@ -119,6 +124,52 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.forecast_errors(test.join(prior, "ds", "inner").select("y", "yhat"))
 
 
+def _tried(series: DataFrame) -> DataFrame:
+    """The series once for each setting and cutoff, with ``hidden`` for the rows to forecast; later rows are left out."""
+    place = F.row_number().over(Window.orderBy(F.desc("ds")))  # one row for each day
+    rows = series.select("ds", "y", place.alias("place"))
+    rows = rows.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("multiplicative"))
+    rows = rows.select("*", F.explode(F.array(*map(F.lit, CHANGEPOINT_PRIORS))).alias("changepoint_prior"))
+    rows = rows.select("*", F.explode(F.array(*map(F.lit, CUTOFFS))).alias("cutoff"))
+    rows = rows.where(F.col("place") > F.col("cutoff") - HOLDOUT_ROWS)
+    hidden = F.col("place") <= F.col("cutoff")
+    return rows.select("*", hidden.alias("hidden"), F.when(hidden, F.col("cutoff") - F.col("place") + 1).otherwise(0).alias("step"))
+
+
+def choose_settings(series: DataFrame) -> DataFrame:
+    """Errors of each setting over the forecasts from all cutoffs, and which one is ``best``."""
+    setting = ["multiplicative", "changepoint_prior"]
+    keys, tried = [*setting, "cutoff"], _checkpoint(_tried(series))
+    known = tried.where("not hidden").select(*keys, "ds", "y")
+    # All settings and cutoffs are series of their own and are fitted at once.
+    coefs = _checkpoint(fc.fit_forecast(known, keys, TRIAL_SWEEPS))
+    pred = fc.intervals(fc.predict(tried.select(*keys, "ds", "hidden", "step"), coefs, keys), known, keys)
+    pred = pred.where("hidden").join(tried.select(*keys, "ds", "y"), [*keys, "ds"])
+    e = F.col("y") - F.col("yhat")
+    scores = pred.groupBy(*setting).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
+        (100 * F.avg(F.when(F.col("y") != 0, F.abs(e / F.col("y"))))).alias("mape"),
+        F.avg(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("int")).alias("coverage"),
+    )
+    return scores.withColumn("best", F.row_number().over(Window.orderBy("rmse", *setting)) == 1)
+
+
+def choose_forecast_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether seasons add to the revenue's trend or multiply it, and how freely
+    that may bend, judged by forecasts from three past days. The best setting
+    is fitted to all rows, and that model stored."""
+    series = _series(spark, data_dir)
+    scores = _checkpoint(choose_settings(series))
+    best = F.broadcast(scores.where("best").select("multiplicative", "changepoint_prior"))
+    version = new_version(durable_path(spark, data_dir, "models", "chosen_forecast"))
+    write_parquet(fc.fit_forecast(series.crossJoin(best)), version)
+    complete_version(spark, version)
+    return scores.select(
+        F.when(F.col("multiplicative"), "multiplicative").otherwise("additive").alias("seasonality_mode"),
+        F.col("changepoint_prior").cast("decimal(3,2)").alias("changepoint_prior"), "n", "mae", "rmse", "mape", "coverage", "best",
+    )
+
+
 def revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest, refit on all rows and forecast 30, 60 and 90 days ahead.
 
