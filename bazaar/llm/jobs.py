@@ -66,8 +66,10 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic, learned from four fifths of the labelled ones."""
     docs = documents(spark, folder).select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.join(labels.where(language.remainder("doc_id", 5) != 0), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").distinct()
+    # Ids are drawn before texts are looked up, and their number is bounded, so no text is shuffled.
+    drawn = language.sample(labels.where((language.remainder("doc_id", 5) != 0) & F.col("toxic").isin(0, 1)), "toxic", ["doc_id"], toxicity.SAMPLE)
+    labelled = stored(docs.join(F.broadcast(drawn), "doc_id"))
     scored = toxicity.score_toxicity(docs, toxicity.train(labelled, "toxic"))
     held_out = language.remainder("doc_id", 5) == 0
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
