@@ -10,13 +10,15 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: With more pieces than this, those seen once are forgotten, and found anew if they come again.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: Pieces encoded as one text.
 JOINED = 100
 #: Never part of UTF-8, so it can mark the cuts.
@@ -35,28 +37,30 @@ SUSPECTS = (
 )
 
 
-def pieces(text: bytes, punctuation: bool = False) -> list[bytes]:
-    """Cut ``text`` before each space or line feed that follows a printed character.
+def marked(text: bytes, punctuation: bool = False) -> bytes:
+    """``text`` with ``MARK`` before each space or line feed that follows a printed character.
 
     Where white space follows white space, or a character outside ASCII that could be
     white space, there is no cut: a longer piece is always right. With ``punctuation``,
     marks that follow a word begin a piece too, which makes for fewer distinct ones.
     """
-    if not text:
-        return []
-    marked = PUNCTUATION.sub(MARK + rb"\g<0>", text) if punctuation else text
-    cut = marked.replace(b" ", MARK + b" ").replace(b"\n", MARK + b"\n").split(MARK)
-    if not cut[0]:
-        del cut[0]
+    found = PUNCTUATION.sub(MARK + rb"\g<0>", text) if punctuation else text
+    found = found.replace(b" ", MARK + b" ").replace(b"\n", MARK + b"\n").removeprefix(MARK)
     if not any(s in text for s in SUSPECTS) or not SPACE_BEFORE_CUT.search(text):
-        return cut
-    joined = [cut[0]]
-    for piece in cut[1:]:
+        return found
+    first, *rest = found.split(MARK)
+    joined = [first]
+    for piece in rest:
         if piece_ends_in_space(joined[-1]):
             joined[-1] += piece
         else:
             joined.append(piece)
-    return joined
+    return MARK.join(joined)
+
+
+def pieces(text: bytes, punctuation: bool = False) -> list[bytes]:
+    """``text`` cut at the marks of :func:`marked`."""
+    return marked(text, punctuation).split(MARK) if text else []
 
 
 def piece_ends_in_space(piece: bytes) -> bool:
@@ -125,17 +129,16 @@ class PieceMemory:
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after another, and the number of each text's ids."""
-        cut = [pieces(text or b"", self.punctuation) for text in texts]
+        cut = pc.split_pattern(pa.array([marked(text, self.punctuation) if text else None for text in texts], pa.binary()), pattern=MARK)
+        many = np.asarray(pc.fill_null(pc.list_value_length(cut), 0)).astype(np.int64)
+        row = cut.flatten().dictionary_encode()
+        names = row.dictionary.to_pylist()
         if len(self.places) > REMEMBERED:
             self.forget()
-        many = np.fromiter(map(len, cut), np.int64, len(cut))
-        row = list(chain.from_iterable(cut))
-        at = np.fromiter(map(self.places.get, row, repeat(-1)), np.int64, len(row))
-        unknown = np.flatnonzero(at < 0)
-        if len(unknown):
-            names = [row[i] for i in unknown.tolist()]
-            self.learn(list(set(names)))
-            at[unknown] = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))
+        new = [name for name in names if name not in self.places]
+        if new:
+            self.learn(new)
+        at = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))[np.asarray(row.indices)]
         self.used = np.bincount(at, minlength=len(self.places)) + np.append(self.used, np.zeros(len(self.places) - len(self.used), np.int64))
         counts = self.counts[at]
         starts = np.cumsum(self.counts) - self.counts
