@@ -4,8 +4,8 @@ A phrase is rare or frequent only over all documents, and there are far more rar
 than can be counted. So phrases are dealt over hash groups, and each group keeps a
 Misra-Gries summary: as many counters as its occurrences divided by the threshold, and one
 more. When a merge of two summaries has too many, all are lowered until enough are gone.
-That takes from no phrase more than the threshold, so every frequent one survives. The
-survivors' hashes go into a filter of fixed size, and a second pass counts what passes it
+That takes from no phrase more than the threshold, so every frequent one survives. Those
+that are too rare even with all that was taken are left out, and the others' hashes go into a filter of fixed size, and a second pass counts what passes it
 exactly; whatever else passes only costs time.
 
 A phrase can only be frequent if all shorter phrases inside it are. So words come first,
@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,12 +96,25 @@ def counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def merge_summaries(a: tuple, b: tuple, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """One Misra-Gries summary of two: at most ``capacity`` keys, whose counts are too low by the same amount at most."""
+def merge_summaries(a: tuple, b: tuple, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """One Misra-Gries summary of two: at most ``capacity`` keys, their counts, and by how much these may be too low."""
+    lowered = a[2] + b[2]
     keys, counts = counted(np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]]))
     if len(keys) > capacity:
-        counts = counts - np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
-    return keys[counts > 0], counts[counts > 0]
+        least = int(np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1])
+        counts, lowered = counts - least, lowered + least
+    return keys[counts > 0], counts[counts > 0], lowered
+
+
+def packed(keys: np.ndarray) -> bytes:
+    """32-bit keys, most of them in order, by their differences: the bytes of these, highest first, pack well."""
+    steps = np.diff(keys, prepend=np.uint32(0)).astype(">u4")
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(">u4").ravel(), dtype=np.uint32)
 
 
 class Reader:
@@ -155,7 +169,9 @@ def _filter(docs: DataFrame, sizes: tuple[int, ...], bits: np.ndarray, least: in
             part, many = found[cuts[g] : ends[g]], counts[cuts[g] : ends[g]]
             # Most counts are 1, so only the others are sent.
             order = np.argsort(many == 1, kind="stable")
-            rows.append((int(g), 0, part[order].tobytes(), many[order][: np.count_nonzero(many > 1)].astype("<u4").tobytes()))
+            # The group is known from the row, so the hash goes on below its bits, and 32 of these are enough to tell phrases apart.
+            short = (part[order] << np.uint64(GROUP_BITS) >> np.uint64(32)).astype(np.uint32)
+            rows.append((int(g), 0, packed(short), many[order][: np.count_nonzero(many > 1)].astype("<u4").tobytes()))
         columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)]
         yield pa.RecordBatch.from_arrays(columns, names=["group", "mass", "keys", "counts"])
 
@@ -174,13 +190,13 @@ def _filter(docs: DataFrame, sizes: tuple[int, ...], bits: np.ndarray, least: in
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each group's rows follow each other, those with its mass first."""
-        group, capacity, empty = None, 0, (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        group, capacity, empty = None, 0, (np.zeros(0, np.uint32), np.zeros(0, np.int64), 0)
         summary = empty
 
         def survivors() -> Iterator[pa.RecordBatch]:
-            place = (summary[0] >> np.uint64(64 - FILTER_BITS)) - np.uint64(group << FILTER_BITS - GROUP_BITS)
             part = np.zeros(1 << FILTER_BITS - GROUP_BITS, np.uint8)
-            part[place] = 1
+            keys, counts, lowered = summary
+            part[keys[counts + lowered >= least] >> np.uint32(32 + GROUP_BITS - FILTER_BITS)] = 1
             yield pa.RecordBatch.from_arrays([pa.array([group], pa.int32()), pa.array([np.packbits(part, bitorder="little").tobytes()])], names=["group", "bits"])
 
         for batch in batches:
@@ -193,9 +209,9 @@ def _filter(docs: DataFrame, sizes: tuple[int, ...], bits: np.ndarray, least: in
                     mass += row["mass"]
                     capacity = mass // least + 1
                     continue
-                keys, more = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], "<u4").astype(np.int64)
+                keys, more = unpacked(row["keys"]), np.frombuffer(row["counts"], "<u4").astype(np.int64)
                 counts = np.append(more, np.ones(len(keys) - len(more), np.int64))
-                summary = merge_summaries(summary, (keys, counts), capacity)
+                summary = merge_summaries(summary, (keys, counts, 0), capacity)
         if group is not None:
             yield from survivors()
 

@@ -58,8 +58,16 @@ def test_merged_summaries_keep_every_frequent_key():
     rng = np.random.default_rng(2)
     keys = np.concatenate([np.repeat(np.arange(20, dtype=np.uint64), 60), rng.integers(100, 10**9, 20_000).astype(np.uint64)])
     rng.shuffle(keys)
-    capacity, summary = len(keys) // 60 + 1, (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    capacity, summary = len(keys) // 60 + 1, (np.zeros(0, np.uint64), np.zeros(0, np.int64), 0)
     for part in np.array_split(keys, 37):
-        summary = collocations.merge_summaries(summary, np.unique(part, return_counts=True), capacity)
+        summary = collocations.merge_summaries(summary, (*np.unique(part, return_counts=True), 0), capacity)
         assert len(summary[0]) <= capacity
-    assert set(range(20)) <= set(summary[0].tolist())
+    counts = dict(zip(summary[0].tolist(), summary[1].tolist()))
+    assert all(counts[key] <= 60 <= counts[key] + summary[2] for key in range(20))
+
+
+def test_packed_keys_round_trip():
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 5000):
+        keys = np.append(np.sort(rng.integers(0, 2**32, size)), np.sort(rng.integers(0, 2**32, size))).astype(np.uint32)
+        assert (collocations.unpacked(collocations.packed(keys)) == keys).all()
