@@ -3,7 +3,8 @@
 Terms are a text's words and the beginnings of its words, so that unseen endings of a
 known stem count too. Besides a weight, each term has a vector; the product of two
 vectors is the weight of their pair. That tells an insult next to a group's name from
-either alone, which a sum of single weights can't.
+either alone, which a sum of single weights can't. Terms that say nothing about the label,
+neither alone nor together with another one, are left out.
 """
 
 from __future__ import annotations
@@ -25,8 +26,17 @@ STEMS = (4, 5, 6)
 FACTORS = 8
 #: Training texts: about so many, half of them toxic if there are enough.
 SAMPLE = 8000
-#: Only terms that tell the classes apart this well (twice the log likelihood ratio) are learned, and at most so many.
-EVIDENCE, TERMS = 12.0, 1024
+#: A term is learned if its presence tells the classes apart this well (twice the log likelihood ratio) ...
+EVIDENCE = 9.0
+#: ... or if its presence together with another term does, by so many standard errors beyond what either tells alone.
+PAIR_EVIDENCE = 6.5
+#: Pairs are looked for among terms in at least this share of the texts. Where both terms are rarer, a pair that
+#: counts leaves its mark on each term alone.
+COMMON = 0.03
+#: Texts that each of a pair's four groups must have.
+LEAST = 10
+#: Terms whose pairs are weighed together.
+TOGETHER = 1024
 
 
 def terms(text: bytes | None) -> set[int]:
@@ -72,8 +82,40 @@ def telling_terms(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore", invalid="ignore"):
         parts = [np.where(a > 0, a * np.log(a / b), 0) for a, b in ((found, expected), (missing, expected_missing))]
     evidence = 2 * (parts[0] + parts[1]).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:TERMS]
-    return all_terms[best[evidence[best] >= EVIDENCE]]
+    return all_terms[evidence >= EVIDENCE]
+
+
+def telling_pairs(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """The common terms that change what another one says about the label.
+
+    For two terms, texts fall into four groups: both, one, the other or neither. If terms
+    only add up, the groups' mean labels do too, so what is left of "both and neither less
+    the one and the other" is the pair's own. It counts if it is many standard errors long.
+    """
+    all_terms, at, found = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    common = np.minimum(found, len(rows) - found) >= max(2, COMMON * len(rows))
+    place, inside = np.cumsum(common) - 1, common[at]
+    present = np.zeros((len(rows), common.sum()), np.float32)
+    present[np.repeat(np.arange(len(rows)), [len(r) for r in rows])[inside], place[at[inside]]] = 1
+    label = np.where(toxic, 1 / toxic.mean(), -1 / (1 - toxic.mean())).astype(np.float32)  # both classes weigh the same
+    telling = np.zeros(present.shape[1], dtype=bool)
+    for first in range(0, present.shape[1], TOGETHER):
+        block = present[:, first : first + TOGETHER]
+        effect, variance, fewest = 0.0, 0.0, np.inf
+        counts, sums, squares = (
+            _four_groups((block * v[:, None]).T @ present, v @ block, v @ present, v.sum()) for v in (np.ones_like(label), label, label**2)
+        )
+        for n, total, square, sign in zip(counts, sums, squares, (1, -1, -1, 1), strict=True):
+            fewest, n = np.minimum(fewest, n), np.maximum(n, 1)
+            effect = effect + sign * total / n
+            variance = variance + np.maximum(square / n, (label**2).mean()) / n
+        telling |= ((fewest >= LEAST) & (np.abs(effect) >= PAIR_EVIDENCE * np.sqrt(variance))).any(axis=0)
+    return all_terms[common][telling]
+
+
+def _four_groups(both: np.ndarray, one: np.ndarray, other: np.ndarray, everything: float) -> tuple[np.ndarray, ...]:
+    """Sums over texts with both terms, with only the one, with only the other, and with neither."""
+    return both, one[:, None] - both, other - both, everything - one[:, None] - other + both
 
 
 def fit(rows: list[np.ndarray], toxic: np.ndarray, steps: int = 100, decay: float = 1e-4) -> Model:
@@ -81,7 +123,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, steps: int = 100, decay: floa
 
     Both classes weigh the same; their true shares would only shift the threshold.
     """
-    chosen = telling_terms(rows, toxic)
+    chosen = np.union1d(telling_terms(rows, toxic), telling_pairs(rows, toxic))
     random = np.random.default_rng(0)
     model = Model(
         {int(t): i for i, t in enumerate(chosen)}, 0.0, np.zeros(len(chosen)), random.normal(0, 0.01, (len(chosen), FACTORS))

@@ -208,6 +208,20 @@ def test_pairs_of_terms_make_a_text_toxic(spark, no_docs):
     assert toxicity.score_toxicity(no_docs, model).count() == 0
 
 
+def test_pairs_tell_what_no_term_tells_alone():
+    """Made-up words: a text is toxic if it has just one of "blorf" and "zanti", so each is as frequent in both classes."""
+    rng = random.Random(9)
+    rows, toxic = [], []
+    for i in range(1200):
+        one, other = i % 2, i // 2 % 2
+        filler = " ".join(f"word{int(rng.paretovariate(0.6)) % 3000}" for _ in range(40))
+        rows.append(toxicity.terms(f"{filler} {'blorf' * one} {prose(i, 10)} {'zanti' * other}".encode()))
+        toxic.append(one != other)
+    hashed, toxic = [np.array(sorted(r), "<u4") for r in rows], np.array(toxic)
+    model = toxicity.fit(hashed[:900], toxic[:900])
+    assert ((model.score(rows[900:]) >= 0.5) == toxic[900:]).mean() > 0.95
+
+
 def test_secret_scan(spark, no_docs):
     """Keys and card numbers made up for this test."""
     rng = random.Random(5)
