@@ -3,12 +3,15 @@
 Words are held as one ragged array of symbols. In each round every word finds the pair
 of neighbours that the vocabulary merges first, and all words merge theirs together.
 Words without such a pair are done: what is left of their symbols are their tokens.
+Very long words go through the same rounds alone, and only look again at what lies next
+to a merge.
 """
 
 from __future__ import annotations
 
 import json
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +24,8 @@ from bazaar.llm.vocabulary import REMEMBERED, cuts_at_punctuation, pieces
 NEVER = np.iinfo(np.int64).max
 #: Words merged together.
 TOGETHER = 50_000
+#: Symbols from which on a word is merged alone.
+LONG = 2_000
 
 
 class Merges:
@@ -51,11 +56,62 @@ class Merges:
 
     def count(self, words: list[str]) -> np.ndarray:
         """Tokens of each word; words are strings of byte symbols and not empty."""
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        result = np.zeros(len(words), np.int64)
+        long = np.array([len(w) >= LONG for w in words], dtype=bool)
+        result[long] = [self._count_long(self._symbols([w])) for w in words if len(w) >= LONG]
+        if not long.all():
+            result[~long] = self._count_short([w for w in words if len(w) < LONG])
+        return result
+
+    def _symbols(self, words: list[str]) -> np.ndarray:
         letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        ends = np.cumsum(sizes)
+        last = np.cumsum([len(w) for w in words]) - 1
         symbols = self.inner[letters]
-        symbols[ends - 1] = self.last[letters[ends - 1]]
+        symbols[last] = self.last[letters[last]]
+        return symbols
+
+    def _count_long(self, symbols: np.ndarray) -> int:
+        """Each round merges the least rank wherever it occurs; only pairs next to a merge get a new rank."""
+        n = len(symbols)
+        # One more symbol, which merges with none, closes the ring of neighbours.
+        symbols, after, before = np.append(symbols, -1), np.arange(1, n + 2) % (n + 1), np.arange(-1, n) % (n + 1)
+        pair_rank = np.append(self.rank(symbols[:-2], symbols[1:-1]), [NEVER, NEVER])
+        order = np.argsort(pair_rank, kind="stable")
+        ranks, first = np.unique(pair_rank[order], return_index=True)
+        waiting = {r: at.tolist() for r, at in zip(ranks.tolist(), np.split(order, first[1:]), strict=True) if r < NEVER}
+        heap = list(waiting)
+        heapify(heap)
+        left = n
+        while heap:
+            least = heappop(heap)
+            at = np.unique(waiting.pop(least))
+            at = at[pair_rank[at] == least]
+            if not len(at):
+                continue
+            # In a row of equal symbols every second pair is free to merge.
+            run = np.flatnonzero(np.append(True, after[at[:-1]] != at[1:]))
+            place = np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))
+            at = at[place % 2 == 0]
+            gone = after[at]
+            symbols[at], pair_rank[gone] = self.merged[least], NEVER
+            after[at] = after[gone]
+            before[after[at]] = at
+            left -= len(at)
+            near = np.unique(np.concatenate([at, before[at]]))
+            found = self.rank(symbols[near], symbols[after[near]])
+            found[(near == n) | (after[near] == n)] = NEVER
+            pair_rank[near] = found
+            new = found < NEVER
+            for r, i in zip(found[new].tolist(), near[new].tolist(), strict=True):
+                if r not in waiting:
+                    waiting[r] = []
+                    heappush(heap, r)
+                waiting[r].append(i)
+        return left
+
+    def _count_short(self, words: list[str]) -> np.ndarray:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        symbols = self._symbols(words)
         active, result = np.arange(len(words)), np.zeros(len(words), np.int64)
         while len(active):
             starts = np.cumsum(sizes) - sizes
