@@ -15,8 +15,9 @@ from bazaar.llm.texts import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-#: Keys are sorted into so many bins first; only one bin of each source is sorted document by document.
-BINS = 4096
+#: Keys are sorted into bins first, so many for each doubling; only one bin of each source is sorted document by
+#: document. Whatever the quality weights, no bin holds much over a thousandth of a source.
+BINS = 512
 
 
 def word_count(text: Column) -> Column:
@@ -29,6 +30,10 @@ def quality_weight(text: Column, words: Column) -> Column:
     return F.coalesce(1 / (1 + 10 * F.least(F.lit(1.0), symbols / F.greatest(words, F.lit(1)))), F.lit(1.0))
 
 
+def key_bin(key: Column) -> Column:
+    return F.floor(F.log2(F.greatest(key, F.lit(1e-20))) * BINS).cast("int")
+
+
 def source_targets(sizes: DataFrame, source: str, weights: tuple[float, ...], epochs: int) -> DataFrame:
     """For rows of ``source`` and ``source_size``: add ``target``.
 
@@ -109,7 +114,7 @@ def mix(
     key = -F.log(uniform) / quality
     keys = stored(
         docs.select(F.col(f"`{source}`").alias("__source"), F.coalesce(size, F.lit(0)).cast("long").alias("__size"), key.alias("__key"))
-    ).withColumn("__bin", F.floor((1 - F.exp(-F.col("__key"))) * BINS).cast("int"))
+    ).withColumn("__bin", key_bin(F.col("__key")))
     sizes = keys.groupBy("__source").agg(F.sum("__size").alias("source_size"))
     targets = source_targets(sizes, "__source", weights, epochs)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(F.lit(1))

@@ -146,6 +146,15 @@ def test_better_documents_are_drawn_more_often(spark):
     assert good > 2 * poor > 0
 
 
+def test_no_bin_of_keys_is_large(spark):
+    """At any weight, also where all documents have the same low one."""
+    for weight in (1.0, 1 / 6, 1 / 11, 1e-6):
+        keys = spark.range(50_000).select((-F.log((F.col("id") + 0.5) / 50_000) / weight).alias("key"))
+        bins = keys.groupBy(mixing.key_bin(F.col("key"))).count()
+        assert bins.agg(F.max("count")).first()[0] < 100
+    assert spark.range(1).select(mixing.key_bin(F.lit(-0.0))).first()[0] is not None
+
+
 def test_language(spark, no_docs):
     letters = {"aa": "etaoin shrdl", "bb": "qxzjkv wypbg", "cc": "éüßäö nmrtea"}
     rng = random.Random(6)
