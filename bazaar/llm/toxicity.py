@@ -36,7 +36,7 @@ COMMON = 0.03
 #: Texts that each of a pair's four groups must have.
 LEAST = 10
 #: Terms whose pairs are weighed together.
-TOGETHER = 1024
+TOGETHER = 128
 
 
 def terms(text: bytes | None) -> set[int]:
