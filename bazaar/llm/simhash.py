@@ -95,7 +95,8 @@ def near_fingerprints(values: DataFrame) -> DataFrame:
         & ((F.col("l.flip") < F.col("r.flip")) | ((F.col("l.flip") == 0) & (F.col("r.flip") == 0)))
         & (F.bit_count(F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))) <= MAX_DISTANCE)
     )
-    pairs = emitted.alias("l").join(emitted.alias("r"), meet)
+    # The variants take over a hundred times the space of the table they come from, which may look small enough to broadcast.
+    pairs = emitted.alias("l").join(emitted.hint("merge").alias("r"), meet)
     return pairs.select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b")).distinct()
 
 

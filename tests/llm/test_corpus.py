@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from bazaar.llm import components, decontamination, language, mixing, secret_scan, simhash, toxicity
+from bazaar.llm.texts import stored
 from tests.llm.conftest import prose
 
 
@@ -48,6 +49,14 @@ def test_near_fingerprints_find_every_pair(spark):
     assert {(r.a, r.b) for r in found} == expected and len(found) == len(expected)
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark, capsys):
+    """A small table of fingerprints has over a hundred times as many variants, too many for one process."""
+    values = stored(spark.range(2000).selectExpr("xxhash64(id) as fingerprint"))
+    simhash.near_fingerprints(values).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def fingerprint(text):
     found = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     runs = [" ".join(found[i : i + 3]) for i in range(max(1, len(found) - 2))] if found else []
