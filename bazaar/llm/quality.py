@@ -10,16 +10,17 @@ documents known to be good; wide ones stand in where there are too few of these.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
-import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.llm.texts import map_texts
+from bazaar.functions.stats import exact_quantiles
+from bazaar.llm.texts import map_texts, stored
+from bazaar.operators.sampling import order_rank
 
 #: From so many bytes on: the least and the greatest ratio at level 3 of text that may be acceptable in any corpus.
 BANDS = (
@@ -34,10 +35,11 @@ BANDS = (
 )
 LEVEL = 3
 CHUNK_BYTES = 4_096
-#: Limits are learned from about so many good documents, in at most so many bands of at least so many documents.
-SAMPLE, MOST_BANDS, LEAST_GOOD = 8_000, 16, 30
+#: Limits are learned in at most so many bands of at least so many good documents.
+MOST_BANDS, LEAST_GOOD = 16, 30
 #: Limits lie so many times as far from the median as the 5% and 95% quantiles. A long text has many chunks, each of which must pass.
 MARGIN, CHUNK_MARGIN = 2.0, 3.0
+QUANTILES = (0.05, 0.5, 0.95)
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -127,32 +129,19 @@ def judge(texts: list[bytes | None], limits: Limits = Limits()) -> list[list]:
     return [list(column) for column in zip(*rows)]
 
 
-def around(ratios: np.ndarray, margin: float) -> tuple[float, float]:
-    """Limits that leave a margin around nearly all of ``ratios``."""
-    low, middle, high = np.quantile(ratios, [0.05, 0.5, 0.95])
-    return float(middle - margin * (middle - low)), float(middle + margin * (high - middle))
+def around(low: float, middle: float, high: float, margin: float) -> tuple[float, float]:
+    """Limits that leave a margin around nearly all ratios, given their 5%, 50% and 95% quantiles."""
+    return middle - margin * (middle - low), middle + margin * (high - middle)
 
 
-def limits_from(sizes: np.ndarray, ratios: np.ndarray, chunks: np.ndarray) -> Limits:
-    """Limits from good texts: their sizes and ratios, and the least and greatest ratio of each long one's chunks.
-
-    Sizes outside those of the good texts keep the wide bands.
-    """
-    bands, chunk = BANDS, Limits().chunk
-    if len(sizes) >= LEAST_GOOD:
-        order = np.argsort(sizes, kind="stable")
-        learned = {}
-        for part in np.array_split(order, min(MOST_BANDS, len(order) // LEAST_GOOD)):
-            learned.setdefault(int(sizes[part[0]]), around(ratios[part], MARGIN))
-        first, end = int(sizes[order[0]]), int(sizes[order[-1]]) + 1
-        beyond = max(b for b in BANDS if b[0] <= end)
-        bands = (
-            *(b for b in BANDS if b[0] < first), *((least, *band) for least, band in learned.items()),
-            (end, *beyond[1:]), *(b for b in BANDS if b[0] > end),
-        )
-    if len(chunks) >= LEAST_GOOD:
-        chunk = around(chunks[:, 0], CHUNK_MARGIN)[0], around(chunks[:, 1], CHUNK_MARGIN)[1]
-    return Limits(bands, chunk)
+def with_wide_bands(learned: dict[int, tuple[float, float]], end: int) -> tuple[tuple[int, float, float], ...]:
+    """Learned bands by their least size, up to ``end``; sizes outside keep the wide bands."""
+    first = min(learned)
+    beyond = max(b for b in BANDS if b[0] <= end)
+    return (
+        *(b for b in BANDS if b[0] < first), *((least, *band) for least, band in sorted(learned.items())),
+        (end, *beyond[1:]), *(b for b in BANDS if b[0] > end),
+    )
 
 
 def _measure(texts: list[bytes | None]) -> list[list]:
@@ -165,19 +154,34 @@ def _measure(texts: list[bytes | None]) -> list[list]:
     return [list(column) for column in zip(*rows)]
 
 
-def learn_limits(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text", total: int = SAMPLE) -> Limits:
-    """Limits from about ``total`` of the ``docs`` whose ``key`` is in ``good``, chosen by the hash of the key.
+def learn_limits(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text") -> Limits:
+    """Limits from all ``docs`` whose ``key`` is in ``good``.
 
-    Texts that fail the word rules don't count, and copies count once.
+    Texts that fail the word rules don't count, and copies count once. Bands hold equally many texts.
     """
-    keys = good.select(key).distinct()
-    chance = total / max(1, keys.count())
-    drawn = keys.where(F.pmod(F.xxhash64(F.lit("limits"), key), F.lit(1_000_000)) < 1_000_000 * chance)
     fields = [T.StructField("size", T.LongType()), *(T.StructField(n, T.DoubleType()) for n in ("ratio", "least", "most"))]
-    texts = docs.select(key, F.col(f"`{text}`").alias("text")).join(F.broadcast(drawn), key, "left_semi").select("text")
-    rows = map_texts(texts, fields, _measure).where("size is not null").distinct().collect()
-    found = np.array(sorted(tuple(np.nan if v is None else v for v in r) for r in rows), dtype=float).reshape(-1, 4)
-    return limits_from(found[:, 0], found[:, 1], found[~np.isnan(found[:, 2]), 2:])
+    texts = docs.select(F.col(f"`{key}`").alias("__key"), F.col(f"`{text}`").alias("text"))
+    # Measured before they are matched with the keys, so that no text is shuffled.
+    measured = map_texts(texts, fields, _measure).where("size is not null")
+    found = stored(measured.join(good.select(F.col(f"`{key}`").alias("__key")), "__key", "left_semi").drop("__key").distinct())
+    n, n_long, end = found.agg(F.count("size"), F.count("least"), F.max("size") + 1).first()
+    if n < LEAST_GOOD:
+        return Limits()
+    bands = min(MOST_BANDS, n // LEAST_GOOD)
+    placed = order_rank(found, [F.asc(c) for c in found.columns], "place").withColumn("band", F.expr(f"cast(place * {bands} div {n} as int)"))
+    starts = {r.band: r.start for r in placed.groupBy("band").agg(F.min("size").alias("start")).collect()}
+    ratios = placed.select(F.expr("stack(3, band, ratio, -1, least, -2, most) as (part, value)"))
+    quantiles = defaultdict(dict)
+    for row in exact_quantiles(ratios, "value", QUANTILES, ["part"]).collect():
+        quantiles[row.part][row.q] = row.quantile
+    low_middle_high = {part: [values[q] for q in QUANTILES] for part, values in quantiles.items()}
+    learned = {}
+    for band, start in sorted(starts.items()):
+        learned.setdefault(start, around(*low_middle_high[band], MARGIN))
+    chunk = Limits().chunk
+    if n_long >= LEAST_GOOD:
+        chunk = around(*low_middle_high[-1], CHUNK_MARGIN)[0], around(*low_middle_high[-2], CHUNK_MARGIN)[1]
+    return Limits(with_wide_bands(learned, end), chunk)
 
 
 def judge_quality(docs: DataFrame, text: str = "text", keep_text: bool = False, limits: Limits = Limits()) -> DataFrame:

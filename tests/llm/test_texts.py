@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -86,6 +87,21 @@ def test_limits_are_learned_from_good_documents(spark):
     assert quality.learn_limits(docs, docs.where("false")) == quality.Limits()
 
 
+def test_limits_come_from_every_good_document(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("etaoinshrdlucm") for _ in range(6)) for _ in range(400)]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(60, 120))) for _ in range(9_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    limits = quality.learn_limits(docs, docs.select("doc_id"))
+    packer = zstandard.ZstdCompressor(level=quality.LEVEL)
+    sizes, ratios = zip(*sorted({(len(t), len(t) / len(packer.compress(t.encode()))) for t in texts}))
+    at = [-(-len(sizes) * i // quality.MOST_BANDS) for i in range(quality.MOST_BANDS + 1)]
+    learned = {least: band for least, *band in limits.bands}
+    for first, end in zip(at, at[1:]):
+        low, middle, high = np.quantile(ratios[first:end], [0.05, 0.5, 0.95])
+        assert learned[sizes[first]] == pytest.approx([middle - 2 * (middle - low), middle + 2 * (high - middle)])
+
+
 def jump(key, shards):
     """The published algorithm, number by number."""
     key, shard, after = key % (1 << 64), -1, 0
