@@ -3,9 +3,15 @@ models score identically after a reload, and reports are consistent."""
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from bazaar.operators import models
+from bazaar.operators.networks import Network, train_networks
 from bazaar.plans import models as repeat_jobs
 from bazaar.plans import text as text_jobs
 
@@ -44,3 +50,20 @@ def test_repeat_model_scores_and_reload(spark, sf001):
     assert all(r.loss >= 0 and r.loss == r.loss for r in hist)
     train_iters = sorted(r.iteration for r in hist if r.model == "repeat_purchase" and r.kind == "train")
     assert train_iters == list(range(1, len(train_iters) + 1))
+
+
+def test_networks_trained_together_equal_single_ones(spark):
+    rng = random.Random(3)
+    rows = [([rng.gauss(i % 2, 1), rng.random(), float(i % 3)], i % 2) for i in range(640)]
+    df = spark.createDataFrame(rows, "features array<double>, label int").repartition(1)
+    vectors = df.withColumn("features", array_to_vector("features"))
+    networks, expected = [], []
+    for layers, rate in (([3, 4, 5, 2], 0.5), ([3, 6, 2, 2], 0.1)):
+        fit = MultilayerPerceptronClassifier(layers=layers, solver="gd", stepSize=rate, seed=1, blockSize=640)
+        start = fit.copy({fit.maxIter: 0}).fit(vectors).weights.toArray()
+        networks.append(Network(tuple(layers), rate, start))
+        expected.append(fit.copy({fit.maxIter: 12}).fit(vectors))
+    train_networks(df, "features", "label", networks, 12)
+    for network, model in zip(networks, expected):
+        assert np.allclose(network.weights, model.weights.toArray(), atol=1e-4)
+        assert np.allclose(network.losses, models.objective_history(model), atol=1e-4)
