@@ -67,3 +67,13 @@ def test_networks_trained_together_equal_single_ones(spark):
     for network, model in zip(networks, expected):
         assert np.allclose(network.weights, model.weights.toArray(), atol=1e-4)
         assert np.allclose(network.losses, models.objective_history(model), atol=1e-4)
+
+
+def test_sentiment_regression_has_only_terms_that_count(spark):
+    """Made-up reviews: the last word of each occurs once and weighs nothing."""
+    rows = [(f"{('bad', 'fair', 'good')[i % 3]} item once{i}", i % 3, 1.0) for i in range(30)]
+    df = spark.createDataFrame(rows, "text string, label int, weight double")
+    model = models.fit_sentiment_model(df)
+    assert model.stages[-1].numFeatures == 7  # bad, fair, good, item and three pairs
+    scored = models.sentiment_scores(model, df.union(df.selectExpr("'unseen words'", "0", "1D").limit(1)))
+    assert [r.prediction for r in scored.where("text like '%item%'").collect()] == [r[1] for r in rows]
