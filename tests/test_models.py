@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import models
 from bazaar.operators.networks import Network, train_networks
+from bazaar.plans import evaluation
 from bazaar.plans import models as repeat_jobs
 from bazaar.plans import text as text_jobs
 
@@ -77,3 +78,8 @@ def test_sentiment_regression_has_only_terms_that_count(spark):
     assert model.stages[-1].numFeatures == 7  # bad, fair, good, item and three pairs
     scored = models.sentiment_scores(model, df.union(df.selectExpr("'unseen words'", "0", "1D").limit(1)))
     assert [r.prediction for r in scored.where("text like '%item%'").collect()] == [r[1] for r in rows]
+
+
+def test_metric_reports_read_scores_once(spark, sf001, capsys):
+    evaluation.classification_report(spark, sf001).explain()
+    assert "FileScan" not in capsys.readouterr().out
