@@ -168,7 +168,10 @@ def learn_limits(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: st
     if n < LEAST_GOOD:
         return Limits()
     bands = min(MOST_BANDS, n // LEAST_GOOD)
-    placed = order_rank(found, [F.asc(c) for c in found.columns], "place").withColumn("band", F.expr(f"cast(place * {bands} div {n} as int)"))
+    # The first bands have one text more if the number can't be divided.
+    each, larger = divmod(n, bands)
+    band = F.expr(f"cast(greatest(place div {each + 1}, (place - {larger}) div {each}) as int)")
+    placed = order_rank(found, [F.asc(c) for c in found.columns], "place").withColumn("band", band)
     starts = {r.band: r.start for r in placed.groupBy("band").agg(F.min("size").alias("start")).collect()}
     ratios = placed.select(F.expr("stack(3, band, ratio, -1, least, -2, most) as (part, value)"))
     quantiles = defaultdict(dict)

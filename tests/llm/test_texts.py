@@ -95,11 +95,10 @@ def test_limits_come_from_every_good_document(spark):
     limits = quality.learn_limits(docs, docs.select("doc_id"))
     packer = zstandard.ZstdCompressor(level=quality.LEVEL)
     sizes, ratios = zip(*sorted({(len(t), len(t) / len(packer.compress(t.encode()))) for t in texts}))
-    at = [-(-len(sizes) * i // quality.MOST_BANDS) for i in range(quality.MOST_BANDS + 1)]
     learned = {least: band for least, *band in limits.bands}
-    for first, end in zip(at, at[1:]):
-        low, middle, high = np.quantile(ratios[first:end], [0.05, 0.5, 0.95])
-        assert learned[sizes[first]] == pytest.approx([middle - 2 * (middle - low), middle + 2 * (high - middle)])
+    for part in np.array_split(np.arange(len(sizes)), quality.MOST_BANDS):
+        low, middle, high = np.quantile([ratios[i] for i in part], [0.05, 0.5, 0.95])
+        assert learned[sizes[part[0]]] == pytest.approx([middle - 2 * (middle - low), middle + 2 * (high - middle)])
 
 
 def jump(key, shards):
