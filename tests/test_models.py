@@ -70,6 +70,20 @@ def test_networks_trained_together_equal_single_ones(spark):
         assert np.allclose(network.losses, models.objective_history(model), atol=1e-4)
 
 
+def test_validation_rows_are_scored_once(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(x):
+        scored.add(1)
+        return x
+
+    column = F.udf(score, "double")("x")
+    monkeypatch.setattr(models, "repeat_probability", lambda model, rows: rows.withColumn("score", column))
+    rows = spark.createDataFrame([(i % 2, i / 40) for i in range(40)], "y_repeat_90d int, x double")
+    assert repeat_jobs._auc(None, rows) == 210 / 400
+    assert scored.value == 40
+
+
 def test_sentiment_regression_has_only_terms_that_count(spark):
     """Made-up reviews: the last word of each occurs once and weighs nothing."""
     rows = [(f"{('bad', 'fair', 'good')[i % 3]} item once{i}", i % 3, 1.0) for i in range(30)]
