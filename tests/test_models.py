@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import models
 from bazaar.operators.networks import Network, train_networks
+from bazaar.operators.sampling import stratified_split
 from bazaar.plans import evaluation
 from bazaar.plans import models as repeat_jobs
 from bazaar.plans import text as text_jobs
@@ -84,6 +85,19 @@ def test_validation_rows_are_scored_once(spark, monkeypatch):
     assert scored.value == 40
 
 
+def test_rows_are_worked_out_once_for_a_split(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def label(i):
+        worked_out.add(1)
+        return i % 2
+
+    rows = spark.range(200).select(F.col("id").cast("string").alias("id"), F.udf(label, "int")("id").alias("label"))
+    split = stratified_split(rows, "label", "id").groupBy("split").count().collect()
+    assert {r.split: r["count"] for r in split} == {"train": 160, "validation": 20, "test": 20}
+    assert worked_out.value == 200
+
+
 def test_sentiment_regression_has_only_terms_that_count(spark):
     """Made-up reviews: the last word of each occurs once and weighs nothing."""
     rows = [(f"{('bad', 'fair', 'good')[i % 3]} item once{i}", i % 3, 1.0) for i in range(30)]
