@@ -7,10 +7,11 @@ import random
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from bazaar.operators import models
+from bazaar.operators import features, models
 from bazaar.operators.networks import Network, train_networks
 from bazaar.operators.sampling import stratified_split
 from bazaar.plans import evaluation
@@ -98,6 +99,17 @@ def test_rows_are_worked_out_once_for_a_split(spark):
     assert worked_out.value == 200
 
 
+def test_features_have_one_expression_for_each_column(spark):
+    columns = {c: ["a", "it's", "others"] for c in features.CATEGORICAL} | {features.CATEGORICAL[0]: ["a", "b"]}
+    sql = features.features_sql({c: (1.0, 2.0) for c in features.NUMERIC}, columns, unknown_to_others=True)
+    assert sql.count("CASE") == len(features.CATEGORICAL)
+    values = [("a", [0, 1, 0, 0]), ("b", [1, 0, 0, 1]), ("it's", [0, 0, 1, 0]), ("others", [0, 0, 0, 1]), (None, [0, 0, 0, 0])]
+    schema = ", ".join([f"{c} double" for c in features.NUMERIC] + [f"{c} string" for c in features.CATEGORICAL])
+    rows = spark.createDataFrame([(3.0,) * 8 + (None,) + (v,) * 4 for v, _ in values], schema)
+    found = [r.features for r in SQLTransformer(statement=sql).transform(rows).collect()]
+    assert found == [[1.0] * 8 + [None, first] + rest * 3 for _, (first, *rest) in values]
+
+
 def test_sentiment_regression_has_only_terms_that_count(spark):
     """Made-up reviews: the last word of each occurs once and weighs nothing."""
     rows = [(f"{('bad', 'fair', 'good')[i % 3]} item once{i}", i % 3, 1.0) for i in range(30)]
