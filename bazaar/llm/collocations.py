@@ -14,6 +14,7 @@ then pairs of words that passed, then longer phrases of pairs that passed.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,8 @@ GROUP_BITS = 10
 FILTER_BITS = 27
 #: Phrases that a task collects before it sends them on.
 TOGETHER = 4_000_000
+#: Phrases whose counts a task adds up before it sends them on.
+COUNTED = 250_000
 #: Words whose hashes a task remembers.
 REMEMBERED = 1_000_000
 
@@ -224,24 +227,38 @@ def _filter(docs: DataFrame, sizes: tuple[int, ...], bits: np.ndarray, least: in
     return bits
 
 
-def _count(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """How often each phrase that passes the filter occurs, by ``lang``; a null phrase has the number of all words."""
-    known = docs.sparkSession.sparkContext.broadcast(bits)
+def phrase_counts(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each phrase that passes the filter occurs, by ``lang``; a null phrase has the number of all words.
+
+    Counts are added up over all texts, and sent on only when there are many.
+    """
+    held: defaultdict[str, Counter] = defaultdict(Counter)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, words, numbers, word_hashes in Reader().read(batches):
-            phrases, sizes, counts = [None], [0], [np.count_nonzero(numbers)]
-            for size, hashes in enumerate(phrase_hashes(word_hashes, LONGEST), 1):
-                at, many = phrases_at(numbers, np.flatnonzero((hashes != 0) & passes(hashes, known.value)), size)
-                phrases += [b" ".join(words[i : i + size]) for i in at.tolist()]
-                sizes += [size] * len(at)
-                counts += many.tolist()
+    def send() -> Iterator[pa.RecordBatch]:
+        for language, counts in held.items():
+            sizes = [0 if phrase is None else phrase.count(b" ") + 1 for phrase in counts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(phrases)), pa.array(phrases, pa.binary()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],
+                [pa.array([language] * len(counts)), pa.array(list(counts), pa.binary()), pa.array(sizes, pa.int32()), pa.array(list(counts.values()), pa.int64())],
                 names=["lang", "phrase", "size", "n"],
             )
+        held.clear()
 
-    rows = docs.mapInArrow(count, "lang string, phrase binary, size int, n long")
+    for language, words, numbers, word_hashes in Reader().read(batches):
+        counts = held[language]
+        counts[None] += int(np.count_nonzero(numbers))
+        for size, hashes in enumerate(phrase_hashes(word_hashes, LONGEST), 1):
+            at, many = phrases_at(numbers, np.flatnonzero((hashes != 0) & passes(hashes, bits)), size)
+            for i, n in zip(at.tolist(), many.tolist()):
+                counts[b" ".join(words[i : i + size])] += n
+        if sum(map(len, held.values())) > COUNTED:
+            yield from send()
+    yield from send()
+
+
+def _count(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """The same over all tasks."""
+    known = docs.sparkSession.sparkContext.broadcast(bits)
+    rows = docs.mapInArrow(lambda batches: phrase_counts(batches, known.value), "lang string, phrase binary, size int, n long")
     return rows.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("n").alias("n"))
 
 

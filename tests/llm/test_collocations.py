@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bazaar.llm import collocations
@@ -71,3 +72,11 @@ def test_packed_keys_round_trip():
     for size in (1, 2, 5000):
         keys = np.append(np.sort(rng.integers(0, 2**32, size)), np.sort(rng.integers(0, 2**32, size))).astype(np.uint32)
         assert (collocations.unpacked(collocations.packed(keys)) == keys).all()
+
+
+def test_a_task_sends_each_phrase_once():
+    texts = pa.RecordBatch.from_pydict({"text": ["New York, new york"] * 3, "lang": ["en", "en", "de"]})
+    every = np.full(1 << collocations.FILTER_BITS - 3, 255, np.uint8)
+    sent = [tuple(row.values()) for batch in collocations.phrase_counts(iter([texts] * 4), every) for row in batch.to_pylist()]
+    expected = [(None, 0, 4), (b"new", 1, 2), (b"york", 1, 2), (b"new york", 2, 2)]
+    assert sorted(sent, key=str) == sorted(((lang, p, size, n * k) for lang, k in (("en", 8), ("de", 4)) for p, size, n in expected), key=str)
