@@ -109,7 +109,7 @@ def token_file_index(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Write ``docs`` to new token files, read them back, and describe each document's ids."""
     files = token_files.write_tokens(docs, tokenizer(FILE_TOKENIZER), token_files.new_folder(spark))
     rows = token_files.read_tokens(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return token_files.with_starts(rows).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_files.with_starts(rows, files).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,15 +171,17 @@ def read_tokens(spark: SparkSession, files: TokenFiles) -> DataFrame:
     return rows.mapInArrow(restore, schema)
 
 
-def with_starts(rows: DataFrame) -> DataFrame:
+def with_starts(rows: DataFrame, files: TokenFiles | None = None) -> DataFrame:
     """Add ``start``, the number of ids before each row's, to rows with ``place`` and ``n_tokens``.
 
     Places carry the number of the part that wrote them, so parts are summed on their own
-    and only their totals, one for each, are put in one order.
+    and only their totals, one for each, are put in one order. Where ``rows`` are all
+    documents of ``files``, these tell the totals without unpacking any ids again.
     """
-    rows = rows.withColumn("__part", F.shiftright("place", 33))
+    sizes = rows.sparkSession.read.parquet(files.documents).select("place", "n_tokens") if files else rows
+    rows, sizes = (r.withColumn("__part", F.shiftright("place", 33)) for r in (rows, sizes))
     inside = Window.partitionBy("__part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("__part").agg(F.sum("n_tokens").alias("__n"))
+    parts = sizes.groupBy("__part").agg(F.sum("n_tokens").alias("__n"))
     before = F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("__part", F.coalesce(before, F.lit(0)).alias("__before"))
     start = F.col("__before") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))

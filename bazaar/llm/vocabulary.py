@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -132,13 +132,16 @@ class PieceMemory:
         cut = pc.split_pattern(pa.array([marked(text, self.punctuation) if text else None for text in texts], pa.binary()), pattern=MARK)
         many = np.asarray(pc.fill_null(pc.list_value_length(cut), 0)).astype(np.int64)
         row = cut.flatten().dictionary_encode()
-        names = row.dictionary.to_pylist()
+        names = row.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.places) > REMEMBERED:
             self.forget()
-        new = [name for name in names if name not in self.places]
-        if new:
+        places = np.fromiter(map(self.places.get, names, repeat(-1)), np.int64, len(names))
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            new = [names[i] for i in unknown.tolist()]
             self.learn(new)
-        at = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))[np.asarray(row.indices)]
+            places[unknown] = np.fromiter(map(self.places.__getitem__, new), np.int64, len(new))
+        at = places[np.asarray(row.indices)]
         self.used = np.bincount(at, minlength=len(self.places)) + np.append(self.used, np.zeros(len(self.places) - len(self.used), np.int64))
         counts = self.counts[at]
         starts = np.cumsum(self.counts) - self.counts

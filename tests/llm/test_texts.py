@@ -196,3 +196,11 @@ def test_token_files(spark, docs, texts, no_docs):
     assert keys == sorted(keys)
     none = token_files.write_tokens(no_docs, rules, token_files.new_folder(spark))
     assert token_files.with_starts(token_files.read_tokens(spark, none)).count() == 0
+
+
+def test_starts_unpack_ids_once(spark, docs):
+    files = token_files.write_tokens(docs, definition("byte_bpe_50k.json"), token_files.new_folder(spark))
+    rows = token_files.read_tokens(spark, files)
+    starts = token_files.with_starts(rows.drop("ids"), files)
+    assert starts._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted(starts.select("place", "start").collect()) == sorted(token_files.with_starts(rows).select("place", "start").collect())
