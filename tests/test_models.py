@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
@@ -123,3 +124,18 @@ def test_sentiment_regression_has_only_terms_that_count(spark):
 def test_metric_reports_read_scores_once(spark, sf001, capsys):
     evaluation.classification_report(spark, sf001).explain()
     assert "FileScan" not in capsys.readouterr().out
+
+
+def test_sentiment_training_uses_all_cores(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(rows):
+        raise Seen(rows.rdd.getNumPartitions())
+
+    rows = spark.createDataFrame([(str(i), f"text {i}", i % 3) for i in range(300)], "review_id string, text string, label int")
+    monkeypatch.setattr(text_jobs, "_normalized", lambda *_: rows)
+    monkeypatch.setattr(models, "fit_sentiment_model", fit)
+    with pytest.raises(Seen) as seen:
+        text_jobs.fit_sentiment(spark, "made-up")
+    assert seen.value.args[0] >= spark.sparkContext.defaultParallelism
